@@ -23,9 +23,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _interval_micros(interval: Column) -> Column:
+    return (interval.cast("decimal(20,6)") * F.lit(MICROS_PER_SECOND)).cast(EXACT_MICROS)
+
+
 def duration_micros(start: str | Column = "rental_date", end: str | Column = "return_date") -> Column:
-    """Elapsed microseconds from ``start`` to ``end``; negative if ``end`` is earlier, null if either is null."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Elapsed microseconds from ``start`` to ``end``; negative if ``end`` is earlier, null if either is null.
+
+    Computed from the day-time interval ``end - start``, which for
+    timestamps without zone is plain wall-clock arithmetic.  (``timestamp_diff``
+    would first convert both values through the session time zone and shift
+    wall-clock times that fall in a daylight-saving gap.)
+    """
+    return _interval_micros(duration_interval(start, end)).cast("bigint")
 
 
 def duration_interval(start: str | Column = "rental_date", end: str | Column = "return_date") -> Column:
@@ -35,7 +45,7 @@ def duration_interval(start: str | Column = "rental_date", end: str | Column = "
 
 def duration_seconds(start: str | Column = "rental_date", end: str | Column = "return_date") -> Column:
     """Exact elapsed seconds with six decimals, as ``decimal(20,6)``."""
-    return (duration_micros(start, end).cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(20,6)")
+    return duration_interval(start, end).cast("decimal(20,6)")
 
 
 def duration_hours(start: str | Column = "rental_date", end: str | Column = "return_date") -> Column:
@@ -45,9 +55,33 @@ def duration_hours(start: str | Column = "rental_date", end: str | Column = "ret
 
 def exact_micros(start: str | Column = "rental_date", end: str | Column = "return_date") -> Column:
     """Elapsed microseconds typed for exact summation."""
-    return duration_micros(start, end).cast(EXACT_MICROS)
+    return _interval_micros(duration_interval(start, end))
 
 
 def micros_to_hours(total: str | Column) -> Column:
     """Turn an exact micro-second total into hours (double), dividing once."""
     return _col(total).cast("double") / F.lit(float(MICROS_PER_HOUR))
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Micro-seconds from 1970-01-01 00:00 to a wall-clock timestamp (no zone)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return duration_micros(epoch, _col(ts))
+
+
+def event_time(ts: str | Column) -> Column:
+    """A wall-clock timestamp as a zoned event time, read as UTC.
+
+    Streaming watermarks need zoned timestamps.  Reading the wall clock as
+    UTC keeps calendar-day windows on wall-clock midnights whatever the
+    session time zone, and no daylight-saving shift enters.
+    """
+    return F.timestamp_micros(wall_clock_micros(ts))
+
+
+def event_day(ts: str | Column) -> Column:
+    """The calendar day of an ``event_time`` value."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

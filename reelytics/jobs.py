@@ -2,16 +2,21 @@
 
 Each job opens the rental tables under ``folder`` (``<folder>/<table>.parquet``)
 with their declared schemas and returns the report's lazy DataFrame with
-default parameters.  To pass parameters, call the report in
-``reelytics.plans`` with a ``RentalTables`` instead.
+default parameters.  Jobs that write (loads, quarantine, stores, nightly
+run, streams) write under a new folder in the session's checkpoint
+directory and return what they wrote, read back.  To pass parameters or
+output paths, call the functions in ``reelytics.plans`` and
+``reelytics.streaming`` with a ``RentalTables`` instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import actors, cities, films, hours, rentals, revenue
+from .plans import actors, batch, cities, films, hours, quality, rentals, revenue
+from .session import work_dir
 from .sources.tables import RentalTables, load_typed_tables as _load_typed_tables
+from .streaming import jobs as streams
 
 
 def _tables(spark: SparkSession, folder: str) -> RentalTables:
@@ -225,3 +230,78 @@ def category_rentals_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_renters_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return rentals.approx_distinct_renters_by_category(_tables(spark, folder))
+
+
+def rental_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.rental_integrity_report(_tables(spark, folder))
+
+
+def quarantine_bad_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean and quarantined rental rows; return both, stacked, with reason."""
+    base = work_dir(spark, "rental-quality")
+    quality.write_quarantine(_tables(spark, folder), base)
+    return quality.read_quarantine(spark, base)
+
+
+def rental_dedup_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load deduplicated rentals, then load the same input again (a no-op); return the table."""
+    target = work_dir(spark, "rental-clean")
+    t = _tables(spark, folder)
+    quality.write_dedup_rentals(t, target)
+    quality.write_dedup_rentals(t, target)
+    return spark.read.parquet(target)
+
+
+def nightly_report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return batch.nightly_report_batch(_tables(spark, folder), work_dir(spark, "nightly-reports"))
+
+
+def incremental_revenue_by_category_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge payment days into a new store in two runs, rerun once more (a no-op), return the table."""
+    import datetime as dt
+
+    store = batch.RevenueStore(spark, work_dir(spark, "revenue-store"))
+    t = _tables(spark, folder)
+    store.merge(t, through=dt.date(2022, 12, 31))
+    store.merge(t)
+    store.merge(t)
+    return store.table()
+
+
+def streaming_rental_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    base = work_dir(spark, "stream-rental-dedup")
+    streams.run_to_end(streams.start_rental_dedup(
+        spark, folder, f"{base}/table", f"{base}/checkpoint", file_glob="rental.parquet"))
+    return spark.read.parquet(f"{base}/table")
+
+
+def streaming_daily_rentals_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    base = work_dir(spark, "stream-daily-rentals")
+    streams.run_to_end(streams.start_daily_rentals_by_category(
+        spark, _tables(spark, folder), folder, f"{base}/table", f"{base}/checkpoint",
+        file_glob="rental.parquet"))
+    return streams.daily_rentals_snapshot(spark, f"{base}/table", f"{base}/checkpoint")
+
+
+def streaming_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    base = work_dir(spark, "stream-revenue")
+    streams.run_to_end(streams.start_revenue_by_category(
+        spark, _tables(spark, folder), folder, f"{base}/changes", f"{base}/checkpoint",
+        file_glob="payment.parquet"))
+    return streams.current_totals(spark, f"{base}/changes", ["name"], ["revenue"])
+
+
+def streaming_rentals_per_actor(spark: SparkSession, folder: str) -> DataFrame:
+    base = work_dir(spark, "stream-actor-rentals")
+    streams.run_to_end(streams.start_rentals_per_actor(
+        spark, _tables(spark, folder), folder, f"{base}/changes", f"{base}/checkpoint",
+        file_glob="rental.parquet"))
+    return streams.rentals_per_actor_snapshot(spark, f"{base}/changes")
+
+
+def streaming_rental_hours_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    base = work_dir(spark, "stream-segment-hours")
+    streams.run_to_end(streams.start_rental_hours_by_segment(
+        spark, _tables(spark, folder), folder, f"{base}/changes", f"{base}/checkpoint",
+        file_glob="rental.parquet"))
+    return streams.rental_hours_by_segment_snapshot(spark, f"{base}/changes")

@@ -25,25 +25,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def _summarize(keys: Sequence[str], weight: str, k: int):
+    """The per-task summariser, built as a closure so tasks need only pandas."""
+    def prune(counts: pd.Series) -> pd.Series:
+        # Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives.
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        reduced = counts - cut
+        return reduced[reduced > 0]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary: pd.Series | None = None
         for pdf in batches:
             if pdf.empty:
                 continue
             part = pdf.groupby(list(keys), dropna=False, sort=False)[weight].sum()
-            summary = part if summary is None else pd.concat([summary, part]).groupby(
-                level=list(range(len(keys))), dropna=False, sort=False).sum()
-            summary = _prune(summary, k)
+            if summary is not None:
+                part = pd.concat([summary, part]).groupby(
+                    level=list(range(len(keys))), dropna=False, sort=False).sum()
+            summary = prune(part)
         if summary is not None and len(summary):
             out = summary.reset_index()
             out.columns = [*keys, "_est"]

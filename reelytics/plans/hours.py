@@ -14,8 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.durations import (duration_hours, duration_interval, duration_seconds,
-                                   exact_micros, micros_to_hours)
+from ..functions.durations import (duration_hours, duration_interval, duration_micros,
+                                   duration_seconds, exact_micros, micros_to_hours)
 from ..functions.text import DEFAULT_SEGMENTS
 from ..operators.ranking import asc, desc, top_one_per_group
 from ..sources.tables import RentalTables
@@ -217,7 +217,7 @@ FROM rental
 def rentals_within_hours(t: RentalTables, bound: float = 24) -> DataFrame:
     """Rental rows returned within ``bound`` hours (bound included, negatives kept)."""
     bound_micros = F.lit(int(round(bound * 3_600_000_000)))
-    return (t.rental.where(F.timestamp_diff("MICROSECOND", "rental_date", "return_date") <= bound_micros)
+    return (t.rental.where(duration_micros() <= bound_micros)
             .select("rental_id", duration_hours().alias("hours")))
 
 

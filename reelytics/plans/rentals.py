@@ -99,7 +99,7 @@ def approx_distinct_renters_by_category(t: RentalTables, rsd: float = 0.01) -> D
     built per task and merged, so no category is gathered in one task.
     """
     pairs = (t.rental.select("inventory_id", "customer_id").join(copies(t), "inventory_id")
-             .groupBy("film_id", "customer_id").agg())
+             .select("film_id", "customer_id").distinct())
     return (category_links(t).join(pairs, "film_id")
             .groupBy("category_name")
             .agg(F.approx_count_distinct("customer_id", rsd).alias("est_renters")))

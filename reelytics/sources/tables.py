@@ -127,6 +127,10 @@ def load_typed_tables(tables: RentalTables) -> DataFrame:
     return out
 
 
+LOAD_TYPED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLE_NAMES)
+
+
 def register_views(tables: RentalTables, prefix: str = "") -> None:
     """Register the typed tables as temporary views for SQL users."""
     for name in TABLE_NAMES:
