@@ -27,29 +27,30 @@ from pyspark.sql import types as T
 
 def _summarize(keys: Sequence[str], weight: str, k: int):
     """The per-task summariser, built as a closure so tasks need only pandas."""
-    def prune(counts: pd.Series) -> pd.Series:
+    cols = list(keys)
+
+    def prune(counts: pd.DataFrame) -> pd.DataFrame:
         # Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives.
         if len(counts) <= k:
             return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        reduced = counts - cut
-        return reduced[reduced > 0]
+        cut = counts["_est"].nlargest(k + 1).iloc[-1]
+        counts = counts.assign(_est=counts["_est"] - cut)
+        return counts[counts["_est"] > 0]
+
+    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf.groupby(cols, dropna=False, sort=False, as_index=False)["_est"].sum()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: pd.Series | None = None
+        summary: pd.DataFrame | None = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            part = pdf.groupby(list(keys), dropna=False, sort=False)[weight].sum()
+            part = combine(pdf.rename(columns={weight: "_est"}))
             if summary is not None:
-                part = pd.concat([summary, part]).groupby(
-                    level=list(range(len(keys))), dropna=False, sort=False).sum()
+                part = combine(pd.concat([summary, part], ignore_index=True))
             summary = prune(part)
         if summary is not None and len(summary):
-            out = summary.reset_index()
-            out.columns = [*keys, "_est"]
-            out["_est"] = out["_est"].astype("int64")
-            yield out
+            yield summary.astype({"_est": "int64"})[[*cols, "_est"]]
     return run
 
 

@@ -48,7 +48,7 @@ def test_columns_are_pruned_at_the_scan(t):
 
 def test_segments_read_rentals_once(t):
     p = optimized(hours.top_category_by_rental_hours(t))
-    assert p.count("rental.parquet") == 1
+    assert p.count("Relation [rental_id") == 1
 
 
 def test_per_group_dense_rank_limits_before_the_shuffle(t):

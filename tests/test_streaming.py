@@ -51,19 +51,29 @@ def odd(folders):
     return folders["odd"]
 
 
-def test_rental_dedup_restart(spark, odd, scratch):
-    landing, rest = staged(odd, "rental", scratch)
+@pytest.fixture(scope="module")
+def ordered(folders):
+    """Tables whose rental file keeps arrival order: late rows at most 60 days behind,
+    copies soon after the first.  The odd tables are shuffled, so event-time jobs
+    are checked here."""
+    return folders["sf0.01"]
+
+
+def test_rental_dedup_restart(spark, ordered, scratch):
+    folder = ordered
+    landing, rest = staged(folder, "rental", scratch)
     target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     streams.run_to_end(streams.start_rental_dedup(spark, landing, target, ckpt, max_files_per_trigger=1))
     rest()
     streams.run_to_end(streams.start_rental_dedup(spark, landing, target, ckpt, max_files_per_trigger=1))
     got = rows_of(spark.read.parquet(target))
-    assert same_bag(got, expected(odd, streams.STREAMING_RENTAL_DEDUP_SQL))
+    assert same_bag(got, expected(folder, streams.STREAMING_RENTAL_DEDUP_SQL))
 
 
-def test_daily_rentals_restart(spark, odd, scratch):
-    t = RentalTables.load(spark, odd)
-    landing, rest = staged(odd, "rental", scratch)
+def test_daily_rentals_restart(spark, ordered, scratch):
+    folder = ordered
+    t = RentalTables.load(spark, folder)
+    landing, rest = staged(folder, "rental", scratch)
     target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     streams.run_to_end(streams.start_daily_rentals_by_category(spark, t, landing, target, ckpt,
                                                                max_files_per_trigger=1))
@@ -73,7 +83,7 @@ def test_daily_rentals_restart(spark, odd, scratch):
     closed = spark.read.parquet(target).count()
     assert closed > 0
     got = rows_of(streams.daily_rentals_snapshot(spark, target, ckpt))
-    assert same_bag(got, expected(odd, streams.STREAMING_DAILY_RENTALS_BY_CATEGORY_SQL))
+    assert same_bag(got, expected(folder, streams.STREAMING_DAILY_RENTALS_BY_CATEGORY_SQL))
 
 
 def test_revenue_by_category_restart(spark, odd, scratch):
