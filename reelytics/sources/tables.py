@@ -15,6 +15,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .schemas import TABLE_COLUMNS, TABLE_NAMES
 
@@ -23,30 +24,56 @@ class MissingInputError(ValueError):
     """A table or a used column is absent from the input."""
 
 
+def _missing(present: set[str], name: str) -> list[str]:
+    return [c.name for c in TABLE_COLUMNS[name] if c.used and c.name.lower() not in present]
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Project ``df`` onto the declared schema of table ``name``."""
+    """Project ``df`` onto the declared schema of table ``name``.
+
+    Built as one ``selectExpr`` so a load costs one call into the JVM.
+    """
     present = {c.lower(): c for c in df.columns}
-    missing = [c.name for c in TABLE_COLUMNS[name] if c.used and c.name.lower() not in present]
+    missing = _missing(set(present), name)
     if missing:
         raise MissingInputError(f"table {name!r} lacks column(s): {', '.join(missing)}")
-    cols = []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    exprs = []
     for c in TABLE_COLUMNS[name]:
         src = present.get(c.name.lower())
-        expr = F.col(f"`{src}`").cast(c.dtype) if src is not None else F.lit(None).cast(c.dtype)
-        cols.append(expr.alias(c.name))
-    return df.select(*cols)
+        if src is None:
+            exprs.append(f"CAST(NULL AS {c.dtype.simpleString()}) AS `{c.name}`")
+        elif types[src] == c.dtype and src == c.name:
+            exprs.append(f"`{src}`")
+        else:
+            exprs.append(f"CAST(`{src}` AS {c.dtype.simpleString()}) AS `{c.name}`")
+    return df.selectExpr(*exprs)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema."""
+# Footer schemas already checked in this application, by path.  Spark infers a
+# Parquet schema with a small job per read; after the first check the files are
+# read with the known schema, which still lists the files anew on every load.
+_FILE_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+
+
+def read_table(spark: SparkSession, folder: str, name: str, recheck: bool = False) -> DataFrame:
+    """Read ``<folder>/<name>.parquet`` with its declared schema.
+
+    The file schema is checked for missing used columns on the first read of
+    a path in this Spark application (or when ``recheck`` is set).
+    """
     if name not in TABLE_COLUMNS:
         raise MissingInputError(f"unknown table {name!r}")
     path = f"{folder.rstrip('/')}/{name}.parquet"
+    key = (spark.sparkContext.applicationId, path)
     try:
-        raw = spark.read.parquet(path)
+        known = None if recheck else _FILE_SCHEMAS.get(key)
+        raw = spark.read.schema(known).parquet(path) if known is not None else spark.read.parquet(path)
     except AnalysisException as exc:
         raise MissingInputError(f"table {name!r} not found at {path}") from exc
-    return conform(raw, name)
+    df = conform(raw, name)
+    _FILE_SCHEMAS[key] = raw.schema
+    return df
 
 
 class RentalTables:
