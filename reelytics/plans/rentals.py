@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.ranking import asc, desc, sort_by
 from ..sources.tables import RentalTables
 from .common import category_links, copies
+from .quality import dangling_ids
 
 
 def rental_film_chain(t: RentalTables) -> DataFrame:
@@ -29,9 +30,16 @@ JOIN category c ON fc.category_id = c.category_id
 
 
 def rentals_missing_inventory(t: RentalTables) -> DataFrame:
-    """Rental rows whose copy id matches no inventory row."""
-    return (t.rental.select("rental_id", "inventory_id", "customer_id", "rental_date")
-            .join(t.inventory.select("inventory_id"), "inventory_id", "left_anti")
+    """Rental rows whose copy id matches no inventory row.
+
+    Only the distinct copy ids of rentals are anti-joined to inventory; the
+    rental rows then meet the (small) set of missing ids, so the fact table
+    itself is never shuffled against inventory.
+    """
+    rows = t.rental.select("rental_id", "inventory_id", "customer_id", "rental_date")
+    missing = dangling_ids(t.rental, "inventory_id", t.inventory).withColumn("_missing", F.lit(True))
+    return (rows.join(missing, "inventory_id", "left")
+            .where(F.col("_missing") | F.col("inventory_id").isNull())
             .select("rental_id", "inventory_id", "customer_id", "rental_date"))
 
 

@@ -17,6 +17,7 @@ from ..operators.ranking import asc, dense_rank_all, desc, top_k, top_one_per_gr
 from ..sources.tables import RentalTables
 from .common import (category_links, copies, payments_per_rental, renter_cities,
                      rental_revenue, revenue_per_film)
+from .quality import dangling_ids
 
 
 def category_revenue(t: RentalTables) -> DataFrame:
@@ -229,9 +230,15 @@ SELECT rental_id, count(amount) AS num_amounts FROM payment GROUP BY rental_id
 
 
 def payments_missing_rental(t: RentalTables) -> DataFrame:
-    """Payments whose rental id matches no rental row (null ids included)."""
-    return (t.payment.select("payment_id", "rental_id", "amount", "payment_date")
-            .join(t.rental.select("rental_id"), "rental_id", "left_anti")
+    """Payments whose rental id matches no rental row (null ids included).
+
+    The distinct rental ids of payments are anti-joined to rental first;
+    payment rows then meet only the small set of missing ids.
+    """
+    rows = t.payment.select("payment_id", "rental_id", "amount", "payment_date")
+    missing = dangling_ids(t.payment, "rental_id", t.rental).withColumn("_missing", F.lit(True))
+    return (rows.join(missing, "rental_id", "left")
+            .where(F.col("_missing") | F.col("rental_id").isNull())
             .select("payment_id", "rental_id", "amount", "payment_date"))
 
 
