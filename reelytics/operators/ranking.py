@@ -10,8 +10,8 @@ an unbounded set of rows into a single task:
 * ``keep_top_dense`` keeps the rows whose measure is among the ``n`` largest
   distinct values.  The threshold comes from a scalar subquery over the
   distinct values, not from a window over all rows.
-* ``dense_rank_all`` ranks the distinct measure values only (at most about
-  sqrt(2 * total) of them for counts) and joins the ranks back.
+* ``dense_rank_all`` numbers the distinct measure values in range-partitioned
+  order, adds per-partition offsets, and joins the ranks back.
 * ``keep_top_dense_per_group`` is a partitioned dense-rank filter; Spark adds
   a partial group limit before the shuffle, so each task sends only its own
   top rows of each group.
@@ -102,16 +102,34 @@ def keep_top_dense_per_group(df: DataFrame, group: Sequence[str], measure: str,
     return df.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= n).drop("_rank")
 
 
-def dense_rank_all(df: DataFrame, measure: str, rank_col: str, nulls_first: bool = False) -> DataFrame:
+def dense_rank_all(df: DataFrame, measure: str, rank_col: str, nulls_first: bool = False,
+                   partitions: int | None = None) -> DataFrame:
     """Add ``rank_col``: dense rank of ``measure`` descending over all rows.
 
-    Only the distinct values are ranked in one window; rows pick up their
-    rank through a null-safe equi-join on the value.
+    Fully distributed: the distinct values are range-partitioned in rank
+    order and numbered within their partition; each partition's offset is
+    the number of values in the partitions before it (a table of one row
+    per partition).  Rows pick up their rank through a null-safe equi-join
+    on the value.  No step gathers the values in one task.
+
+    The numbered values are pinned with ``checkpoint()`` (in the session's
+    checkpoint folder) before offsets are taken from them: the range
+    boundaries come from a sample, and a second evaluation must not draw
+    different ones.
     """
-    values = df.select(measure).distinct()
-    order = F.col(measure).desc_nulls_first() if nulls_first else F.col(measure).desc_nulls_last()
-    ranked = values.select(
-        F.col(measure).alias("_value"),
-        F.dense_rank().over(Window.orderBy(order)).cast("bigint").alias(rank_col),
-    )
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    value = F.col("_value")
+    order = value.desc_nulls_first() if nulls_first else value.desc_nulls_last()
+    numbered = (df.select(F.col(measure).alias("_value")).distinct()
+                .repartitionByRange(parts, order)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(order)))
+                .checkpoint())
+    sizes = numbered.groupBy("_part").agg(F.max("_pos").alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_offset"))
+    ranked = (numbered.join(F.broadcast(offsets), "_part")
+              .select("_value", (F.col("_offset") + F.col("_pos")).cast("bigint").alias(rank_col)))
     return df.join(ranked, df[measure].eqNullSafe(ranked["_value"]), "inner").drop("_value")
