@@ -305,3 +305,11 @@ def streaming_rental_hours_by_segment(spark: SparkSession, folder: str) -> DataF
         spark, _tables(spark, folder), folder, f"{base}/changes", f"{base}/checkpoint",
         file_glob="rental.parquet"))
     return streams.rental_hours_by_segment_snapshot(spark, f"{base}/changes")
+
+
+def overdue_rentals_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return rentals.overdue_rentals_by_category(_tables(spark, folder))
+
+
+def store_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.store_revenue_by_month(_tables(spark, folder))

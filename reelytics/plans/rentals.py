@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.durations import MICROS_PER_HOUR, exact_micros, micros_to_hours
 from ..operators.ranking import asc, desc, sort_by
 from ..sources.tables import RentalTables
 from .common import category_links, copies
@@ -111,3 +112,49 @@ def approx_distinct_renters_by_category(t: RentalTables, rsd: float = 0.01) -> D
     return (category_links(t).join(pairs, "film_id")
             .groupBy("category_name")
             .agg(F.approx_count_distinct("customer_id", rsd).alias("est_renters")))
+
+
+def overdue_rentals_by_category(t: RentalTables) -> DataFrame:
+    """Returned rentals kept longer than their film's rental period, per category name.
+
+    A rental is overdue when its exact duration exceeds ``rental_duration``
+    days of its film.  ``overdue_hours`` sums the time beyond the period.
+    Open rentals are not counted.  Rentals are first joined to their copy's
+    film (the period is per film), then counted per film before the
+    category bridge.
+    """
+    period = (t.film.select("film_id", (F.col("rental_duration").cast("decimal(20,0)")
+                                        * F.lit(24 * MICROS_PER_HOUR)).alias("_allowed")))
+    per_copy = t.inventory.select("inventory_id", "film_id").join(period, "film_id")
+    late = (t.rental.select("inventory_id", exact_micros().alias("_micros"))
+            .join(per_copy, "inventory_id")
+            .where(F.col("_micros") > F.col("_allowed"))
+            .groupBy("film_id")
+            .agg(F.count(F.lit(1)).alias("num_overdue"),
+                 F.sum(F.col("_micros") - F.col("_allowed")).alias("_over")))
+    per_cat = (category_links(t).join(late, "film_id")
+               .groupBy("category_name")
+               .agg(F.sum("num_overdue").alias("num_overdue"), F.sum("_over").alias("_over")))
+    return sort_by(per_cat.select("category_name", "num_overdue",
+                                  micros_to_hours("_over").alias("overdue_hours")),
+                   [desc("num_overdue"), asc("category_name")])
+
+
+OVERDUE_RENTALS_BY_CATEGORY_SQL = """
+WITH late AS (
+    SELECT f.film_id,
+           epoch_us(r.return_date) - epoch_us(r.rental_date)
+               - CAST(f.rental_duration AS BIGINT) * 86400000000 AS over_us
+    FROM rental r
+    JOIN inventory i ON r.inventory_id = i.inventory_id
+    JOIN film f ON i.film_id = f.film_id
+    WHERE epoch_us(r.return_date) - epoch_us(r.rental_date) > CAST(f.rental_duration AS BIGINT) * 86400000000
+)
+SELECT c.name AS category_name, count(*) AS num_overdue,
+       CAST(sum(late.over_us) AS DOUBLE) / 3600000000.0 AS overdue_hours
+FROM late
+JOIN film_category fc ON late.film_id = fc.film_id
+JOIN category c ON fc.category_id = c.category_id
+GROUP BY c.name
+ORDER BY num_overdue DESC, c.name ASC NULLS LAST
+"""

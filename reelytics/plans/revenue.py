@@ -247,3 +247,31 @@ SELECT p.payment_id, p.rental_id, p.amount, p.payment_date
 FROM payment p
 WHERE NOT EXISTS (SELECT 1 FROM rental r WHERE r.rental_id = p.rental_id)
 """
+
+
+def store_revenue_by_month(t: RentalTables) -> DataFrame:
+    """Revenue per store of the rented copy and first day of the payment's month.
+
+    Joined as the category revenue reports join rentals to copies (the copy's
+    film must exist), without the category bridge.
+    """
+    pay = (t.payment.where(F.col("rental_id").isNotNull())
+           .select("rental_id", F.trunc(F.to_date("payment_date"), "month").alias("month"), "amount")
+           .groupBy("rental_id", "month").agg(F.sum("amount").alias("amount")))
+    per_copy = (t.rental.select("rental_id", "inventory_id").join(pay, "rental_id")
+                .groupBy("inventory_id", "month").agg(F.sum("amount").alias("amount")))
+    stores = (t.inventory.select("inventory_id", "film_id", "store_id")
+              .join(t.film.select("film_id"), "film_id", "left_semi"))
+    return (per_copy.join(stores, "inventory_id")
+            .groupBy("store_id", "month").agg(revenue(F.sum("amount")).alias("revenue")))
+
+
+STORE_REVENUE_BY_MONTH_SQL = """
+SELECT i.store_id, CAST(date_trunc('month', p.payment_date) AS DATE) AS month,
+       CAST(sum(p.amount) AS DECIMAL(22,2)) AS revenue
+FROM film f
+JOIN inventory i ON f.film_id = i.film_id
+JOIN rental r ON i.inventory_id = r.inventory_id
+JOIN payment p ON r.rental_id = p.rental_id
+GROUP BY 1, 2
+"""
