@@ -41,13 +41,20 @@ def build_session(app_name: str = "reelytics", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, setting a local one only if none is named."""
+    """The session's checkpoint directory.
+
+    When none is named, a local temporary folder is set only for a
+    ``local[...]`` master; on a cluster that would not be shared between
+    executors, so an error asks for ``spark.checkpoint.dir`` instead.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="reelytics-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
