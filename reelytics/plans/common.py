@@ -48,9 +48,14 @@ def category_links(t: RentalTables) -> DataFrame:
     return t.film_category.select("film_id", "category_id").join(cat, "category_id").drop("category_id")
 
 
-def film_category_links(t: RentalTables) -> DataFrame:
-    """``category_links`` restricted to films that exist (the film-film_category join)."""
-    return category_links(t).join(existing_films(t), "film_id", "left_semi")
+def copy_categories(t: RentalTables) -> DataFrame:
+    """(inventory_id, film_id, category_name): every category link reachable from each copy.
+
+    Built from dimension tables only (about one row per copy and category),
+    so row-level rental reports meet it in a single shuffle of rentals by
+    copy instead of a second shuffle by film.
+    """
+    return copies(t).join(category_links(t), "film_id")
 
 
 def renter_cities(t: RentalTables) -> DataFrame:
@@ -96,11 +101,6 @@ def rental_revenue(t: RentalTables) -> DataFrame:
             .select("inventory_id", "customer_id", "amount"))
 
 
-def sum_up(df: DataFrame, keys: list[str], measures: Mapping[str, str]) -> DataFrame:
-    """Group ``df`` by ``keys`` and sum each measure column (name -> source column)."""
-    return df.groupBy(*keys).agg(*[F.sum(src).alias(name) for name, src in measures.items()])
-
-
 def rentals_per_film_and_renter(t: RentalTables, measures: Mapping[str, Column]) -> DataFrame:
     """(film_id, customer_id, measures...) summed over rental rows of existing films.
 

@@ -19,7 +19,7 @@ from ..functions.durations import (duration_hours, duration_interval, duration_m
 from ..functions.text import DEFAULT_SEGMENTS
 from ..operators.ranking import asc, desc, top_one_per_group
 from ..sources.tables import RentalTables
-from .common import (category_links, copies, renter_cities, rental_hours_measures,
+from .common import (category_links, copy_categories, renter_cities, rental_hours_measures,
                      rentals_per_film_and_renter, segment_renters)
 
 
@@ -237,8 +237,7 @@ def rental_hours_quantiles_by_category(t: RentalTables, accuracy: int = 10000) -
     """
     rows = (t.rental.select("inventory_id", duration_hours().alias("hours"))
             .where(F.col("hours").isNotNull())
-            .join(copies(t), "inventory_id")
-            .join(category_links(t), "film_id"))
+            .join(copy_categories(t), "inventory_id"))
     q = F.percentile_approx("hours", [0.5, 0.9, 0.99], accuracy)
     return (rows.groupBy("category_name").agg(F.count("hours").alias("n"), q.alias("_q"))
             .select("category_name", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from ..functions.durations import MICROS_PER_HOUR, exact_micros, micros_to_hours
 from ..operators.ranking import asc, desc, sort_by
 from ..sources.tables import RentalTables
-from .common import category_links, copies
+from .common import category_links, copy_categories
 from .quality import dangling_ids
 
 
 def rental_film_chain(t: RentalTables) -> DataFrame:
-    """Each rental row joined through its copy and film to every category name of the film."""
+    """Each rental row joined through its copy and film to every category name of the film.
+
+    The copy-to-category lookup is joined from the dimension side, so rental
+    rows are shuffled once, by copy.
+    """
     return (t.rental.select("rental_id", "inventory_id")
-            .join(copies(t), "inventory_id")
-            .join(category_links(t), "film_id")
+            .join(copy_categories(t), "inventory_id")
             .select("rental_id", "film_id", "category_name"))
 
 
@@ -104,12 +107,12 @@ GROUP BY c.name, i.store_id
 def approx_distinct_renters_by_category(t: RentalTables, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct renters per category name (HyperLogLog++, relative SD ``rsd``).
 
-    (film, renter) pairs are deduplicated map-side first; the sketches are
-    built per task and merged, so no category is gathered in one task.
+    (copy, renter) pairs are deduplicated map-side first and meet the
+    copy-to-category lookup in one shuffle by copy; the sketches are built per
+    task and merged, so no category is gathered in one task.
     """
-    pairs = (t.rental.select("inventory_id", "customer_id").join(copies(t), "inventory_id")
-             .select("film_id", "customer_id").distinct())
-    return (category_links(t).join(pairs, "film_id")
+    pairs = t.rental.select("inventory_id", "customer_id").distinct()
+    return (pairs.join(copy_categories(t), "inventory_id")
             .groupBy("category_name")
             .agg(F.approx_count_distinct("customer_id", rsd).alias("est_renters")))
 
