@@ -134,15 +134,19 @@ class RentalTables:
     payment = property(lambda self: self.table("payment"))
 
 
-def load_typed_tables(tables: RentalTables) -> DataFrame:
+def load_typed_tables(tables: RentalTables, register: bool = True, prefix: str = "") -> DataFrame:
     """Open all eleven tables with their declared schemas and count the rows read.
 
     One row per table (``table_name``, ``row_count``), repeated rows included.
-    Any missing table or used column raises before a row is produced.  The
+    Any missing table or used column raises before a row is produced.  With
+    ``register`` the typed tables are also registered as temporary views
+    (``<prefix><table>``) for SQL and later report jobs in the session.  The
     counts are one global aggregate per table (so an empty table still gives
     its row), stacked; each is a metadata-light scan of no columns.
     """
     tables.require(TABLE_NAMES)
+    if register:
+        register_views(tables, prefix)
     parts = [
         tables.table(name).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")

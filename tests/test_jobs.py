@@ -98,3 +98,11 @@ def test_integrity_report_lists_every_rule(spark, folders):
     rows = jobs.rental_integrity_report(spark, folders["odd"]).collect()
     assert len(rows) == 21 and len({(r.table_name, r.rule) for r in rows}) == 21
     assert all(r.violations >= 0 for r in rows)
+
+
+def test_load_registers_typed_views(spark, folders):
+    t = RentalTables.load(spark, folders["sf0.001"])
+    counts = {r.table_name: r.row_count for r in load_typed_tables(t, prefix="typed_").collect()}
+    assert len(counts) == 11
+    assert spark.table("typed_rental").count() == counts["rental"]
+    assert spark.table("typed_payment").schema["amount"].dataType.simpleString() == "decimal(12,2)"
