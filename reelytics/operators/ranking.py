@@ -112,10 +112,12 @@ def dense_rank_all(df: DataFrame, measure: str, rank_col: str, nulls_first: bool
     per partition).  Rows pick up their rank through a null-safe equi-join
     on the value.  No step gathers the values in one task.
 
-    The numbered values are pinned with ``checkpoint()`` (in the session's
-    checkpoint folder) before offsets are taken from them: the range
-    boundaries come from a sample, and a second evaluation must not draw
-    different ones.
+    Numbers and offsets must come from one set of range boundaries, which
+    are drawn from a sample.  Both are computed from the same exchange,
+    which Spark runs once per query and reuses; the exchange has a fixed
+    partition count, so adaptive execution neither coalesces it nor reads it
+    locally.  If exchange reuse is switched off, the numbered values are
+    pinned with ``checkpoint()`` instead.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -124,8 +126,9 @@ def dense_rank_all(df: DataFrame, measure: str, rank_col: str, nulls_first: bool
     numbered = (df.select(F.col(measure).alias("_value")).distinct()
                 .repartitionByRange(parts, order)
                 .withColumn("_part", F.spark_partition_id())
-                .withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(order)))
-                .checkpoint())
+                .withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(order))))
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        numbered = numbered.checkpoint()
     sizes = numbered.groupBy("_part").agg(F.max("_pos").alias("_n"))
     offsets = sizes.select("_part", F.coalesce(
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

@@ -64,3 +64,22 @@ def test_global_top_n_uses_a_threshold_not_a_global_window(t):
 def test_top_one_per_group_is_an_aggregate(t):
     p = optimized(hours.top_category_by_rental_hours_per_city(t))
     assert "Window" not in p and "min(struct(" in p
+
+
+def test_dense_rank_all_matches_a_global_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from reelytics.operators.ranking import dense_rank_all
+
+    df = spark.range(0, 5000).select((F.col("id") % 997).alias("v"), F.col("id"))
+    df = df.union(spark.createDataFrame([(None, -1)], "v long, id long"))
+    want = {r.id: r.r for r in df.select("id", F.dense_rank().over(
+        Window.orderBy(F.col("v").desc_nulls_first())).alias("r")).collect()}
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            got = {r.id: r.r for r in dense_rank_all(df, "v", "r", nulls_first=True, partitions=7).collect()}
+        finally:
+            spark.conf.set("spark.sql.exchange.reuse", "true")
+        assert got == want
