@@ -33,7 +33,7 @@ def test_heavy_hitters_bounds_on_skewed_weights(spark):
         assert exact[key] - eps * total <= est <= exact[key]
 
 
-def test_approx_top_actors_meets_contract(spark, folders):
+def test_approx_top_actors_meets_its_bounds(spark, folders):
     folder = folders["sf0.01"]
     got = {(r.first_name, r.last_name): r for r in jobs.approx_top_actors_by_rentals(spark, folder).collect()}
     con = duck(folder)
