@@ -313,3 +313,7 @@ def overdue_rentals_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.store_revenue_by_month(_tables(spark, folder))
+
+
+def renter_first_rental_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return cities.renter_first_rental_cohorts(_tables(spark, folder))

@@ -203,3 +203,34 @@ RENTALS_PER_RENTER_SQL = """
 SELECT customer_id, count(*) AS num_rentals FROM rental GROUP BY customer_id
 ORDER BY num_rentals DESC, customer_id ASC NULLS LAST
 """
+
+
+def renter_first_rental_cohorts(t: RentalTables) -> DataFrame:
+    """Renters grouped by the month of their first rental, followed month by month.
+
+    One row per (cohort_month, month) with rentals: ``active_renters`` is the
+    number of renters of the cohort who rented in that month, ``num_rentals``
+    their rental rows (repeats counted).  Only rentals of existing renters
+    count.  Rentals are first counted per (renter, month), so the guest
+    account is one row per month before any join.
+    """
+    per_month = (t.rental.select("customer_id", F.trunc(F.to_date("rental_date"), "month").alias("month"))
+                 .groupBy("customer_id", "month").agg(F.count(F.lit(1)).alias("n"))
+                 .join(t.renter.select("customer_id"), "customer_id", "left_semi"))
+    cohorts = per_month.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    return (per_month.join(cohorts, "customer_id")
+            .groupBy("cohort_month", "month")
+            .agg(F.count(F.lit(1)).alias("active_renters"), F.sum("n").alias("num_rentals")))
+
+
+RENTER_FIRST_RENTAL_COHORTS_SQL = """
+WITH r AS (
+    SELECT r.customer_id, CAST(date_trunc('month', r.rental_date) AS DATE) AS month
+    FROM rental r JOIN renter c ON r.customer_id = c.customer_id
+), firsts AS (
+    SELECT customer_id, min(month) AS cohort_month FROM r GROUP BY customer_id
+)
+SELECT f.cohort_month, r.month, count(DISTINCT r.customer_id) AS active_renters, count(*) AS num_rentals
+FROM r JOIN firsts f ON r.customer_id = f.customer_id
+GROUP BY f.cohort_month, r.month
+"""
