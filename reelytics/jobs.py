@@ -317,3 +317,7 @@ def store_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def renter_first_rental_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return cities.renter_first_rental_cohorts(_tables(spark, folder))
+
+
+def film_rating_mix_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return films.film_rating_mix_by_city(_tables(spark, folder))

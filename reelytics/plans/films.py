@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.ranking import asc, desc, keep_top_dense, sort_by
 from ..sources.tables import RentalTables
-from .common import rentals_per_film
+from .common import renter_cities, rentals_per_film, rentals_per_film_and_renter
 
 
 def films_per_category(t: RentalTables) -> DataFrame:
@@ -156,3 +156,38 @@ WITH counts AS (
 SELECT film_id, title, num_rentals FROM ranked WHERE rk <= 3
 ORDER BY num_rentals DESC, film_id ASC
 """
+
+
+def film_rating_mix_by_city(t: RentalTables) -> DataFrame:
+    """Rentals per film rating and renter city name, with each rating's share of the city.
+
+    Ratings are taken as stored (a stray lower-case value stays its own
+    group; null is one group).  ``share`` is the rating's rentals divided by
+    all rentals of the city.  Rentals are counted per (film, renter), then
+    per (film, city), before the film's rating is attached.
+    """
+    per_film_renter = rentals_per_film_and_renter(t, {"n": F.lit(1).cast("bigint")})
+    per_film_city = (per_film_renter.join(renter_cities(t).select("customer_id", "city"), "customer_id")
+                     .groupBy("film_id", "city").agg(F.sum("n").alias("n")))
+    per_rating = (per_film_city.join(t.film.select("film_id", "rating"), "film_id")
+                  .groupBy("city", "rating").agg(F.sum("n").alias("num_rentals")))
+    city_total = F.sum("num_rentals").over(Window.partitionBy("city"))
+    return per_rating.select("city", "rating", "num_rentals",
+                             (F.col("num_rentals") / city_total).alias("share"))
+
+
+FILM_RATING_MIX_BY_CITY_SQL = """
+WITH c AS (
+    SELECT ci.city, f.rating, count(*) AS num_rentals
+    FROM rental r
+    JOIN inventory i ON r.inventory_id = i.inventory_id
+    JOIN film f ON i.film_id = f.film_id
+    JOIN renter cu ON r.customer_id = cu.customer_id
+    JOIN address a ON cu.address_id = a.address_id
+    JOIN city ci ON a.city_id = ci.city_id
+    GROUP BY ci.city, f.rating
+)
+SELECT city, rating, num_rentals,
+       num_rentals / sum(num_rentals) OVER (PARTITION BY city) AS share
+FROM c
+"""
