@@ -40,7 +40,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (inspect.getdoc(getattr(jobs, name)) or "").split("\n")[0]
+            print(f"{name:45s} {doc}")
         return
     spark = build_session(master=args.master)
     if args.command == "run":

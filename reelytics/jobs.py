@@ -29,210 +29,262 @@ def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def films_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of film-category links per category name, largest first."""
     return films.films_per_category(_tables(spark, folder))
 
 
 def films_not_in_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Films with no copy in inventory (an anti join; null copy film ids hide nothing)."""
     return films.films_not_in_inventory(_tables(spark, folder))
 
 
 def films_in_named_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Films linked to the category whose name equals ``name`` exactly, once per link."""
     return films.films_in_named_category(_tables(spark, folder))
 
 
 def inventory_copies_per_film(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies and distinct stores per stocked film."""
     return films.inventory_copies_per_film(_tables(spark, folder))
 
 
 def inventory_film_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each inventory copy whose film exists, with the film title."""
     return films.inventory_film_join(_tables(spark, folder))
 
 
 def films_never_rented(spark: SparkSession, folder: str) -> DataFrame:
+    """Films with copies, none of which was ever rented, with their copy count."""
     return films.films_never_rented(_tables(spark, folder))
 
 
 def films_sorted_by_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """All rented films with their rental counts, most rented first, then by id."""
     return films.films_sorted_by_rentals(_tables(spark, folder))
 
 
 def top_films_with_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Films whose rental count is among the ``n`` largest distinct counts."""
     return films.top_films_with_ties(_tables(spark, folder))
 
 
 def top_actors_by_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` actor names whose films were rented most."""
     return actors.top_actors_by_rentals(_tables(spark, folder))
 
 
 def actor_category_film_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Films of every actor id in every category name (non-null titles counted)."""
     return actors.actor_category_film_counts(_tables(spark, folder))
 
 
 def top_actors_in_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Actors whose film count in ``category`` is among the ``n`` highest distinct counts."""
     return actors.top_actors_in_category(_tables(spark, folder))
 
 
 def top_actors_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """For every category name, the actors with film counts among its ``n`` highest distinct counts."""
     return actors.top_actors_per_category(_tables(spark, folder))
 
 
 def actor_dense_rank_by_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every actor id with rentals of their films and its gap-free rank (1 = most)."""
     return actors.actor_dense_rank_by_rentals(_tables(spark, folder))
 
 
 def actor_display_names(spark: SparkSession, folder: str) -> DataFrame:
+    """``first last`` for every actor row, a missing part read as empty."""
     return actors.actor_display_names(_tables(spark, folder))
 
 
 def approx_top_actors_by_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy-hitter actor names by rentals with estimates at most ``eps * N`` low."""
     return actors.approx_top_actors_by_rentals(_tables(spark, folder))
 
 
 def top_revenue_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` category names with the largest payment revenue."""
     return revenue.top_revenue_category(_tables(spark, folder))
 
 
 def category_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per category name and first day of the payment's calendar month."""
     return revenue.category_revenue_by_month(_tables(spark, folder))
 
 
 def film_revenue_and_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rented film: rental rows and the exact revenue of their payments."""
     return revenue.film_revenue_and_rentals(_tables(spark, folder))
 
 
 def top_k_films_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` films with the highest revenue (null first), ties by film id."""
     return revenue.top_k_films_by_revenue(_tables(spark, folder))
 
 
 def revenue_by_category_and_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per category name and the city name of the rental's renter."""
     return revenue.revenue_by_category_and_city(_tables(spark, folder))
 
 
 def top_revenue_category_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """For every renter city name, the category with the largest revenue (null first, then by name)."""
     return revenue.top_revenue_category_per_city(_tables(spark, folder))
 
 
 def renter_spend_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Renters with their exact payment total and its dense rank (null totals first)."""
     return revenue.renter_spend_ranking(_tables(spark, folder))
 
 
 def payment_totals_per_rental(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact payment total per rental id (null id is one group)."""
     return revenue.payment_totals_per_rental(_tables(spark, folder))
 
 
 def paid_amounts_per_rental(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-null payment amounts per rental id (null id is one group)."""
     return revenue.paid_amounts_per_rental(_tables(spark, folder))
 
 
 def payments_missing_rental(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments whose rental id matches no rental row (null ids included)."""
     return revenue.payments_missing_rental(_tables(spark, folder))
 
 
 def customer_activity_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Active and inactive renters per city name, most inactive first, then by name."""
     return cities.customer_activity_by_city(_tables(spark, folder))
 
 
 def renter_activity_by_city_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Renters by activity flag for each address city id (null id is one group)."""
     return cities.renter_activity_by_city_id(_tables(spark, folder))
 
 
 def city_rental_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental rows per renter city name, split by the renter's activity flag."""
     return cities.city_rental_activity(_tables(spark, folder))
 
 
 def top_one_city_by_renters(spark: SparkSession, folder: str) -> DataFrame:
+    """The city name with the most renters; ties go to the smaller name."""
     return cities.top_one_city_by_renters(_tables(spark, folder))
 
 
 def addresses_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Address rows per city id, dangling and null ids included."""
     return cities.addresses_per_city(_tables(spark, folder))
 
 
 def cities_with_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities whose name starts with ``prefix`` (literal code points, case-sensitive)."""
     return cities.cities_with_prefix(_tables(spark, folder))
 
 
 def cities_containing_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities whose name contains ``text`` anywhere (literal code points)."""
     return cities.cities_containing_text(_tables(spark, folder))
 
 
 def city_segments_union(spark: SparkSession, folder: str) -> DataFrame:
+    """City rows matched by each labelled LIKE pattern, stacked with the label."""
     return cities.city_segments_union(_tables(spark, folder))
 
 
 def renter_active_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per renter: 1 when active (resp. inactive), null in every other case."""
     return cities.renter_active_marks(_tables(spark, folder))
 
 
 def renters_without_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Renters no rental row points at."""
     return cities.renters_without_rentals(_tables(spark, folder))
 
 
 def rentals_per_renter(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental rows per customer id (guest and dangling ids included), most first."""
     return cities.rentals_per_renter(_tables(spark, folder))
 
 
 def category_city_rental_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Total rental hours per category name and renter city name."""
     return hours.category_city_rental_hours(_tables(spark, folder))
 
 
 def category_rental_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Total rental hours per category name, over rentals whose renter has a city."""
     return hours.category_rental_hours(_tables(spark, folder))
 
 
 def top_category_by_rental_hours_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """For every renter city name, the category with the most rental hours."""
     return hours.top_category_by_rental_hours_per_city(_tables(spark, folder))
 
 
 def top_category_by_rental_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each labelled group of renter cities, the category with the most rental hours."""
     return hours.top_category_by_rental_hours(_tables(spark, folder))
 
 
 def rental_hours_by_city_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental rows and total hours of renters living in each labelled group of cities."""
     return hours.rental_hours_by_city_segment(_tables(spark, folder))
 
 
 def rental_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rental row with its duration as a day-to-second interval."""
     return hours.rental_durations(_tables(spark, folder))
 
 
 def rental_duration_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rental row with its exact elapsed seconds (six decimals)."""
     return hours.rental_duration_seconds(_tables(spark, folder))
 
 
 def rental_duration_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rental row with its elapsed hours as a fraction."""
     return hours.rental_duration_hours(_tables(spark, folder))
 
 
 def rentals_within_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental rows returned within ``bound`` hours (bound included, negatives kept)."""
     return hours.rentals_within_hours(_tables(spark, folder))
 
 
 def rental_hours_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of rental hours per category name."""
     return hours.rental_hours_quantiles_by_category(_tables(spark, folder))
 
 
 def rental_film_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rental row joined through its copy and film to every category name of the film."""
     return rentals.rental_film_chain(_tables(spark, folder))
 
 
 def rentals_missing_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental rows whose copy id matches no inventory row."""
     return rentals.rentals_missing_inventory(_tables(spark, folder))
 
 
 def unreturned_rentals_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Open rentals (no return date) per category name, most first."""
     return rentals.unreturned_rentals_by_category(_tables(spark, folder))
 
 
 def category_rentals_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental rows per category name and store of the rented copy."""
     return rentals.category_rentals_by_store(_tables(spark, folder))
 
 
 def approx_distinct_renters_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct renters per category name (HyperLogLog++, relative SD ``rsd``)."""
     return rentals.approx_distinct_renters_by_category(_tables(spark, folder))
 
 
 def rental_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of each integrity rule, one row per (table_name, rule), zeros included."""
     return quality.rental_integrity_report(_tables(spark, folder))
 
 
@@ -253,6 +305,7 @@ def rental_dedup_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nightly_report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Run and write the seven standing reports; return rows written per report."""
     return batch.nightly_report_batch(_tables(spark, folder), work_dir(spark, "nightly-reports"))
 
 
@@ -269,6 +322,7 @@ def incremental_revenue_by_category_merge(spark: SparkSession, folder: str) -> D
 
 
 def streaming_rental_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream rental rows into a deduplicated table (one row per rental_id); return the table."""
     base = work_dir(spark, "stream-rental-dedup")
     streams.run_to_end(streams.start_rental_dedup(
         spark, folder, f"{base}/table", f"{base}/checkpoint", file_glob="rental.parquet"))
@@ -276,6 +330,7 @@ def streaming_rental_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_daily_rentals_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream rentals into counts per calendar day and category name; return closed and open days."""
     base = work_dir(spark, "stream-daily-rentals")
     streams.run_to_end(streams.start_daily_rentals_by_category(
         spark, _tables(spark, folder), folder, f"{base}/table", f"{base}/checkpoint",
@@ -284,6 +339,7 @@ def streaming_daily_rentals_by_category(spark: SparkSession, folder: str) -> Dat
 
 
 def streaming_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream payments into running revenue per category name; return the current totals."""
     base = work_dir(spark, "stream-revenue")
     streams.run_to_end(streams.start_revenue_by_category(
         spark, _tables(spark, folder), folder, f"{base}/changes", f"{base}/checkpoint",
@@ -292,6 +348,7 @@ def streaming_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame
 
 
 def streaming_rentals_per_actor(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream rentals into running rental counts per actor name; return the current totals."""
     base = work_dir(spark, "stream-actor-rentals")
     streams.run_to_end(streams.start_rentals_per_actor(
         spark, _tables(spark, folder), folder, f"{base}/changes", f"{base}/checkpoint",
@@ -300,6 +357,7 @@ def streaming_rentals_per_actor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_rental_hours_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream rentals into running rental hours per city segment and category; return the totals."""
     base = work_dir(spark, "stream-segment-hours")
     streams.run_to_end(streams.start_rental_hours_by_segment(
         spark, _tables(spark, folder), folder, f"{base}/changes", f"{base}/checkpoint",
@@ -308,16 +366,20 @@ def streaming_rental_hours_by_segment(spark: SparkSession, folder: str) -> DataF
 
 
 def overdue_rentals_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned rentals kept longer than their film's rental period, per category name."""
     return rentals.overdue_rentals_by_category(_tables(spark, folder))
 
 
 def store_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per store of the rented copy and first day of the payment's month."""
     return revenue.store_revenue_by_month(_tables(spark, folder))
 
 
 def renter_first_rental_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Renters grouped by the month of their first rental, followed month by month."""
     return cities.renter_first_rental_cohorts(_tables(spark, folder))
 
 
 def film_rating_mix_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals per film rating and renter city name, with each rating's share of the city."""
     return films.film_rating_mix_by_city(_tables(spark, folder))
