@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from helpers import norm, same_bag
 from reelytics import RentalTables
-from reelytics.plans import actors, cities, films, hours, revenue
+from reelytics.plans import actors, cities, films, hours, quality, rentals, revenue
 from reelytics.sources.schemas import TABLE_COLUMNS, table_schema
 
 IDS = st.one_of(st.none(), st.integers(1, 5))
@@ -81,9 +81,9 @@ def full_rows(name, data):
             given_["first_name"], given_["last_name"] = "R", "R"
         if name == "rental":
             given_["last_update"] = dt.datetime(2024, 2, 1)
-            # Copies of a rental_id are identical rows.
         out.append(tuple(given_.get(c.name) for c in TABLE_COLUMNS[name]))
     if name == "rental":
+        # Rows sharing a rental_id are identical copies, as in the real table.
         first = {}
         out = [first.setdefault(r[0], r) for r in out]
     return out
@@ -118,6 +118,14 @@ REPORTS = [
     (revenue.top_revenue_category_per_city, revenue.TOP_REVENUE_CATEGORY_PER_CITY_SQL),
     (actors.actor_dense_rank_by_rentals, actors.ACTOR_DENSE_RANK_BY_RENTALS_SQL),
     (revenue.renter_spend_ranking, revenue.RENTER_SPEND_RANKING_SQL),
+    (revenue.film_revenue_and_rentals, revenue.FILM_REVENUE_AND_RENTALS_SQL),
+    (cities.city_rental_activity, cities.CITY_RENTAL_ACTIVITY_SQL),
+    (films.films_never_rented, films.FILMS_NEVER_RENTED_SQL),
+    (rentals.rentals_missing_inventory, rentals.RENTALS_MISSING_INVENTORY_SQL),
+    (revenue.payments_missing_rental, revenue.PAYMENTS_MISSING_RENTAL_SQL),
+    (quality.tag_rental_quality, quality.QUARANTINE_BAD_RENTALS_SQL),
+    (quality.rental_integrity_report, quality.RENTAL_INTEGRITY_REPORT_SQL),
+    (actors.top_actors_per_category, actors.TOP_ACTORS_PER_CATEGORY_SQL),
 ]
 
 
