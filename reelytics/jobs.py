@@ -383,3 +383,8 @@ def renter_first_rental_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def film_rating_mix_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals per film rating and renter city name, with each rating's share of the city."""
     return films.film_rating_mix_by_city(_tables(spark, folder))
+
+
+def overdue_open_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals still out past their film's rental period, per store, as of the latest rental date."""
+    return rentals.overdue_open_rentals(_tables(spark, folder))

@@ -161,3 +161,51 @@ JOIN category c ON fc.category_id = c.category_id
 GROUP BY c.name
 ORDER BY num_overdue DESC, c.name ASC NULLS LAST
 """
+
+
+def overdue_open_rentals(t: RentalTables, as_of: str | None = None) -> DataFrame:
+    """Rentals still out past their film's rental period on a date, per store of the copy.
+
+    A rental is overdue and open when it has no return date and
+    ``rental_date + rental_duration days`` lies before ``as_of`` (a
+    wall-clock timestamp; by default the latest rental_date in the table).
+    Per store: the number of such rentals, the oldest rental_date among
+    them, and the hours they are past due in total.  Rentals are counted per
+    film and store before anything else is joined.
+    """
+    cutoff = (F.lit(as_of).cast("timestamp_ntz") if as_of is not None
+              else t.rental.agg(F.max("rental_date")).scalar())
+    period = t.film.select("film_id", "rental_duration")
+    copies_ = t.inventory.select("inventory_id", "film_id", "store_id").join(period, "film_id")
+    due = F.col("rental_date") + F.make_dt_interval(F.col("rental_duration"))
+    open_rows = (t.rental.where(F.col("return_date").isNull())
+                 .select("inventory_id", "rental_date")
+                 .join(copies_, "inventory_id")
+                 .where(due < cutoff)
+                 .select("store_id", "rental_date", exact_micros(due, cutoff).alias("_over")))
+    per_store = open_rows.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("num_overdue"), F.min("rental_date").alias("oldest_rental_date"),
+        F.sum("_over").alias("_over"))
+    return sort_by(per_store.select("store_id", "num_overdue", "oldest_rental_date",
+                                    micros_to_hours("_over").alias("overdue_hours")),
+                   [desc("num_overdue"), asc("store_id")])
+
+
+OVERDUE_OPEN_RENTALS_SQL = """
+WITH cutoff AS (SELECT max(rental_date) AS as_of FROM rental),
+open_rows AS (
+    SELECT i.store_id, r.rental_date,
+           epoch_us(c.as_of) - epoch_us(r.rental_date) - CAST(f.rental_duration AS BIGINT) * 86400000000 AS over_us
+    FROM rental r
+    JOIN inventory i ON r.inventory_id = i.inventory_id
+    JOIN film f ON i.film_id = f.film_id
+    CROSS JOIN cutoff c
+    WHERE r.return_date IS NULL
+      AND epoch_us(r.rental_date) + CAST(f.rental_duration AS BIGINT) * 86400000000 < epoch_us(c.as_of)
+)
+SELECT store_id, count(*) AS num_overdue, min(rental_date) AS oldest_rental_date,
+       CAST(sum(over_us) AS DOUBLE) / 3600000000.0 AS overdue_hours
+FROM open_rows
+GROUP BY store_id
+ORDER BY num_overdue DESC, store_id ASC NULLS LAST
+"""
