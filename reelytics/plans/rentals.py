@@ -107,12 +107,12 @@ GROUP BY c.name, i.store_id
 def approx_distinct_renters_by_category(t: RentalTables, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct renters per category name (HyperLogLog++, relative SD ``rsd``).
 
-    (copy, renter) pairs are deduplicated map-side first and meet the
-    copy-to-category lookup in one shuffle by copy; the sketches are built per
-    task and merged, so no category is gathered in one task.
+    Rental rows meet the copy-to-category lookup in one shuffle by copy; the
+    sketches are built per task and merged, so neither a category nor the
+    guest renter is ever gathered in one task, and repeats need no
+    deduplication shuffle.
     """
-    pairs = t.rental.select("inventory_id", "customer_id").distinct()
-    return (pairs.join(copy_categories(t), "inventory_id")
+    return (t.rental.select("inventory_id", "customer_id").join(copy_categories(t), "inventory_id")
             .groupBy("category_name")
             .agg(F.approx_count_distinct("customer_id", rsd).alias("est_renters")))
 
