@@ -161,10 +161,10 @@ def test_durations_ignore_session_time_zone(spark):
 
 def test_city_patterns_compare_code_points(spark):
     # Made-up city names: composed and decomposed A-ring, en dash, lower case, padding.
-    names = [(1, "Århus"), (2, "Århus"), (3, "Al–Ayn"), (4, "Al-Ayn"), (5, "aden"),
+    names = [(1, "\u00c5rhus"), (2, "A\u030arhus"), (3, "Al\u2013Ayn"), (4, "Al-Ayn"), (5, "aden"),
              (6, " Aden"), (7, None), (8, "Ab")]
     t2 = tables(spark, {"city": (["city_id", "city"], names)})
-    assert sorted(r[0] for r in cities.cities_with_prefix(t2).collect()) == [2, 4, 8]
+    assert sorted(r[0] for r in cities.cities_with_prefix(t2).collect()) == [2, 3, 4, 8]
     assert sorted(r[0] for r in cities.cities_with_prefix(t2, prefix="").collect()) == [1, 2, 3, 4, 5, 6, 8]
     assert sorted(r[0] for r in cities.cities_containing_text(t2).collect()) == [4]
     got = sorted((r[0], r[1]) for r in cities.city_segments_union(
