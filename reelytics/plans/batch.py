@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +26,25 @@ NIGHTLY_REPORTS = {
 }
 
 
-def nightly_report_batch(t: RentalTables, out_root: str) -> DataFrame:
+def nightly_report_batch(t: RentalTables, out_root: str, parallel: int = 4) -> DataFrame:
     """Run the seven standing reports over one loaded table set and write each.
 
     Tables are opened once (with their declared schemas) and shared by all
     reports; each report is written as Parquet to ``<out_root>/<report>``,
-    replacing the previous run, so a rerun after a stop is safe.  Returns a
+    replacing the previous run, so a rerun after a stop is safe.  Up to
+    ``parallel`` reports are submitted at once from driver threads, so the
+    cluster stays busy while one job finishes its last tasks.  Returns a
     summary read back from what was written: (report, rows_written).
     """
     t.require(["category", "film", "film_category", "actor", "film_actor", "inventory",
                "rental", "payment", "renter", "address", "city"])
-    for name, report in NIGHTLY_REPORTS.items():
+
+    def run(item):
+        name, report = item
         report(t).write.mode("overwrite").parquet(f"{out_root}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(run, NIGHTLY_REPORTS.items()))
     parts = [t.spark.read.parquet(f"{out_root}/{name}").agg(F.count(F.lit(1)).alias("rows_written"))
              .select(F.lit(name).alias("report"), "rows_written") for name in NIGHTLY_REPORTS]
     out = parts[0]
