@@ -20,14 +20,6 @@ def conditional_counts(conditions: Mapping[str, Column]) -> list[Column]:
     return [count_where(cond).alias(name) for name, cond in conditions.items()]
 
 
-def exact_sum(col: str | Column) -> Column:
-    """Sum that skips nulls and is null when every input is null.
-
-    On decimals Spark widens the precision, so the total is exact.
-    """
-    return F.sum(col)
-
-
 def revenue(col: str | Column) -> Column:
     """A money total in the published revenue type."""
     return (F.col(col) if isinstance(col, str) else col).cast(REVENUE_TYPE)

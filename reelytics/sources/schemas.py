@@ -120,8 +120,3 @@ TABLE_NAMES: tuple[str, ...] = tuple(TABLE_COLUMNS)
 def table_schema(name: str) -> T.StructType:
     """The declared Spark schema of one table."""
     return T.StructType([T.StructField(c.name, c.dtype, True) for c in TABLE_COLUMNS[name]])
-
-
-def table_ddl(name: str) -> str:
-    """The declared schema as a DDL string, e.g. for streaming readers."""
-    return ", ".join(f"{c.name} {c.dtype.simpleString()}" for c in TABLE_COLUMNS[name])
