@@ -79,7 +79,14 @@ def test_dense_rank_all_matches_a_global_window(spark):
     for reuse in ("true", "false"):
         spark.conf.set("spark.sql.exchange.reuse", reuse)
         try:
-            got = {r.id: r.r for r in dense_rank_all(df, "v", "r", nulls_first=True, partitions=7).collect()}
+            ranked = dense_rank_all(df, "v", "r", nulls_first=True, partitions=7)
+            got = {r.id: r.r for r in ranked.collect()}
+            executed = ranked._jdf.queryExecution().executedPlan().toString()
         finally:
             spark.conf.set("spark.sql.exchange.reuse", "true")
         assert got == want
+        if reuse == "true":
+            # Numbers and offsets come from one run of the range exchange: the exchange
+            # above it (by partition number) is reused, so the whole subtree runs once.
+            assert any("ReusedExchange" in line and "hashpartitioning(_part" in line
+                       for line in executed.split("\n")), executed
