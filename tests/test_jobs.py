@@ -106,3 +106,21 @@ def test_load_registers_typed_views(spark, folders):
     assert len(counts) == 11
     assert spark.table("typed_rental").count() == counts["rental"]
     assert spark.table("typed_payment").schema["amount"].dataType.simpleString() == "decimal(12,2)"
+
+
+def test_interval_durations_round_trip_to_seconds(spark, folders):
+    folder = folders["odd"]
+    intervals = jobs.rental_durations(spark, folder).select(
+        "rental_id", F.col("duration").cast("decimal(20,6)").alias("s"))
+    seconds = jobs.rental_duration_seconds(spark, folder).select("rental_id", F.col("seconds").alias("s"))
+    assert same_bag(rows_of(intervals), rows_of(seconds))
+    assert intervals.count() == RentalTables.load(spark, folder).rental.count()
+
+
+def test_nightly_outputs_equal_the_reports(spark, folders, scratch):
+    t = RentalTables.load(spark, folders["odd"])
+    out = os.path.join(scratch, "nightly")
+    batch.nightly_report_batch(t, out)
+    for name, report in batch.NIGHTLY_REPORTS.items():
+        written = spark.read.parquet(os.path.join(out, name))
+        assert same_bag(rows_of(written), rows_of(report(t))), name
