@@ -84,16 +84,18 @@ class RentalTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None, recheck: bool = False):
         self.spark = spark
         self.folder = folder
+        self.recheck = recheck
         self._frames: dict[str, DataFrame] = {}
         for name, df in (frames or {}).items():
             self._frames[name] = conform(df, name)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> RentalTables:
-        return cls(spark, folder=folder)
+    def load(cls, spark: SparkSession, folder: str, recheck: bool = False) -> RentalTables:
+        """Tables under ``folder``; ``recheck`` re-reads file schemas already checked."""
+        return cls(spark, folder=folder, recheck=recheck)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> RentalTables:
@@ -105,7 +107,7 @@ class RentalTables:
                 raise MissingInputError(f"unknown table {name!r}")
             if self.folder is None:
                 raise MissingInputError(f"table {name!r} was not provided")
-            self._frames[name] = read_table(self.spark, self.folder, name)
+            self._frames[name] = read_table(self.spark, self.folder, name, recheck=self.recheck)
         return self._frames[name]
 
     def require(self, names: Iterable[str]) -> RentalTables:
@@ -116,7 +118,7 @@ class RentalTables:
 
     def with_table(self, name: str, df: DataFrame) -> RentalTables:
         """A copy of this set with one table replaced, e.g. by a cleaned version."""
-        other = RentalTables(self.spark, self.folder)
+        other = RentalTables(self.spark, self.folder, recheck=self.recheck)
         other._frames = dict(self._frames)
         other._frames[name] = conform(df, name)
         return other

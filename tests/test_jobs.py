@@ -124,3 +124,13 @@ def test_nightly_outputs_equal_the_reports(spark, folders, scratch):
     for name, report in batch.NIGHTLY_REPORTS.items():
         written = spark.read.parquet(os.path.join(out, name))
         assert same_bag(rows_of(written), rows_of(report(t))), name
+
+
+def test_recheck_sees_a_rewritten_table(spark, scratch, folders):
+    path = os.path.join(scratch, "city.parquet")
+    source = spark.read.parquet(os.path.join(folders["sf0.001"], "city.parquet"))
+    source.write.parquet(path)
+    assert RentalTables.load(spark, scratch).city.count() == source.count()
+    source.drop("city").write.mode("overwrite").parquet(path)
+    with pytest.raises(MissingInputError, match="city"):
+        RentalTables.load(spark, scratch, recheck=True).city
