@@ -388,3 +388,8 @@ def film_rating_mix_by_city(spark: SparkSession, folder: str) -> DataFrame:
 def overdue_open_rentals(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals still out past their film's rental period, per store, as of the latest rental date."""
     return rentals.overdue_open_rentals(_tables(spark, folder))
+
+
+def late_return_rate_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of returned rentals kept past their film's rental period, per renter city name."""
+    return rentals.late_return_rate_by_city(_tables(spark, folder))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.durations import MICROS_PER_HOUR, exact_micros, micros_to_hours
 from ..operators.ranking import asc, desc, sort_by
 from ..sources.tables import RentalTables
-from .common import category_links, copy_categories
+from .common import category_links, copy_categories, renter_cities
 from .quality import dangling_ids
 
 
@@ -209,3 +209,44 @@ FROM open_rows
 GROUP BY store_id
 ORDER BY num_overdue DESC, store_id ASC NULLS LAST
 """
+
+
+def late_return_rate_by_city(t: RentalTables) -> DataFrame:
+    """Share of returned rentals kept past their film's rental period, per renter city name.
+
+    Each returned rental is compared with ``rental_duration`` days of its
+    film; rentals are then counted per renter (returned, late) before the
+    renter-to-city lookup, so the guest account is one row per task.
+    """
+    period = t.film.select("film_id", (F.col("rental_duration").cast("decimal(20,0)")
+                                        * F.lit(24 * MICROS_PER_HOUR)).alias("_allowed"))
+    per_copy = t.inventory.select("inventory_id", "film_id").join(period, "film_id")
+    per_renter = (t.rental.where(F.col("return_date").isNotNull())
+                  .select("inventory_id", "customer_id", exact_micros().alias("_micros"))
+                  .join(per_copy, "inventory_id")
+                  .groupBy("customer_id")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.count(F.when(F.col("_micros") > F.col("_allowed"), F.lit(1))).alias("late")))
+    per_city = (per_renter.join(renter_cities(t).select("customer_id", "city"), "customer_id")
+                .groupBy("city").agg(F.sum("n").alias("num_returned"), F.sum("late").alias("num_late")))
+    return per_city.select("city", "num_returned", "num_late",
+                           (F.col("num_late") / F.col("num_returned")).alias("late_rate"))
+
+
+LATE_RETURN_RATE_BY_CITY_SQL = """
+WITH rows AS (
+    SELECT ci.city,
+           epoch_us(r.return_date) - epoch_us(r.rental_date)
+               > CAST(f.rental_duration AS BIGINT) * 86400000000 AS late
+    FROM rental r
+    JOIN inventory i ON r.inventory_id = i.inventory_id
+    JOIN film f ON i.film_id = f.film_id
+    JOIN renter cu ON r.customer_id = cu.customer_id
+    JOIN address a ON cu.address_id = a.address_id
+    JOIN city ci ON a.city_id = ci.city_id
+    WHERE r.return_date IS NOT NULL
+)
+SELECT city, count(*) AS num_returned, count(*) FILTER (WHERE late) AS num_late,
+       count(*) FILTER (WHERE late) / count(*) AS late_rate
+FROM rows GROUP BY city
+"""
