@@ -393,3 +393,8 @@ def overdue_open_rentals(spark: SparkSession, folder: str) -> DataFrame:
 def late_return_rate_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Share of returned rentals kept past their film's rental period, per renter city name."""
     return rentals.late_return_rate_by_city(_tables(spark, folder))
+
+
+def special_feature_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals per film special feature and category name."""
+    return films.special_feature_rentals(_tables(spark, folder))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import asc, desc, keep_top_dense, sort_by
 from ..sources.tables import RentalTables
-from .common import renter_cities, rentals_per_film, rentals_per_film_and_renter
+from .common import category_links, renter_cities, rentals_per_film, rentals_per_film_and_renter
 
 
 def films_per_category(t: RentalTables) -> DataFrame:
@@ -191,3 +191,33 @@ SELECT city, rating, num_rentals,
        num_rentals / sum(num_rentals) OVER (PARTITION BY city) AS share
 FROM c
 """
+
+
+def special_feature_rentals(t: RentalTables) -> DataFrame:
+    """Rentals per film special feature and category name.
+
+    Each element of a film's ``special_features`` list counts (a feature
+    listed twice counts twice; null elements are a null feature).  Rentals
+    are counted per film first, so the list is exploded once per film, not
+    once per rental.
+    """
+    features = t.film.select("film_id", F.explode("special_features").alias("feature"))
+    per_feature = (rentals_per_film(t).join(features, "film_id")
+                   .select("film_id", "feature", "num_rentals"))
+    return (category_links(t).join(per_feature, "film_id")
+            .groupBy("category_name", "feature").agg(F.sum("num_rentals").alias("num_rentals")))
+
+
+SPECIAL_FEATURE_RENTALS_SQL = """
+WITH features AS (
+    SELECT film_id, unnest(special_features) AS feature FROM film
+)
+SELECT c.name AS category_name, x.feature, count(*) AS num_rentals
+FROM rental r
+JOIN inventory i ON r.inventory_id = i.inventory_id
+JOIN film f ON i.film_id = f.film_id
+JOIN features x ON f.film_id = x.film_id
+JOIN film_category fc ON f.film_id = fc.film_id
+JOIN category c ON fc.category_id = c.category_id
+GROUP BY c.name, x.feature
+"""

@@ -49,7 +49,7 @@ TABLE_COLUMNS: dict[str, tuple[Column, ...]] = {
         Column("rental_rate", T.DecimalType(4, 2), used=False),
         Column("length", _INT, used=False),
         Column("rating", _STR),
-        Column("special_features", T.ArrayType(_STR), used=False),
+        Column("special_features", T.ArrayType(_STR)),
         Column("last_update", _TS, used=False),
     ),
     "film_category": (
