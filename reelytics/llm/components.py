@@ -1,0 +1,37 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelytics.llm.scratch import written
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """For every node of ``links`` (a, b: long), the smallest node it can reach.
+
+    Each round takes the smallest label among a node's neighbours and then that
+    label's own label, so labels travel twice as far every round.  Rounds end when
+    no label changes; only that count reaches the driver.  Returns (node, label);
+    an empty table of links gives an empty table.
+    """
+    both = written(
+        links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        .distinct(), "links")
+    labels = written(both.groupBy(F.col("a").alias("node"))
+                     .agg(F.least(F.min("b"), F.min("a")).alias("label")), "labels")
+    while True:
+        near = (both.join(labels, both.b == labels.node)
+                .groupBy(F.col("a").alias("near_node")).agg(F.min("label").alias("near_label")))
+        step = (labels.join(near, labels.node == near.near_node)
+                .select("node", F.col("label").alias("old"), F.least("label", "near_label").alias("label")))
+        ahead = labels.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
+        labels = written(
+            step.join(ahead, step.label == ahead.via, "left")
+            .select("node", "old", F.least("label", F.coalesce("via_label", "label")).alias("label")),
+            "labels")
+        changed = labels.filter("label <> old").count()
+        labels = labels.select("node", "label")
+        if not changed:
+            return labels
