@@ -145,25 +145,27 @@ def passage_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator
         yield block
 
 
-def leak_columns(text: Column, benchmark: DataFrame, edit_share: float = 0.08, id_col: str = "item_id",
-                 text_col: str = "text") -> list[Column]:
-    """For each block of the benchmark, a column with the passages found in ``text``.
+def leak_column(text: Column, block: list[tuple[int, str]], edit_share: float) -> Column:
+    """The passages of one block found in ``text``: an array of (item_id, edits, start, length).
 
-    Each is an array of (item_id, edits, start, length), where start counts characters
-    of the normalised text (for an edited passage it is where its band begins).
+    ``start`` counts characters of the normalised text; for an edited passage it is
+    where its diagonal band begins.
     """
-    columns = []
-    for block in passage_blocks(benchmark, id_col, text_col):
-        made: list[PassageIndex] = []
-
-        @F.pandas_udf(LEAK_TYPE)
-        def leaks(texts: pd.Series, block=block, made=made) -> pd.Series:
-            if not made:
-                made.append(PassageIndex(block, edit_share))
-            return pd.Series([made[0].search(t) for t in texts])
-
-        columns.append(leaks(text))
-    return columns
+    index: list[PassageIndex] = []  # built once per task
+
+    @F.pandas_udf(LEAK_TYPE)
+    def leaks(texts: pd.Series) -> pd.Series:
+        if not index:
+            index.append(PassageIndex(block, edit_share))
+        return pd.Series([index[0].search(t) for t in texts])
+
+    return leaks(text)
+
+
+def leak_columns(text: Column, benchmark: DataFrame, edit_share: float = 0.08, id_col: str = "item_id",
+                 text_col: str = "text") -> list[Column]:
+    """A leak column for each block of the benchmark."""
+    return [leak_column(text, block, edit_share) for block in passage_blocks(benchmark, id_col, text_col)]
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
