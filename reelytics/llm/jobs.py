@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelytics.llm import benchmark_leaks as leaks
-from reelytics.llm import packing, simhash, surrogates, toxicity
+from reelytics.llm import hilbert_shards, language_id, packing, simhash, surrogates, toxicity
 from reelytics.llm.scratch import table
 
 
@@ -38,3 +38,15 @@ def private_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with surrogates for personal data and secrets."""
     return surrogates.with_surrogates(table(spark, folder, "documents"),
                                       os.environ.get("SURROGATE_KEY", "surrogates"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from the documents not held out."""
+    return language_id.predicted_languages(table(spark, folder, "documents"))
+
+
+def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts along a Hilbert curve."""
+    placed = hilbert_shards.shard_rows(table(spark, folder, "documents"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
