@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelytics.llm import benchmark_leaks as leaks
-from reelytics.llm import hilbert_shards, language_id, packing, simhash, surrogates, toxicity
+from reelytics.llm import (content_region, hilbert_shards, language_id, packing, quality_cascade, simhash,
+                           surrogates, toxicity, web_archive)
 from reelytics.llm.scratch import table
 
 
@@ -50,3 +51,18 @@ def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = hilbert_shards.shard_rows(table(spark, folder, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page, written to web archives and read back through the capture index."""
+    return web_archive.archived_pages(spark, table(spark, folder, "pages")).drop("html")
+
+
+def extracted_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return content_region.extracted_pages(table(spark, folder, "pages"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts and the verdict of the quality rules."""
+    return quality_cascade.judged(table(spark, folder, "documents"))
