@@ -11,7 +11,10 @@ output paths, call the functions in ``reelytics.plans`` and
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import actors, batch, cities, films, hours, quality, rentals, revenue
 from .session import work_dir
@@ -23,6 +26,12 @@ def _tables(spark: SparkSession, folder: str) -> RentalTables:
     return RentalTables.load(spark, folder)
 
 
+def _rentals_once(spark: SparkSession, folder: str) -> RentalTables:
+    """The tables with repeated deliveries of a rental taken as one rental."""
+    t = _tables(spark, folder)
+    return t.with_table("rental", t.rental.dropDuplicates(["rental_id"]))
+
+
 def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the eleven tables read with their declared schemas."""
     return _load_typed_tables(_tables(spark, folder))
@@ -310,22 +319,31 @@ def nightly_report_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_revenue_by_category_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge payment days into a new store in two runs, rerun once more (a no-op), return the table."""
-    import datetime as dt
+    """Backfill a new store up to 2022, merge the later days and rerun (a no-op); return the table.
 
+    The folder is a finished delivery, so its last payment day is taken as complete.
+    """
     store = batch.RevenueStore(spark, work_dir(spark, "revenue-store"))
     t = _tables(spark, folder)
-    store.merge(t, through=dt.date(2022, 12, 31))
-    store.merge(t)
-    store.merge(t)
+    last = t.payment.agg(F.to_date(F.max("payment_date"))).first()[0]
+    if last is not None:
+        after = last + dt.timedelta(days=1)
+        store.backfill(t, today=min(after, dt.date(2023, 1, 1)))
+        for _ in range(2):
+            store.merge(t, dt.date(2023, 1, 1), last, today=after)
     return store.table()
 
 
+def _landed(folder: str, table: str) -> str:
+    """A pattern for a table that is one file or a folder of part files; streams take both only so."""
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
+
+
 def streaming_rental_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Stream rental rows into a deduplicated table (one row per rental_id); return the table."""
     base = work_dir(spark, "stream-rental-dedup")
     streams.run_to_end(streams.start_rental_dedup(
-        spark, folder, f"{base}/table", f"{base}/checkpoint", file_glob="rental.parquet"))
+        spark, _landed(folder, "rental"), f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
 
 
@@ -333,8 +351,7 @@ def streaming_daily_rentals_by_category(spark: SparkSession, folder: str) -> Dat
     """Stream rentals into counts per calendar day and category name; return closed and open days."""
     base = work_dir(spark, "stream-daily-rentals")
     streams.run_to_end(streams.start_daily_rentals_by_category(
-        spark, _tables(spark, folder), folder, f"{base}/table", f"{base}/checkpoint",
-        file_glob="rental.parquet"))
+        spark, _tables(spark, folder), _landed(folder, "rental"), f"{base}/table", f"{base}/checkpoint"))
     return streams.daily_rentals_snapshot(spark, f"{base}/table", f"{base}/checkpoint")
 
 
@@ -342,8 +359,7 @@ def streaming_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame
     """Stream payments into running revenue per category name; return the current totals."""
     base = work_dir(spark, "stream-revenue")
     streams.run_to_end(streams.start_revenue_by_category(
-        spark, _tables(spark, folder), folder, f"{base}/changes", f"{base}/checkpoint",
-        file_glob="payment.parquet"))
+        spark, _tables(spark, folder), _landed(folder, "payment"), f"{base}/changes", f"{base}/checkpoint"))
     return streams.current_totals(spark, f"{base}/changes", ["name"], ["revenue"])
 
 
@@ -351,8 +367,7 @@ def streaming_rentals_per_actor(spark: SparkSession, folder: str) -> DataFrame:
     """Stream rentals into running rental counts per actor name; return the current totals."""
     base = work_dir(spark, "stream-actor-rentals")
     streams.run_to_end(streams.start_rentals_per_actor(
-        spark, _tables(spark, folder), folder, f"{base}/changes", f"{base}/checkpoint",
-        file_glob="rental.parquet"))
+        spark, _tables(spark, folder), _landed(folder, "rental"), f"{base}/changes", f"{base}/checkpoint"))
     return streams.rentals_per_actor_snapshot(spark, f"{base}/changes")
 
 
@@ -360,41 +375,45 @@ def streaming_rental_hours_by_segment(spark: SparkSession, folder: str) -> DataF
     """Stream rentals into running rental hours per city segment and category; return the totals."""
     base = work_dir(spark, "stream-segment-hours")
     streams.run_to_end(streams.start_rental_hours_by_segment(
-        spark, _tables(spark, folder), folder, f"{base}/changes", f"{base}/checkpoint",
-        file_glob="rental.parquet"))
+        spark, _tables(spark, folder), _landed(folder, "rental"), f"{base}/changes", f"{base}/checkpoint"))
     return streams.rental_hours_by_segment_snapshot(spark, f"{base}/changes")
 
 
 def overdue_rentals_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Returned rentals kept longer than their film's rental period, per category name."""
-    return rentals.overdue_rentals_by_category(_tables(spark, folder))
+    return rentals.overdue_rentals_by_category(_rentals_once(spark, folder))
 
 
 def store_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per store of the rented copy and first day of the payment's month."""
-    return revenue.store_revenue_by_month(_tables(spark, folder))
+    return revenue.store_revenue_by_month(_rentals_once(spark, folder))
 
 
 def renter_first_rental_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Renters grouped by the month of their first rental, followed month by month."""
-    return cities.renter_first_rental_cohorts(_tables(spark, folder))
+    return cities.renter_first_rental_cohorts(_rentals_once(spark, folder))
 
 
 def film_rating_mix_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals per film rating and renter city name, with each rating's share of the city."""
-    return films.film_rating_mix_by_city(_tables(spark, folder))
+    return films.film_rating_mix_by_city(_rentals_once(spark, folder))
 
 
 def overdue_open_rentals(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals still out past their film's rental period, per store, as of the latest rental date."""
-    return rentals.overdue_open_rentals(_tables(spark, folder))
+    return rentals.overdue_open_rentals(_rentals_once(spark, folder))
 
 
 def late_return_rate_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Share of returned rentals kept past their film's rental period, per renter city name."""
-    return rentals.late_return_rate_by_city(_tables(spark, folder))
+    return rentals.late_return_rate_by_city(_rentals_once(spark, folder))
 
 
 def special_feature_rentals(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals per film special feature and category name."""
-    return films.special_feature_rentals(_tables(spark, folder))
+    return films.special_feature_rentals(_rentals_once(spark, folder))
+
+
+def staff_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals handled and payment revenue taken by each member of staff per calendar month."""
+    return revenue.staff_activity_by_month(_tables(spark, folder))

@@ -6,13 +6,14 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.aggregates import revenue
 from ..sources.tables import RentalTables
 from . import actors, cities, films, hours, revenue as revenue_reports
 from .common import category_links, copies
+from .revenue import CATEGORY_TOTALS
 
 # The seven standing reports of the nightly run, by output name.
 NIGHTLY_REPORTS = {
@@ -71,6 +72,10 @@ def daily_category_revenue(t: RentalTables, payments: DataFrame) -> DataFrame:
             .groupBy("day", F.col("category_name").alias("name")).agg(F.sum("amount").alias("revenue")))
 
 
+def _midnight(day: dt.date) -> Column:
+    return F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+
+
 class RevenueStore:
     """A stored revenue-per-category table kept current by merging daily payment batches.
 
@@ -110,11 +115,21 @@ class RevenueStore:
             return self.spark.createDataFrame([], "day date")
         return log.select("day")
 
-    def merge(self, t: RentalTables, through: dt.date | None = None) -> int:
-        """Merge every payment day not yet in the log (up to ``through``); returns the version."""
-        payments = t.payment
-        if through is not None:
-            payments = payments.where(F.to_date("payment_date") <= F.lit(through))
+    def merge(self, t: RentalTables, first: dt.date, last: dt.date, today: dt.date | None = None) -> int:
+        """Merge the payment days from ``first`` to ``last`` that are not in the log; returns the version.
+
+        Only those days' payments are read.  Days from ``today`` (default: the current
+        date) on may still fill up, so they are neither merged nor logged.
+        """
+        end = min(last + dt.timedelta(days=1), today or dt.date.today())
+        return self._merge(t, t.payment.where((F.col("payment_date") >= _midnight(first))
+                                              & (F.col("payment_date") < _midnight(end))))
+
+    def backfill(self, t: RentalTables, today: dt.date | None = None) -> int:
+        """Merge every finished payment day that is not in the log, from all payments."""
+        return self._merge(t, t.payment.where(F.col("payment_date") < _midnight(today or dt.date.today())))
+
+    def _merge(self, t: RentalTables, payments: DataFrame) -> int:
         # The pending days are pinned in the checkpoint folder: the log they are
         # computed from is appended to by this very merge.
         pending_days = (payments.select(F.to_date("payment_date").alias("day")).distinct()
@@ -140,13 +155,4 @@ class RevenueStore:
         days.select("day").write.mode("overwrite").parquet(f"{self.root}/log/version={new}")
 
 
-INCREMENTAL_REVENUE_BY_CATEGORY_MERGE_SQL = """
-SELECT c.name, CAST(sum(p.amount) AS DECIMAL(22,2)) AS revenue
-FROM film f
-JOIN inventory i ON f.film_id = i.film_id
-JOIN rental r ON i.inventory_id = r.inventory_id
-JOIN payment p ON r.rental_id = p.rental_id
-JOIN film_category fc ON f.film_id = fc.film_id
-JOIN category c ON fc.category_id = c.category_id
-GROUP BY c.name
-"""
+INCREMENTAL_REVENUE_BY_CATEGORY_MERGE_SQL = CATEGORY_TOTALS

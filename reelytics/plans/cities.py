@@ -226,7 +226,7 @@ def renter_first_rental_cohorts(t: RentalTables) -> DataFrame:
 RENTER_FIRST_RENTAL_COHORTS_SQL = """
 WITH r AS (
     SELECT r.customer_id, CAST(date_trunc('month', r.rental_date) AS DATE) AS month
-    FROM rental r JOIN renter c ON r.customer_id = c.customer_id
+    FROM (SELECT DISTINCT * FROM rental) r JOIN renter c ON r.customer_id = c.customer_id
 ), firsts AS (
     SELECT customer_id, min(month) AS cohort_month FROM r GROUP BY customer_id
 )

@@ -179,7 +179,7 @@ def film_rating_mix_by_city(t: RentalTables) -> DataFrame:
 FILM_RATING_MIX_BY_CITY_SQL = """
 WITH c AS (
     SELECT ci.city, f.rating, count(*) AS num_rentals
-    FROM rental r
+    FROM (SELECT DISTINCT * FROM rental) r
     JOIN inventory i ON r.inventory_id = i.inventory_id
     JOIN film f ON i.film_id = f.film_id
     JOIN renter cu ON r.customer_id = cu.customer_id
@@ -213,7 +213,7 @@ WITH features AS (
     SELECT film_id, unnest(special_features) AS feature FROM film
 )
 SELECT c.name AS category_name, x.feature, count(*) AS num_rentals
-FROM rental r
+FROM (SELECT DISTINCT * FROM rental) r
 JOIN inventory i ON r.inventory_id = i.inventory_id
 JOIN film f ON i.film_id = f.film_id
 JOIN features x ON f.film_id = x.film_id

@@ -136,24 +136,16 @@ def top_category_by_rental_hours(t: RentalTables, segments: Mapping[str, str] =
 
 
 TOP_CATEGORY_BY_RENTAL_HOURS_SQL = f"""
-WITH rental_hours AS (
-    SELECT c.name AS category_name, ci.city, sum({_MICROS}) AS micros
+WITH segments(condition, pattern) AS (VALUES ('A% condition', 'A%'), ('%-% condition', '%-%')),
+totals AS (
+    SELECT condition, c.name AS category_name, sum({_MICROS}) AS micros
     {_JOINED_ROWS}
-    GROUP BY c.name, ci.city
-), first_condition AS (
-    SELECT category_name, sum(micros) AS total_micros FROM rental_hours
-    WHERE city LIKE 'A%' GROUP BY category_name
-    ORDER BY total_micros DESC NULLS FIRST, category_name ASC NULLS LAST LIMIT 1
-), second_condition AS (
-    SELECT category_name, sum(micros) AS total_micros FROM rental_hours
-    WHERE city LIKE '%-%' GROUP BY category_name
-    ORDER BY total_micros DESC NULLS FIRST, category_name ASC NULLS LAST LIMIT 1
+    JOIN segments ON ci.city LIKE pattern
+    GROUP BY ALL
 )
-SELECT 'A% condition' AS condition, category_name,
-       CAST(total_micros AS DOUBLE) / 3600000000.0 AS total_rental_hours FROM first_condition
-UNION ALL
-SELECT '%-% condition' AS condition, category_name,
-       CAST(total_micros AS DOUBLE) / 3600000000.0 AS total_rental_hours FROM second_condition
+SELECT condition, category_name, CAST(micros AS DOUBLE) / 3600000000.0 AS total_rental_hours
+FROM totals
+QUALIFY row_number() OVER (PARTITION BY condition ORDER BY micros DESC NULLS FIRST, category_name NULLS LAST) = 1
 """
 
 

@@ -148,7 +148,7 @@ WITH late AS (
     SELECT f.film_id,
            epoch_us(r.return_date) - epoch_us(r.rental_date)
                - CAST(f.rental_duration AS BIGINT) * 86400000000 AS over_us
-    FROM rental r
+    FROM (SELECT DISTINCT * FROM rental) r
     JOIN inventory i ON r.inventory_id = i.inventory_id
     JOIN film f ON i.film_id = f.film_id
     WHERE epoch_us(r.return_date) - epoch_us(r.rental_date) > CAST(f.rental_duration AS BIGINT) * 86400000000
@@ -196,7 +196,7 @@ WITH cutoff AS (SELECT max(rental_date) AS as_of FROM rental),
 open_rows AS (
     SELECT i.store_id, r.rental_date,
            epoch_us(c.as_of) - epoch_us(r.rental_date) - CAST(f.rental_duration AS BIGINT) * 86400000000 AS over_us
-    FROM rental r
+    FROM (SELECT DISTINCT * FROM rental) r
     JOIN inventory i ON r.inventory_id = i.inventory_id
     JOIN film f ON i.film_id = f.film_id
     CROSS JOIN cutoff c
@@ -238,7 +238,7 @@ WITH rows AS (
     SELECT ci.city,
            epoch_us(r.return_date) - epoch_us(r.rental_date)
                > CAST(f.rental_duration AS BIGINT) * 86400000000 AS late
-    FROM rental r
+    FROM (SELECT DISTINCT * FROM rental) r
     JOIN inventory i ON r.inventory_id = i.inventory_id
     JOIN film f ON i.film_id = f.film_id
     JOIN renter cu ON r.customer_id = cu.customer_id

@@ -37,19 +37,19 @@ def top_revenue_category(t: RentalTables, n: int = 1, nulls_first: bool = True)
     return best.select(F.col("category_name").alias("name"), revenue("revenue").alias("revenue"))
 
 
-TOP_REVENUE_CATEGORY_SQL = """
-SELECT c.name, CAST(sum(p.amount) AS DECIMAL(22,2)) AS revenue
-FROM film f
-JOIN inventory i ON f.film_id = i.film_id
-JOIN rental r ON i.inventory_id = r.inventory_id
-JOIN payment p ON r.rental_id = p.rental_id
-JOIN film_category fc ON f.film_id = fc.film_id
-JOIN category c ON fc.category_id = c.category_id
-GROUP BY c.name
-ORDER BY sum(p.amount) DESC NULLS FIRST, c.name ASC NULLS LAST
-LIMIT 1
+CATEGORY_TOTALS = """
+WITH earned AS (
+    SELECT film_id, sum(amount) AS amount
+    FROM payment JOIN rental USING (rental_id) JOIN inventory USING (inventory_id) SEMI JOIN film USING (film_id)
+    GROUP BY film_id
+)
+SELECT name, CAST(sum(amount) AS DECIMAL(22,2)) AS revenue
+FROM earned JOIN film_category USING (film_id) JOIN category USING (category_id)
+GROUP BY name
 """
 
+TOP_REVENUE_CATEGORY_SQL = CATEGORY_TOTALS + "ORDER BY revenue DESC NULLS FIRST, name ASC NULLS LAST LIMIT 1"
+
 
 def category_revenue_by_month(t: RentalTables) -> DataFrame:
     """Revenue per category name and first day of the payment's calendar month."""
@@ -253,7 +253,8 @@ def store_revenue_by_month(t: RentalTables) -> DataFrame:
     """Revenue per store of the rented copy and first day of the payment's month.
 
     Joined as the category revenue reports join rentals to copies (the copy's
-    film must exist), without the category bridge.
+    film must exist), without the category bridge.  A payment counts once if
+    ``t.rental`` holds each rental once.
     """
     pay = (t.payment.where(F.col("rental_id").isNotNull())
            .select("rental_id", F.trunc(F.to_date("payment_date"), "month").alias("month"), "amount")
@@ -271,7 +272,36 @@ SELECT i.store_id, CAST(date_trunc('month', p.payment_date) AS DATE) AS month,
        CAST(sum(p.amount) AS DECIMAL(22,2)) AS revenue
 FROM film f
 JOIN inventory i ON f.film_id = i.film_id
-JOIN rental r ON i.inventory_id = r.inventory_id
+JOIN (SELECT DISTINCT * FROM rental) r ON i.inventory_id = r.inventory_id
 JOIN payment p ON r.rental_id = p.rental_id
 GROUP BY 1, 2
 """
+
+
+def staff_activity_by_month(t: RentalTables) -> DataFrame:
+    """Rentals handled and payment revenue taken per staff id and calendar month.
+
+    A rental belongs to its own staff id and month, a payment to its own.  Repeated
+    deliveries of a rental count once; a null staff id is a group like any other.
+    """
+    handled = (t.rental.select("rental_id", "staff_id", F.trunc(F.to_date("rental_date"), "month").alias("month"))
+               .dropDuplicates(["rental_id"]).groupBy("staff_id", "month").agg(F.count("*").alias("num_rentals"))
+               .withColumn("amount", F.lit(None).cast("decimal(22,2)")))
+    taken = (t.payment.groupBy("staff_id", F.trunc(F.to_date("payment_date"), "month").alias("month"))
+             .agg(revenue(F.sum("amount")).alias("amount")).withColumn("num_rentals", F.lit(0).cast("bigint")))
+    return (handled.unionByName(taken).groupBy("staff_id", "month")
+            .agg(F.sum("num_rentals").alias("num_rentals"), revenue(F.sum("amount")).alias("revenue")))
+
+
+STAFF_ACTIVITY_BY_MONTH_SQL = """
+WITH handled AS (
+    SELECT staff_id, CAST(date_trunc('month', rental_date) AS DATE) AS month, count(DISTINCT rental_id) AS num_rentals
+    FROM rental GROUP BY ALL
+), taken AS (
+    SELECT staff_id, CAST(date_trunc('month', payment_date) AS DATE) AS month, sum(amount) AS revenue
+    FROM payment GROUP BY ALL
+)
+SELECT coalesce(h.staff_id, p.staff_id) AS staff_id, coalesce(h.month, p.month) AS month,
+       coalesce(num_rentals, 0) AS num_rentals, CAST(revenue AS DECIMAL(22,2)) AS revenue
+FROM handled h FULL JOIN taken p ON h.staff_id IS NOT DISTINCT FROM p.staff_id AND h.month = p.month
+"""

@@ -50,30 +50,20 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.selectExpr(*exprs)
 
 
-# Footer schemas already checked in this application, by path.  Spark infers a
-# Parquet schema with a small job per read; after the first check the files are
-# read with the known schema, which still lists the files anew on every load.
-_FILE_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
-
-
-def read_table(spark: SparkSession, folder: str, name: str, recheck: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema.
 
-    The file schema is checked for missing used columns on the first read of
-    a path in this Spark application (or when ``recheck`` is set).
+    The file's own schema is checked on every read, so a used column that has gone
+    missing since the last read is reported by name.
     """
     if name not in TABLE_COLUMNS:
         raise MissingInputError(f"unknown table {name!r}")
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    key = (spark.sparkContext.applicationId, path)
     try:
-        known = None if recheck else _FILE_SCHEMAS.get(key)
-        raw = spark.read.schema(known).parquet(path) if known is not None else spark.read.parquet(path)
+        raw = spark.read.parquet(path)
     except AnalysisException as exc:
         raise MissingInputError(f"table {name!r} not found at {path}") from exc
-    df = conform(raw, name)
-    _FILE_SCHEMAS[key] = raw.schema
-    return df
+    return conform(raw, name)
 
 
 class RentalTables:
@@ -84,18 +74,17 @@ class RentalTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None, recheck: bool = False):
+                 frames: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
-        self.recheck = recheck
         self._frames: dict[str, DataFrame] = {}
         for name, df in (frames or {}).items():
             self._frames[name] = conform(df, name)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, recheck: bool = False) -> RentalTables:
-        """Tables under ``folder``; ``recheck`` re-reads file schemas already checked."""
-        return cls(spark, folder=folder, recheck=recheck)
+    def load(cls, spark: SparkSession, folder: str) -> RentalTables:
+        """Tables under ``folder``, each read once when first asked for."""
+        return cls(spark, folder=folder)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> RentalTables:
@@ -107,7 +96,7 @@ class RentalTables:
                 raise MissingInputError(f"unknown table {name!r}")
             if self.folder is None:
                 raise MissingInputError(f"table {name!r} was not provided")
-            self._frames[name] = read_table(self.spark, self.folder, name, recheck=self.recheck)
+            self._frames[name] = read_table(self.spark, self.folder, name)
         return self._frames[name]
 
     def require(self, names: Iterable[str]) -> RentalTables:
@@ -118,7 +107,7 @@ class RentalTables:
 
     def with_table(self, name: str, df: DataFrame) -> RentalTables:
         """A copy of this set with one table replaced, e.g. by a cleaned version."""
-        other = RentalTables(self.spark, self.folder, recheck=self.recheck)
+        other = RentalTables(self.spark, self.folder)
         other._frames = dict(self._frames)
         other._frames[name] = conform(df, name)
         return other

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck
-from helpers import rows_of, same_bag
+from helpers import rows_of, same_bag, tables
 from reelytics import MissingInputError, RentalTables, jobs
 from reelytics.plans import batch, quality
+from reelytics.sources.schemas import TABLE_NAMES
 from reelytics.sources.tables import load_typed_tables, read_table
 
 
@@ -65,11 +66,12 @@ def test_quarantine_partitions_the_input(spark, scratch, folders):
 def test_revenue_store_merges_once_and_survives_a_restart(spark, scratch, folders):
     t = RentalTables.load(spark, folders["odd"])
     store = batch.RevenueStore(spark, os.path.join(scratch, "store"))
-    assert store.merge(t, through=dt.date(2021, 6, 30)) == 1
+    end = dt.date(2100, 1, 1)
+    assert store.backfill(t, today=dt.date(2021, 7, 1)) == 1
     # A restarted process sees only the folder.
     store = batch.RevenueStore(spark, os.path.join(scratch, "store"))
-    assert store.merge(t) == 2
-    assert store.merge(t) == 2
+    assert store.merge(t, dt.date(2021, 7, 1), end, today=end) == 2
+    assert store.merge(t, dt.date(2021, 7, 1), end, today=end) == 2
     want = duck(folders["odd"]).execute(batch.INCREMENTAL_REVENUE_BY_CATEGORY_MERGE_SQL).fetchall()
     assert same_bag(rows_of(store.table()), [(n, float(r) if r is not None else None) for n, r in want])
 
@@ -78,12 +80,12 @@ def test_revenue_store_rerun_after_stop_before_log(spark, scratch, folders):
     t = RentalTables.load(spark, folders["odd"])
     root = os.path.join(scratch, "store2")
     store = batch.RevenueStore(spark, root)
-    store.merge(t, through=dt.date(2020, 12, 31))
+    store.backfill(t, today=dt.date(2021, 1, 1))
     # Simulate a stop after the totals of merge 2 were written but before its log: write
     # a bogus totals folder for version 2 that a rerun must replace.
     spark.createDataFrame([("Bogus", None)], "name string, revenue decimal(22,2)") \
         .write.parquet(f"{root}/totals/version=2")
-    store.merge(t)
+    store.backfill(t, today=dt.date(2100, 1, 1))
     names = {r[0] for r in store.table().collect()}
     assert "Bogus" not in names
 
@@ -97,7 +99,9 @@ def test_nightly_batch_writes_seven_reports(spark, folders):
 def test_integrity_report_lists_every_rule(spark, folders):
     rows = jobs.rental_integrity_report(spark, folders["odd"]).collect()
     assert len(rows) == 21 and len({(r.table_name, r.rule) for r in rows}) == 21
-    assert all(r.violations >= 0 for r in rows)
+    t = RentalTables.load(spark, folders["odd"])
+    repeated = t.rental.count() - t.rental.select("rental_id").distinct().count()
+    assert repeated > 0 and any(r.table_name == "rental" and r.violations == repeated for r in rows)
 
 
 def test_load_registers_typed_views(spark, folders):
@@ -126,11 +130,38 @@ def test_nightly_outputs_equal_the_reports(spark, folders, scratch):
         assert same_bag(rows_of(written), rows_of(report(t))), name
 
 
-def test_recheck_sees_a_rewritten_table(spark, scratch, folders):
+def test_a_rewritten_table_is_checked_again(spark, scratch, folders):
     path = os.path.join(scratch, "city.parquet")
     source = spark.read.parquet(os.path.join(folders["sf0.001"], "city.parquet"))
     source.write.parquet(path)
     assert RentalTables.load(spark, scratch).city.count() == source.count()
     source.drop("city").write.mode("overwrite").parquet(path)
     with pytest.raises(MissingInputError, match="city"):
-        RentalTables.load(spark, scratch, recheck=True).city
+        RentalTables.load(spark, scratch).city
+
+
+def test_an_unfinished_payment_day_is_not_merged(spark, scratch, folders):
+    t = RentalTables.load(spark, folders["odd"])
+    store = batch.RevenueStore(spark, os.path.join(scratch, "store3"))
+    day = t.payment.agg(F.to_date(F.max("payment_date"))).first()[0]
+    assert store.merge(t, day, day, today=day) == 0
+    assert store.merge(t, day, day, today=day + dt.timedelta(days=1)) == 1
+    assert [r.day for r in store.merged_days().collect()] == [day]
+
+
+def test_a_repeated_rental_counts_once_in_store_revenue_and_staff_activity(spark, scratch):
+    at = "2021-03-04 10:00:00"
+    t = tables(spark, {
+        "film": (["film_id"], [(1,)]),
+        "inventory": (["inventory_id", "film_id", "store_id"], [(10, 1, 7)]),
+        "rental": (["rental_id", "inventory_id", "customer_id", "staff_id", "rental_date"],
+                   [(100, 10, 1, 3, at), (100, 10, 1, 3, at), (101, 10, 1, None, at)]),
+        "payment": (["payment_id", "rental_id", "staff_id", "amount", "payment_date"],
+                    [(1, 100, 3, "2.50", at), (2, 101, 4, "1.00", at), (3, None, 4, None, at)]),
+    })
+    for name in TABLE_NAMES:
+        t.table(name).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    month = dt.date(2021, 3, 1)
+    assert rows_of(jobs.store_revenue_by_month(spark, scratch)) == [(7, month, 3.5)]
+    assert same_bag(rows_of(jobs.staff_activity_by_month(spark, scratch)),
+                    [(3, month, 1, 2.5), (4, month, 0, 1.0), (None, month, 1, None)])

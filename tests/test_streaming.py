@@ -7,7 +7,7 @@ import pytest
 
 from conftest import duck
 from helpers import norm, rows_of, same_bag
-from reelytics import RentalTables
+from reelytics import RentalTables, jobs
 from reelytics.streaming import jobs as streams
 
 
@@ -59,8 +59,9 @@ def ordered(folders):
     return folders["sf0.01"]
 
 
-def test_rental_dedup_restart(spark, ordered, scratch):
-    folder = ordered
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_rental_dedup_restart(spark, folders, scratch, tables):
+    folder = folders[tables]  # the odd rentals arrive years out of order
     landing, rest = staged(folder, "rental", scratch)
     target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     streams.run_to_end(streams.start_rental_dedup(spark, landing, target, ckpt, max_files_per_trigger=1))
@@ -119,3 +120,32 @@ def test_rental_hours_by_segment_restart(spark, odd, scratch):
                                                              max_files_per_trigger=1))
     got = rows_of(streams.rental_hours_by_segment_snapshot(spark, changes))
     assert same_bag(got, expected(odd, streams.STREAMING_RENTAL_HOURS_BY_SEGMENT_SQL))
+
+
+STREAMS = ["streaming_rental_dedup", "streaming_daily_rentals_by_category", "streaming_revenue_by_category",
+           "streaming_rentals_per_actor", "streaming_rental_hours_by_segment"]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_read_folders_of_part_files_and_leave_no_lookup(spark, folders, scratch, name):
+    folder = folders["sf0.001"]
+    for file in os.listdir(folder):
+        table = file.removesuffix(".parquet")
+        if table in ("rental", "payment"):
+            land(folder, table, os.path.join(scratch, file), 4)
+        else:
+            os.symlink(os.path.join(folder, file), os.path.join(scratch, file))
+    got = rows_of(getattr(jobs, name)(spark, scratch))
+    assert got and same_bag(got, rows_of(getattr(jobs, name)(spark, folder)))
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("lookup_")]
+
+
+def test_a_lookup_has_one_file_per_bucket(spark):
+    lookups = streams.Lookups(spark)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pinned = lookups.pin(spark.range(1000), "id", "ids", buckets=8)
+        assert pinned.count() == 1000 and len(pinned.inputFiles()) == 8
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        lookups.drop()
