@@ -59,7 +59,7 @@ def curve_column(docs: DataFrame, dimensions: list[Column], bits: int = BITS) ->
     shares = [i / 2**bits for i in range(1, 2**bits)]
     cuts = docs.select(*[F.percentile_approx(d, shares, 10_000).alias(f"cuts{i}")
                          for i, d in enumerate(dimensions)]).first()
-    cells = [sum(((d > F.lit(cut)).cast("int") for cut in sorted(set(own or []))), F.lit(0))
+    cells = [sum(((d > F.lit(cut)).cast("int") for cut in own or []), F.lit(0))
              for d, own in zip(dimensions, cuts)]
 
     @F.pandas_udf("long")

@@ -73,17 +73,17 @@ def measures(text: Column) -> Column:
     return let(split_words(text), counted)
 
 
-#: Rule name -> condition on the text and the counts under which a document is rejected.
-RULES: dict[str, Column] = {
-    "short_or_long_words": ~F.expr("word_chars / n_words between 2 and 20"),
-    "symbols": F.expr("n_symbols > 0.3 * n_words"),
-    "repeated_lines": F.expr("n_dup_lines > 0.5 * size(split(text, '\n'))"),
-    "few_letters": F.expr("length(regexp_replace(text, '[^\\\\p{L}]', '')) < 0.6 * word_chars"),
-    "few_different_words": F.expr("size(array_distinct(split(lower(text), ' '))) < 0.3 * least(n_words, 400)"),
+#: Rule name -> SQL condition on the text and its counts under which a document is rejected.
+RULES = {
+    "short_or_long_words": "word_chars / n_words not between 2 and 20",
+    "symbols": "n_symbols > 0.3 * n_words",
+    "repeated_lines": r"n_dup_lines > 0.5 * size(split(text, '\n'))",
+    "few_letters": r"length(regexp_replace(text, '[^\\p{L}]', '')) < 0.6 * word_chars",
+    "few_different_words": "size(array_distinct(split(lower(text), ' '))) < 0.3 * least(n_words, 400)",
 }
 
 
-def cascade_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
+def cascade_order(sample: DataFrame, rules: dict[str, str]) -> list[str]:
     """Rule names by falling rejections per second, measured on ``sample``.
 
     The time of a run that evaluates no rule is taken off.  Ties keep the given order.
@@ -98,20 +98,20 @@ def cascade_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
     idle, _ = run(F.lit(False))
     rates = {}
     for name, rule in rules.items():
-        seconds, rejected = run(rule)
+        seconds, rejected = run(F.expr(rule))
         rates[name] = rejected / max(seconds - idle, 1e-3)
     return sorted(rules, key=lambda name: -rates[name])
 
 
-def first_rejection(rules: dict[str, Column], order: list[str]) -> Column:
+def first_rejection(rules: dict[str, str], order: list[str]) -> Column:
     """Name of the first rule in ``order`` that rejects, or null; later ones are not evaluated."""
     chain = F.lit(None).cast("string")
     for name in reversed(order):
-        chain = F.when(rules[name], F.lit(name)).otherwise(chain)
+        chain = F.when(F.expr(rules[name]), F.lit(name)).otherwise(chain)
     return chain
 
 
-def judged(docs: DataFrame, rules: dict[str, Column] | None = None, sample_rows: int = 2000) -> DataFrame:
+def judged(docs: DataFrame, rules: dict[str, str] | None = None, sample_rows: int = 2000) -> DataFrame:
     """Per row of ``docs``: doc_id, its counts, base_failed, kept and rejected_by.
 
     ``base_failed`` holds for texts under 20 words or with over 30% repeated words; the
