@@ -76,8 +76,11 @@ def learn_centroids(labelled: DataFrame, rarity: np.ndarray, centroids: int = 4,
 
     The texts are chosen by a hash of the text; a language with fewer gives them all.
     """
-    sizes = labelled.groupBy("lang").count().withColumnRenamed("lang", "of_lang")
-    pick = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < F.lit(1_000_000 * sample_rows)
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # a row per language
+    if not sizes:
+        return []
+    chance = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_rows / n))])
+    pick = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * chance[F.col("lang")]
 
     @F.pandas_udf("binary")
     def vectorised(texts: pd.Series) -> pd.Series:
@@ -90,8 +93,8 @@ def learn_centroids(labelled: DataFrame, rarity: np.ndarray, centroids: int = 4,
         return pd.DataFrame({"lang": rows["lang"].iat[0], "centre": [c.astype(np.float32).tobytes() for c in made],
                              "limit": limits})
 
-    sample = (labelled.join(sizes, F.col("lang") == F.col("of_lang")).filter(pick)
-              .select("lang", vectorised("text").alias("vector")).filter("vector is not null"))
+    sample = (labelled.filter(pick).select("lang", vectorised("text").alias("vector"))
+              .filter("vector is not null"))
     rows = sample.groupBy("lang").applyInPandas(centres, "lang string, centre binary, limit double").collect()
     return sorted(((r.lang, np.frombuffer(r.centre, np.float32), r.limit) for r in rows), key=lambda r: (r[0], r[2]))
 
