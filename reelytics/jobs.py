@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import actors, batch, cities, films, hours, quality, rentals, revenue
+from .plans import actors, batch, cities, decisions, films, hours, quality, rentals, revenue
 from .session import work_dir
 from .sources.tables import RentalTables, load_typed_tables as _load_typed_tables
 from .streaming import jobs as streams
@@ -417,3 +417,28 @@ def special_feature_rentals(spark: SparkSession, folder: str) -> DataFrame:
 def staff_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals handled and payment revenue taken by each member of staff per calendar month."""
     return revenue.staff_activity_by_month(_tables(spark, folder))
+
+
+def film_sold_out_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours each store had no copy of a film on the shelf, to decide what to buy more of."""
+    return decisions.film_sold_out_hours(_tables(spark, folder))
+
+
+def films_rented_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every film, the ten other films that most of its renters also rented."""
+    return decisions.films_rented_together(_tables(spark, folder))
+
+
+def renter_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Renters scored by how recently and often they rented and how much they paid."""
+    return decisions.renter_value_scores(_tables(spark, folder))
+
+
+def underpaid_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals whose payments fall short of the film's rental rate."""
+    return decisions.underpaid_rentals(_tables(spark, folder))
+
+
+def rental_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one wide row per rental with film, store, city, hours and payments; return the table."""
+    return decisions.write_rental_facts(_tables(spark, folder), f"{work_dir(spark, 'rental-facts')}/table")

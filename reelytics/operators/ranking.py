@@ -102,37 +102,63 @@ def keep_top_dense_per_group(df: DataFrame, group: Sequence[str], measure: str,
     return df.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= n).drop("_rank")
 
 
-def dense_rank_all(df: DataFrame, measure: str, rank_col: str, nulls_first: bool = False,
-                   partitions: int | None = None) -> DataFrame:
-    """Add ``rank_col``: dense rank of ``measure`` descending over all rows.
+def running_totals(values: DataFrame, order: Column, partitions: int | None = None) -> DataFrame:
+    """(_value, _upto): the sum of ``_weight`` over all values up to and including each one.
 
-    Fully distributed: the distinct values are range-partitioned in rank
-    order and numbered within their partition; each partition's offset is
-    the number of values in the partitions before it (a table of one row
-    per partition).  Rows pick up their rank through a null-safe equi-join
-    on the value.  No step gathers the values in one task.
+    ``values`` holds each ``_value`` once, with its ``_weight``.  Fully
+    distributed: the values are range-partitioned in ``order`` and summed
+    within their partition; each partition's offset is the sum of the
+    partitions before it (a table of one row per partition).  No step gathers
+    the values in one task.
 
-    Numbers and offsets must come from one set of range boundaries, which
+    Sums and offsets must come from one set of range boundaries, which
     are drawn from a sample.  Both are computed from the same exchange,
     which Spark runs once per query and reuses; the exchange has a fixed
     partition count, so adaptive execution neither coalesces it nor reads it
-    locally.  If exchange reuse is switched off, the numbered values are
+    locally.  If exchange reuse is switched off, the summed values are
     pinned with ``checkpoint()`` instead.
     """
-    spark = df.sparkSession
+    spark = values.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    value = F.col("_value")
-    order = value.desc_nulls_first() if nulls_first else value.desc_nulls_last()
-    numbered = (df.select(F.col(measure).alias("_value")).distinct()
-                .repartitionByRange(parts, order)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(order))))
+    inside = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = (values.repartitionByRange(parts, order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.sum("_weight").over(inside)))
     if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        numbered = numbered.checkpoint()
-    sizes = numbered.groupBy("_part").agg(F.max("_pos").alias("_n"))
+        summed = summed.checkpoint()
+    sizes = summed.groupBy("_part").agg(F.max("_pos").alias("_n"))
     offsets = sizes.select("_part", F.coalesce(
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_offset"))
-    ranked = (numbered.join(F.broadcast(offsets), "_part")
-              .select("_value", (F.col("_offset") + F.col("_pos")).cast("bigint").alias(rank_col)))
+    return (summed.join(F.broadcast(offsets), "_part")
+            .select("_value", (F.col("_offset") + F.col("_pos")).cast("bigint").alias("_upto")))
+
+
+def dense_rank_all(df: DataFrame, measure: str, rank_col: str, nulls_first: bool = False,
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``rank_col``: dense rank of ``measure`` descending over all rows.
+
+    The distinct values are numbered by ``running_totals``; rows pick up their
+    rank through a null-safe equi-join on the value.
+    """
+    value = F.col("_value")
+    order = value.desc_nulls_first() if nulls_first else value.desc_nulls_last()
+    values = df.select(F.col(measure).alias("_value")).distinct().withColumn("_weight", F.lit(1))
+    ranked = running_totals(values, order, partitions).withColumnRenamed("_upto", rank_col)
     return df.join(ranked, df[measure].eqNullSafe(ranked["_value"]), "inner").drop("_value")
+
+
+def share_score(df: DataFrame, measure: str, shares: int = 5) -> Column:
+    """Score from 1 (lowest) to ``shares`` of ``measure`` among all rows of ``df``.
+
+    A score is 1 + floor(shares * L / N) for L of N rows with a strictly smaller
+    value, so equal values share a score.  Only the bounds between the scores,
+    one row, are looked up per row.  ``measure`` must not be null.
+    """
+    values = df.groupBy(F.col(measure).alias("_value")).agg(F.count(F.lit(1)).alias("_weight"))
+    rows = df.agg(F.count(F.lit(1))).scalar()
+    bounds = running_totals(values, F.col("_value").asc()).agg(F.struct(*[
+        F.min(F.when(F.col("_upto") * shares >= rows * s, F.col("_value"))).alias(f"b{s}")
+        for s in range(1, shares)]).alias("bounds")).scalar()
+    above = [F.when(F.col(measure) > bounds[f"b{s}"], 1).otherwise(0) for s in range(1, shares)]
+    return sum(above, F.lit(1)).cast("bigint")

@@ -9,6 +9,8 @@ and falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,63 +29,59 @@ def dangling_ids(fact: DataFrame, key: str, ref: DataFrame, ref_key: str | None
     return ids.join(ref.select(F.col(ref_key or key).alias(key)), key, "left_anti")
 
 
-def _dangling_count(fact: DataFrame, key: str, ref: DataFrame, ref_key: str | None = None) -> DataFrame:
-    """Rows of ``fact`` whose non-null ``key`` matches no ``ref`` row, as one count."""
+def _dangling_rows(rule: str, fact: DataFrame, key: str, ref: DataFrame) -> DataFrame:
+    """(rule, violations): rows of ``fact`` whose non-null ``key`` matches no ``ref`` row."""
     per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    missing = per_key.join(ref.select(F.col(ref_key or key).alias(key)), key, "left_anti")
-    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("v"))
+    missing = per_key.join(ref.select(key), key, "left_anti")
+    return missing.agg(F.lit(rule).alias("rule"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
 
 
-def _repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows minus distinct rows, as one count."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return copies.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("v"))
+def _repeated_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """(rule, violations): rows minus distinct rows; rows are equal when their ``keys`` are."""
+    copies = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return copies.agg(F.lit("repeated_row").alias("rule"),
+                      F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations"))
 
 
-def _counts(df: DataFrame, rules: dict[str, F.Column]) -> list[tuple[str, DataFrame]]:
-    agg = df.agg(*[count_where(c).alias(name) for name, c in rules.items()])
-    return [(name, agg.select(F.col(name).cast("bigint").alias("v"))) for name in rules]
+def _counts(df: DataFrame, rules: dict[str, F.Column]) -> DataFrame:
+    """(rule, violations) of every condition, counted in one pass over ``df``."""
+    counts = df.agg(F.array(*[F.struct(F.lit(rule).alias("rule"), count_where(broken).alias("violations"))
+                              for rule, broken in rules.items()]).alias("counts"))
+    return counts.select(F.inline("counts"))
 
 
 def rental_integrity_report(t: RentalTables) -> DataFrame:
-    """Violations of each integrity rule, one row per (table_name, rule), zeros included."""
+    """Violations of each integrity rule, one row per (table_name, rule), zeros included.
+
+    Rows of ``rental`` that share a rental_id are identical copies, so repeats are
+    counted by that id alone.
+    """
     t.require(TABLE_COLUMNS)
-    rental, payment = t.rental, t.payment
-    parts: list[tuple[str, str, DataFrame]] = []
-
-    def add(table: str, items: list[tuple[str, DataFrame]]):
-        parts.extend((table, rule, df) for rule, df in items)
-
-    add("rental", [("repeated_row", _repeated_rows(rental)),
-                   ("dangling_inventory", _dangling_count(rental, "inventory_id", t.inventory)),
-                   ("dangling_customer", _dangling_count(rental, "customer_id", t.renter))])
-    add("rental", _counts(rental, {
-        "open": F.col("return_date").isNull(),
-        "negative_duration": F.col("return_date") < F.col("rental_date")}))
-    add("payment", _counts(payment, {
-        "null_rental": F.col("rental_id").isNull(),
-        "null_amount": F.col("amount").isNull(),
-        "negative_amount": F.col("amount") < 0}))
-    add("payment", [("dangling_rental", _dangling_count(payment, "rental_id", rental))])
-    add("inventory", _counts(t.inventory, {"null_film": F.col("film_id").isNull()}))
-    add("inventory", [("dangling_film", _dangling_count(t.inventory, "film_id", t.film))])
-    add("film_category", [("dangling_film", _dangling_count(t.film_category, "film_id", t.film)),
-                          ("dangling_category", _dangling_count(t.film_category, "category_id", t.category))])
-    add("film_actor", [("repeated_row", _repeated_rows(t.film_actor)),
-                       ("dangling_film", _dangling_count(t.film_actor, "film_id", t.film)),
-                       ("dangling_actor", _dangling_count(t.film_actor, "actor_id", t.actor))])
-    add("renter", _counts(t.renter, {"null_address": F.col("address_id").isNull(),
-                                     "other_active": is_other_activity()}))
-    add("renter", [("dangling_address", _dangling_count(t.renter, "address_id", t.address))])
-    add("address", _counts(t.address, {"null_city": F.col("city_id").isNull()}))
-    add("address", [("dangling_city", _dangling_count(t.address, "city_id", t.city))])
-
-    rows = [df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                      F.col("v").alias("violations")) for table, rule, df in parts]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    parts = [
+        ("rental", _repeated_rows(t.rental, ["rental_id"])),
+        ("rental", _dangling_rows("dangling_inventory", t.rental, "inventory_id", t.inventory)),
+        ("rental", _dangling_rows("dangling_customer", t.rental, "customer_id", t.renter)),
+        ("rental", _counts(t.rental, {"open": F.col("return_date").isNull(),
+                                      "negative_duration": F.col("return_date") < F.col("rental_date")})),
+        ("payment", _counts(t.payment, {"null_rental": F.col("rental_id").isNull(),
+                                        "null_amount": F.col("amount").isNull(),
+                                        "negative_amount": F.col("amount") < 0})),
+        ("payment", _dangling_rows("dangling_rental", t.payment, "rental_id", t.rental)),
+        ("inventory", _counts(t.inventory, {"null_film": F.col("film_id").isNull()})),
+        ("inventory", _dangling_rows("dangling_film", t.inventory, "film_id", t.film)),
+        ("film_category", _dangling_rows("dangling_film", t.film_category, "film_id", t.film)),
+        ("film_category", _dangling_rows("dangling_category", t.film_category, "category_id", t.category)),
+        ("film_actor", _repeated_rows(t.film_actor, t.film_actor.columns)),
+        ("film_actor", _dangling_rows("dangling_film", t.film_actor, "film_id", t.film)),
+        ("film_actor", _dangling_rows("dangling_actor", t.film_actor, "actor_id", t.actor)),
+        ("renter", _counts(t.renter, {"null_address": F.col("address_id").isNull(),
+                                      "other_active": is_other_activity()})),
+        ("renter", _dangling_rows("dangling_address", t.renter, "address_id", t.address)),
+        ("address", _counts(t.address, {"null_city": F.col("city_id").isNull()})),
+        ("address", _dangling_rows("dangling_city", t.address, "city_id", t.city)),
+    ]
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(table).alias("table_name"), "rule", "violations") for table, df in parts])
 
 
 RENTAL_INTEGRITY_REPORT_SQL = """

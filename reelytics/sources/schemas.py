@@ -46,7 +46,7 @@ TABLE_COLUMNS: dict[str, tuple[Column, ...]] = {
         Column("description", _STR, used=False),
         Column("release_year", _INT, used=False),
         Column("rental_duration", _INT),
-        Column("rental_rate", T.DecimalType(4, 2), used=False),
+        Column("rental_rate", T.DecimalType(4, 2)),
         Column("length", _INT, used=False),
         Column("rating", _STR),
         Column("special_features", T.ArrayType(_STR)),

@@ -14,7 +14,7 @@ from reelytics import jobs
 
 MODULES = ["reelytics.plans.films", "reelytics.plans.actors", "reelytics.plans.revenue",
            "reelytics.plans.cities", "reelytics.plans.hours", "reelytics.plans.rentals",
-           "reelytics.plans.quality", "reelytics.plans.batch", "reelytics.sources.tables",
+           "reelytics.plans.quality", "reelytics.plans.decisions", "reelytics.plans.batch", "reelytics.sources.tables",
            "reelytics.streaming.jobs"]
 
 
