@@ -1,13 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["category", "city", "film", "film_category", "actor", "film_actor", "inventory",
-          "address", "renter", "rental", "payment"]
-
 
 def data_root() -> str:
     """Folder holding the sf0.001, sf0.01, sf0.1 and odd table sets (required setting)."""
@@ -35,13 +31,6 @@ def folders():
     return {name: os.path.join(root, name) for name in ("sf0.001", "sf0.01", "sf0.1", "odd")}
 
 
-def duck(folder: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="reelytics-test-")

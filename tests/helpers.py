@@ -1,4 +1,4 @@
-"""Small helpers shared by the tests: building typed tables and comparing rows."""
+"""Small helpers shared by the tests: building typed tables, opening tables in DuckDB and comparing rows."""
 
 from __future__ import annotations
 
@@ -6,11 +6,23 @@ import datetime as dt
 import decimal
 import math
 
+import duckdb
 from pyspark.sql import SparkSession
 
 from reelytics.sources.schemas import TABLE_COLUMNS, table_schema
 from reelytics.sources.tables import RentalTables
 
+TABLES = ["category", "city", "film", "film_category", "actor", "film_actor", "inventory",
+          "address", "renter", "rental", "payment"]
+
+
+def duck(folder: str):
+    """A DuckDB connection with every table of ``folder`` as a view."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
 
 def _value(v, dtype: str):
     if v is None:

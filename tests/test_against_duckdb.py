@@ -8,8 +8,7 @@ import importlib
 
 import pytest
 
-from conftest import duck
-from helpers import norm, same_bag
+from helpers import duck, norm, same_bag
 from reelytics import jobs
 
 MODULES = ["reelytics.plans.films", "reelytics.plans.actors", "reelytics.plans.revenue",

@@ -6,8 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck
-from helpers import rows_of, same_bag, tables
+from helpers import duck, rows_of, same_bag, tables
 from reelytics import MissingInputError, RentalTables, jobs
 from reelytics.plans import batch, quality
 from reelytics.sources.schemas import TABLE_NAMES

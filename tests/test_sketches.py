@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import duck
+from helpers import duck
 from reelytics import jobs
 from reelytics.operators.sketches import heavy_hitters
 from reelytics.sources.tables import RentalTables

@@ -9,8 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck
-from helpers import norm, same_bag
+from helpers import duck, norm, same_bag
 from reelytics import RentalTables
 from reelytics.plans import cities, hours, revenue
 from reelytics.sources.schemas import TABLE_COLUMNS

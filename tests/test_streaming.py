@@ -5,8 +5,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import duck
-from helpers import norm, rows_of, same_bag
+from helpers import duck, norm, rows_of, same_bag
 from reelytics import RentalTables, jobs
 from reelytics.streaming import jobs as streams
 
