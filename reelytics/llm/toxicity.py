@@ -6,7 +6,8 @@ a letter it looks like, a repeated letter may be meant once or twice, a gap may
 word break or nothing.  Viterbi decoding finds the most likely reading under a
 character trigram model counted over the whole corpus.  Everything else has one
 reading and stays as it is.  The restored text is scored with a lexicon of words and
-word beginnings learned from labelled documents.
+word beginnings learned from labelled documents.  Some entries count wherever they
+occur; others, which any long text may hold by chance, only where many words begin so.
 """
 
 from __future__ import annotations
@@ -144,10 +145,22 @@ class Restorer:
         return " ".join([text, *found])
 
 
+def is_frequent(uses: int, text: str) -> bool:
+    """Whether at least two words, and one in a hundred, are such uses."""
+    return uses >= 2 and 100 * uses > text.count(" ")
+
+
 def beginnings(text: str) -> set[str]:
-    """The words of a text, closed by a space, and their beginnings of 4 to 6 letters."""
-    words = set(WORDS.findall(text))
-    return {w + " " for w in words} | {w[:n] for w in words for n in (4, 5, 6) if len(w) >= n}
+    """The words of a text, closed by a space, and their beginnings of 4 to 6 letters.
+
+    A beginning that is frequent in the text is given a second time, closed by a star.
+    """
+    words = Counter(WORDS.findall(text))
+    starts: Counter = Counter()
+    for word, uses in words.items():
+        for n in range(4, min(6, len(word)) + 1):
+            starts[word[:n]] += uses
+    return {w + " " for w in words} | set(starts) | {b + "*" for b, n in starts.items() if is_frequent(n, text)}
 
 
 @dataclass
@@ -159,12 +172,13 @@ class Lexicon:
 
     def scorer(self) -> Callable[[str], float]:
         entries = [(k, re.compile(r"(?<!\w)" + re.escape(k[:-1]) + r"(?!\w)" if k[-1] == " "
-                                  else r"(?<!\w)" + re.escape(k)), w) for k, w in self.weights.items()]
+                                  else r"(?<!\w)" + re.escape(k.rstrip("*"))), w) for k, w in self.weights.items()]
 
         def score(text: str) -> float:
             clean = 1 - self.base
             for key, pattern, weight in entries:
-                if key.rstrip() in text and pattern.search(text):
+                if key.rstrip(" *") in text and (is_frequent(len(pattern.findall(text)), text) if key[-1] == "*"
+                                                 else pattern.search(text)):
                     clean *= 1 - weight
             return 1 - clean
 
@@ -191,7 +205,7 @@ def choose_entries(toxic: list[list[str]], toxic_count: Counter, least_texts: in
         chosen.append(best)
         where = {f: rest for f, texts in where.items() if len(rest := texts - covered) >= least_texts}
     for f in often:
-        if not any(f.startswith(c.rstrip()) or c.startswith(f.rstrip()) for c in chosen):
+        if not any(f.startswith(c.rstrip(" *")) or c.startswith(f.rstrip(" *")) for c in chosen):
             chosen.append(f)
     return chosen
 
@@ -238,7 +252,7 @@ def learn_lexicon(labelled: DataFrame, model: np.ndarray, max_rows: int = 10_000
     clean_count = Counter(dict(zip(clean["f"], clean["n"].tolist())))
     toxic_texts = toxic.count()
     least = least_uses(len(toxic_count), toxic_texts / max(1, toxic_texts + clean_count[""]), least_texts)
-    pure = {f for f, n in toxic_count.items() if n >= max(least, 20 * clean_count[f])}
+    pure = {f for f, n in toxic_count.items() if n >= max(least, (10 if f[-1] == "*" else 20) * clean_count[f])}
 
     def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

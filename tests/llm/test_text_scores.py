@@ -34,6 +34,20 @@ def test_toxic_documents_are_found_among_odd_rows(spark, documents):
     assert toxicity.toxicity_scores(docs.filter(F.lit(False)), labels).count() == 0
 
 
+def test_a_beginning_that_long_texts_hold_by_chance_counts_only_where_it_is_frequent(spark, documents):
+    # made-up stem: toxic texts begin many different words with it, clean ones at most one
+    endings = [a + b for a in "bdfgklmn" for b in "aeiou"]
+    rows = []
+    for i in range(300):
+        words = PLAIN[i % 5].replace("stupid", "good").replace("idiot", "tv").split() * 6
+        for k in range(4 if i % 5 == 0 else i % 2):
+            words.insert(7 * k, "zorg" + endings[(i + 11 * k) % 40])
+        rows.append((i, " ".join(words) + f" {'abcdefghij'[i % 10] * 2}{endings[i % 40]}"))
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
+    got = toxicity.toxicity_scores(documents(rows), labels).collect()
+    assert {r.doc_id for r in got if r.predicted} == set(range(0, 300, 5))
+
+
 def test_languages_are_told_apart_and_odd_rows_are_und(spark, documents):
     english = "the weather is good and they think that this will be the best of all days "
     german = "das wetter ist schön und sie denken dass dies der beste von allen tagen sein wird "
