@@ -235,4 +235,5 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = 2048,
 
     shards = max(1, round(pieces.count() / SHARD_ROWS))
     keyed = pieces.withColumn("topic", F.pandas_udf(topic, "long")("terms"))
-    return keyed.repartitionByRange(shards, "topic", "doc_id", "start").mapInPandas(fill, PACKED)
+    order = ["topic", "doc_id", "start"]  # sorted, so that a repeated task packs alike
+    return keyed.repartitionByRange(shards, *order).sortWithinPartitions(*order).mapInPandas(fill, PACKED)

@@ -49,6 +49,7 @@ PATTERNS = {kind: re.compile(pattern) for kind, pattern in KINDS.items()}
 PERSON = re.compile(rf"(?:(?:{'|'.join(TITLES)})\b\.? (?P<titled>{NAME}(?: {NAME}){{0,2}})"
                     rf"|(?P<full>(?:{'|'.join(FEMALE + MALE)}) {NAME}))")
 DIGIT = re.compile(r"\d")
+DIGIT_GAP = re.compile(r"\D")
 ROUNDS = 6
 
 
@@ -62,12 +63,13 @@ def permute(text: str, key: bytes, kind: str, alphabet: str | None = None) -> st
 
     The exchangeable characters form two halves; each is shifted in turn by a keyed
     function of the other, which can be undone step by step and so never merges two texts.
+    Case and separators stay where they are and don't change the exchange: one number
+    written with spaces and with hyphens gets one surrogate in both forms.
     """
     lower = [c.lower() if len(c.lower()) == 1 else c for c in text]
     sets = [alphabet if alphabet and c in alphabet else CLASS_OF.get(c) for c in lower]
     places = [i for i, s in enumerate(sets) if s]
-    form = "".join("U" if c != low else str(CLASSES.index(s)) if s in CLASSES else "h" if s else c
-                   for c, low, s in zip(text, lower, sets))
+    form = "".join(str(CLASSES.index(s)) if s in CLASSES else "h" for s in sets if s)
     half = len(places) // 2
     halves = [places[:half], places[half:]]
     values, sizes = [0, 0], [1, 1]
@@ -86,6 +88,17 @@ def permute(text: str, key: bytes, kind: str, alphabet: str | None = None) -> st
     return "".join(out)
 
 
+def card_digit(digits: str) -> int:
+    """The last digit that makes a card number starting with ``digits`` valid."""
+    doubled = sum(sum(divmod(2 * int(d), 10)) for d in digits[::-2])
+    return -(doubled + sum(int(d) for d in digits[-2::-2])) % 10
+
+
+def account_check(number: str) -> int:
+    """The number that an IBAN's check digits are drawn from: 1 when they are right."""
+    return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97
+
+
 class Surrogates:
     """Finds entities in texts and replaces them under one secret key."""
 
@@ -104,6 +117,16 @@ class Surrogates:
             new = permute(new, self.key, "name")
         return new
 
+    def account(self, text: str) -> str:
+        """An IBAN of the same country; right check digits stay right, and wrong ones wrong."""
+        if account_check(text.replace(" ", "")) == 1:
+            new = text[:2] + "00" + permute(text[4:], self.key, "iban")
+            return f"{new[:2]}{98 - account_check(new.replace(' ', '')):02d}{new[4:]}"
+        new = text[:2] + permute(text[2:], self.key, "iban")
+        while account_check(new.replace(" ", "")) == 1:  # taken by a right one: walk on
+            new = new[:2] + permute(new[2:], self.key, "iban")
+        return new
+
     def value(self, kind: str, text: str) -> str:
         if kind == "ip":  # each half of the address among all of its values
             parts = [int(p) for p in text.split(".")]
@@ -114,6 +137,12 @@ class Surrogates:
                 a = (a + keyed_number(self.key, kind, r, b)) % 65536
                 b = (b + keyed_number(self.key, kind, -r, a)) % 65536
             return f"{a >> 8}.{a & 255}.{b >> 8}.{b & 255}"
+        if kind == "card":  # the issuer stays, and so does whether the last digit is right
+            new = text[0] + permute(text[1:-1], self.key, kind)
+            off = int(text[-1]) - card_digit(DIGIT_GAP.sub("", text[:-1]))
+            return new + str((card_digit(DIGIT_GAP.sub("", new)) + off) % 10)
+        if kind == "iban":
+            return self.account(text)
         if kind == "phone" and text[0] == "+":  # the country stays
             head = re.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
             return head + permute(text[len(head):], self.key, kind)

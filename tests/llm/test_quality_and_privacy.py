@@ -55,6 +55,22 @@ def test_surrogates_keep_kind_distinctness_and_coreference(spark, documents):
     assert got[3].text is None and got[4].text == "" and got[5].text == "plain" and got[5].n_entities == 0
 
 
+def test_numbers_keep_their_issuer_and_checksum_in_every_spelling():
+    made = surrogates.Surrogates("key")
+    # test numbers published by card and bank associations
+    card, account = "4111 1111 1111 1111", "DE89 3704 0044 0532 0130 00"
+    new = made.value("card", card)
+    assert new != card and new[0] == "4" and int(new[-1]) == surrogates.card_digit(new.replace(" ", "")[:-1])
+    assert made.value("card", card.replace(" ", "-")) == new.replace(" ", "-")
+    assert surrogates.card_digit("411111111111111") == 1 and surrogates.card_digit("37828224631000") == 5
+    new = made.value("iban", account)
+    assert new != account and new[:2] == "DE" and surrogates.account_check(new.replace(" ", "")) == 1
+    assert made.value("iban", account.replace(" ", "")) == new.replace(" ", "")
+    assert surrogates.account_check(made.value("iban", "DE88370400440532013000")) != 1
+    assert made.value("email", "Ann.Lee@example.com").lower() == made.value("email", "ann.lee@example.com")
+    assert len({made.value("card", f"41111111{i:08d}") for i in range(3000)}) == 3000
+
+
 def test_surrogates_never_collide():
     made = surrogates.Surrogates("key")
     for kind, values in (("phone", [f"555-{i:04d}" for i in range(3000)]),
