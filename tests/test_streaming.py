@@ -148,3 +148,27 @@ def test_a_lookup_has_one_file_per_bucket(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
         lookups.drop()
+
+
+def test_the_change_log_stays_small_and_takes_replays(spark, scratch):
+    path = os.path.join(scratch, "changes")
+
+    def batch(i):
+        return spark.createDataFrame([(None if i % 7 == 0 else f"k{i % 7}", i), (f"once{i}", i)], "name string, n long")
+
+    def current(last):
+        want = {(f"once{i}", i) for i in range(last + 1)}
+        want |= {(None if i % 7 == 0 else f"k{i % 7}", i) for i in range(max(0, last - 6), last + 1)}
+        got = [tuple(r) for r in streams.current_totals(spark, path, ["name"], ["n"]).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+    log = streams.ChangeLog(path, ["name"], merge_after=3)
+    for i in range(14):
+        log.write_batch(batch(i), i)
+        current(i)
+        assert len([f for f in os.listdir(path) if f.startswith("batch_id=")]) <= 4
+    for stop in (14, 15, 16, 17):  # each run ends before its last batch is committed; the next one replays it
+        log = streams.ChangeLog(path, ["name"], merge_after=1)
+        for i in range(stop - 1, stop + 1):
+            log.write_batch(batch(i), i)
+            current(i)
