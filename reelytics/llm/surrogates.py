@@ -1,28 +1,39 @@
 """Replace personal data and secrets with surrogates of the same kind and format.
 
 A surrogate is a keyed permutation of its original: letters become letters of the
-same script, case and sound class, digits become digits, and separators stay.  Equal
+same script and case, and where known of the same sound class; digits become digits,
+and separators stay.  Equal
 values therefore get equal surrogates in every document (coreference), and different
 values of one kind and format never collide, without any table of values.  Given
 names are permuted within the known names of the same gender; a permuted name that
 happens to be a known one is permuted again, which keeps the mapping one-to-one.
+
+People are found by titles, by known given names and by phrases that introduce, greet
+or quote somebody.  Phone numbers are found in the international form, in the national
+forms of English, French, German and Spanish texts, and in any form after a word like
+"phone".
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import sys
+import unicodedata
 from collections.abc import Callable
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that may stand for each other: digits, vowels, consonants and other scripts.
+# Letters and digits outside these stand for others of their kind in the same block.
 CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "çñ",
            "абвгдежзийклмнопрстуфхцчшщэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
 HEX = "0123456789abcdef"
 CLASS_OF = {c: members for members in CLASSES for c in members}
+LARGE_BLOCKS = [range(0x3400, 0x4DC0), range(0x4E00, 0xA000), range(0xAC00, 0xD7A4), range(0x20000, 0x2A6E0)]
 
 # Common given names by gender, to recognise and to exchange.
 FEMALE = ["Anna", "Maria", "Emma", "Laura", "Julia", "Sarah", "Sophie", "Claire", "Marie", "Camille", "Élodie",
@@ -31,9 +42,30 @@ FEMALE = ["Anna", "Maria", "Emma", "Laura", "Julia", "Sarah", "Sophie", "Claire"
 MALE = ["James", "John", "Robert", "Michael", "William", "David", "Thomas", "Peter", "Paul", "Daniel", "Hans",
         "Klaus", "Jürgen", "Stefan", "Wolfgang", "Pierre", "Jean", "Louis", "Antoine", "Nicolas", "José", "Carlos",
         "Miguel", "Javier", "Diego", "Pablo", "George", "Edward", "Henry", "Oliver"]
-TITLES = ["Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Señor", "Señora", "Monsieur", "Madame", "Mme", "Prof", "Dr"]
-
-NAME = r"[^\W\d_a-z][^\W\d_]+(?:-[^\W\d_a-z][^\W\d_]+)?"
+TITLES = ["Mr", "Mrs", "Ms", "Miss", "Mister", "Sir", "Lady", "Herr", "Herrn", "Frau", "Señor", "Señora", "Sr", "Sra",
+          "Srta", "Don", "Doña", "Monsieur", "Madame", "Mme", "Mlle", r"M(?=\.)", "Prof", "Dr", "Dra"]
+# Phrases before a name, and words before or after a full name, that say a person is meant.
+INTRODUCTIONS = ["[Nn]ame is", "[Nn]ame ist", "heiße", "heißt", "[Nn]om est", "m'appelle", "s'appelle", "[Mm]e llamo",
+                 "se llama", "[Nn]ombre es", "[Rr]egards,", "[Ss]incerely,", "Grüßen,?", "[Cc]ordialement,",
+                 "[Aa]tentamente,", "[Ss]aludos,",
+                 "(?:[Mm]y|[Hh]is|[Hh]er) (?:wife|husband|son|daughter|brother|sister|mother|father|friend|boss)",
+                 "(?:[Mm]eine?|[Ss]eine?|[Ii]hre?) (?:Frau|Mann|Sohn|Tochter|Bruder|Schwester|Mutter|Vater|Freund(?:in)?)",
+                 "(?:[MmSs]on|[MmSs]a) (?:femme|mari|fils|fille|frère|sœur|mère|père|amie?)",
+                 "(?:[Mm]i|[Ss]u) (?:esposa|esposo|marido|hij[oa]|herman[oa]|madre|padre|amig[oa])"]
+GREETINGS = ["Dear", "Liebe", "Lieber", "Cher", "Chère", "Querido", "Querida", "Estimado", "Estimada"]
+BEFORE_FULL = ["I am", "I'm", "[Nn]ame:", "[Nn]om ?:", "[Nn]ombre:", "[Cc]ontact:?", "[Pp]atient(?:in)?:", "[Cc]lient:",
+               "[Ss]igned:?", "[Bb]y", "[Ii]ch bin", "[Jj]e suis", "[Ss]oy", "sagte?", "schrieb", "erklärte", "a dit",
+               "a déclaré", "dijo", "escribió", "said", "told"]
+AFTER_FULL = ["said", "says", "told", "wrote", "writes", "was born", "sagte?", "schrieb", "erklärte", "wurde geboren",
+              "a dit", "a déclaré", "a écrit", "est née?", "dijo", "dice", "escribió", "nació"]
+# Words that begin a sentence before a name.
+OPENERS = ("(?:The|Then|But|And|When|While|As|If|So|After|Yesterday|Today|Later|Der|Die|Das|Dann|Und|Aber|Als|Le|La|Les"
+           "|Et|Mais|Puis|Quand|El|Los|Las|Pero|Cuando|Luego)")
+
+MARKS = "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c)[0] == "M")
+LETTERS = rf"(?:[^\W\d_]|[{MARKS}])+"
+NAME = rf"(?:[^\W\d_a-z]['’])?[^\W\d_a-z]{LETTERS}(?:-[^\W\d_a-z]{LETTERS})?"
+NEXT = rf" (?:[A-Z]\. )?(?:(?:v[ao]n|zu|de[lnr]?|d[aiu]|l[ae]|y) ){{0,2}}{NAME}"
 KINDS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?i:(?:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?)(?P<value>[^\s\"'<>]{6,})"
@@ -42,12 +74,30 @@ KINDS = {
     "card": r"(?<![\w.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\) ?|\d{3}[.-](?=\d{3}[.-]))"
-             r"\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)",
+    "phone": r"(?<!\w)(?:(?:(?:\+\d{1,3}[ .-]?|00[1-9]\d{0,2}[ .-])(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,5}\) ?"
+             r"|\d{3}[.-](?=\d{3}[.-]))\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
+             # 06 12 34 56 78; 0171 2345678 or 020 7946 0958; 0612345678
+             r"|0[1-9](?P<gap>[ .-])\d\d(?:(?P=gap)\d\d){3}|0[1-9]\d{1,4}(?: ?/ ?|[ -])\d(?:[ -]?\d){5,8}"
+             r"|(?<!ISBN )(?<!ISBN: )0[1-9]\d{8,9}"
+             # 555 123 4567; 612 34 56 78 or 91 123 45 67; 612 345 678, but no round number
+             r"|(?<!\d )(?:[2-9]\d\d \d{3} \d{4}|[6-9]\d\d \d\d \d\d \d\d|9\d \d{3} \d\d \d\d"
+             r"|[6-9]\d\d \d{3} (?!000)\d{3}(?! \d))"
+             r"|(?:[Tt][eé]l(?:[eé](?:fon|phone)[a-z]*)?|[Pp]hone|[Mm]obile?|[Mm]óvil|[Hh]andy|[Pp]ortable|[Ff]ax|[Cc]all"
+             r"|[Rr]ufnummer|WhatsApp)(?: number| is| ist| est| es)?[.:]{0,2} ?"
+             r"(?!\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?P<value>\d(?:[ ./-]?\d){5,13}))(?!\w)",
 }
 PATTERNS = {kind: re.compile(pattern) for kind, pattern in KINDS.items()}
-PERSON = re.compile(rf"(?:(?:{'|'.join(TITLES)})\b\.? (?P<titled>{NAME}(?: {NAME}){{0,2}})"
-                    rf"|(?P<full>(?:{'|'.join(FEMALE + MALE)}) {NAME}))")
+TITLE = rf"(?:(?:{'|'.join(TITLES)})\b\.? )"
+PERSON = re.compile(
+    rf"(?<!\w)(?:{TITLE}+(?:(?:v[ao]n|zu|de[lr]?|la) ){{0,2}}(?P<titled>{NAME}(?:{NEXT}){{0,2}})"
+    rf"|(?P<full>(?:{'|'.join(FEMALE + MALE)}){NEXT})"
+    rf"|(?:{'|'.join(INTRODUCTIONS)})\s(?!{TITLE})(?P<introduced>{NAME}(?:{NEXT}){{0,2}})"
+    rf"|(?:{'|'.join(GREETINGS)}) (?!{TITLE})(?P<greeted>{NAME}(?:{NEXT})?)(?=\s*[,!:\n])"
+    rf"|(?:{'|'.join(BEFORE_FULL)}) (?!{TITLE}|{OPENERS} )(?P<meant>{NAME}(?:{NEXT}){{1,2}})"
+    rf"|(?<![Tt]he )(?!{OPENERS} )(?P<quoted>{NAME}(?:{NEXT}){{1,2}}),? (?:{'|'.join(AFTER_FULL)})(?!\w))")
+# Greeted by what they are and not by name.
+ROLES = re.compile(r"(?:Sirs?|Madam|All|Team|Customers?|Friends?|Colleagues?|Readers?|Members?|Koll|Kund|Freund|Gäste|Leser"
+                   r"|Eltern|Familie|Mitglied|Clients?|Amie?s?|Collègues?|Client[ea]s?|Amig|Colega|Santa|Diary|God|Gott)")
 DIGIT = re.compile(r"\d")
 DIGIT_GAP = re.compile(r"\D")
 ROUNDS = 6
@@ -58,6 +108,29 @@ def keyed_number(key: bytes, *parts: object) -> int:
     return int.from_bytes(hashlib.blake2b(data, key=key, digest_size=64).digest(), "big")
 
 
+@lru_cache(None)
+def letters_of(block: range, category: str) -> str:
+    """The characters of a category in a block; of letters with case, the small ones."""
+    return "".join(c for c in map(chr, block) if c not in CLASS_OF and unicodedata.category(c) == category
+                   and (category != "Ll" or small(c.upper()) == c != c.upper()))
+
+
+def small(char: str) -> str:
+    """The small form of a capital letter, if that leads back to it; else ``char``."""
+    lower = char.lower()
+    return lower if len(lower) == 1 and lower.upper() == char else char
+
+
+def exchangeable(char: str) -> str | None:
+    """The characters that may stand for a small letter, a digit or a letter without case."""
+    if char in CLASS_OF or not char.isalnum():
+        return CLASS_OF.get(char)
+    code = ord(char)
+    block = next((b for b in LARGE_BLOCKS if code in b), range(code & ~127, min((code | 127) + 1, sys.maxunicode)))
+    members = letters_of(block, unicodedata.category(char))
+    return members if char in members else None
+
+
 def permute(text: str, key: bytes, kind: str, alphabet: str | None = None) -> str:
     """A keyed one-to-one exchange of ``text`` among all texts of its format.
 
@@ -66,10 +139,10 @@ def permute(text: str, key: bytes, kind: str, alphabet: str | None = None) -> st
     Case and separators stay where they are and don't change the exchange: one number
     written with spaces and with hyphens gets one surrogate in both forms.
     """
-    lower = [c.lower() if len(c.lower()) == 1 else c for c in text]
-    sets = [alphabet if alphabet and c in alphabet else CLASS_OF.get(c) for c in lower]
+    lower = [small(c) for c in text]
+    sets = [alphabet if alphabet and c in alphabet else exchangeable(c) for c in lower]
     places = [i for i, s in enumerate(sets) if s]
-    form = "".join(str(CLASSES.index(s)) if s in CLASSES else "h" for s in sets if s)
+    form = "".join(str(CLASSES.index(s)) if s in CLASSES else "h" if s == alphabet else s[0] for s in sets if s)
     half = len(places) // 2
     halves = [places[:half], places[half:]]
     values, sizes = [0, 0], [1, 1]
@@ -143,9 +216,12 @@ class Surrogates:
             return new + str((card_digit(DIGIT_GAP.sub("", new)) + off) % 10)
         if kind == "iban":
             return self.account(text)
-        if kind == "phone" and text[0] == "+":  # the country stays
-            head = re.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
-            return head + permute(text[len(head):], self.key, kind)
+        if kind == "phone":  # the country stays, and so does a leading zero
+            head = re.match(r"\+\d{1,3}(?=\D)|\+\d|\(?0|", text)[0]
+            new = permute(text[len(head):], self.key, kind)
+            while not head and DIGIT.search(new)[0] == "0":  # taken by one with a leading zero: walk on
+                new = permute(new, self.key, kind)
+            return head + new
         if kind == "secret" and set(text.lower()) <= set(HEX):
             return permute(text, self.key, kind, HEX)
         if kind == "email":  # the top-level domain stays
@@ -163,11 +239,8 @@ class Surrogates:
             def replace(m: re.Match) -> str:
                 nonlocal count
                 count += 1
-                if kind != "secret":
-                    return self.value(kind, m[0])
-                found = m["value"] or m["key"]
-                at = m.start("value" if m["value"] else "key") - m.start()
-                return m[0][:at] + self.value(kind, found) + m[0][at + len(found):]
+                part = next((g for g in ("value", "key") if g in m.re.groupindex and m[g]), 0)
+                return text[m.start():m.start(part)] + self.value(kind, m[part]) + text[m.end(part):m.end()]
             return replace
 
         spans: list[tuple[int, int, str]] = []  # kinds in order; a later kind never touches an earlier one's text
@@ -178,10 +251,10 @@ class Surrogates:
             for m in PATTERNS[kind].finditer(text):
                 if all(m.end() <= a or m.start() >= b for a, b, _ in spans):
                     spans.append((m.start(), m.end(), replace(m)))
-        people = {w for m in PERSON.finditer(text) if not text[:m.start()][-1:].isalnum()
-                  for w in re.split(r"[ -]", m["titled"] or m["full"])}
+        people = {w for m in PERSON.finditer(text) if not (m["greeted"] and ROLES.match(m["greeted"]))
+                  for w in re.split(r"[ -]", m[m.lastgroup]) if not w.islower() and w[-1:] != "."}
         if people:  # a person's names are replaced wherever the text repeats them
-            mention = re.compile(r"\b(?:" + "|".join(sorted(map(re.escape, people), key=len, reverse=True)) + r")\b")
+            mention = re.compile(r"(?<!\w)(?:" + "|".join(sorted(map(re.escape, people), key=len, reverse=True)) + r")(?!\w)")
             for m in mention.finditer(text):
                 if all(m.end() <= a or m.start() >= b for a, b, _ in spans):
                     count += 1

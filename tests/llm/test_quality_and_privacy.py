@@ -71,6 +71,43 @@ def test_numbers_keep_their_issuer_and_checksum_in_every_spelling():
     assert len({made.value("card", f"41111111{i:08d}") for i in range(3000)}) == 3000
 
 
+def test_national_phone_numbers_are_replaced():
+    made = surrogates.Surrogates("key")
+    # made-up phone numbers
+    for number in ("06 12 34 56 78", "06.12.34.56.78", "0612345678", "0171 2345678", "030/12345678", "0049 171 2345678",
+                   "020 7946 0958", "(020) 7946 0958", "555 123 4567", "612 34 56 78", "91 123 45 67", "612 345 678"):
+        new, count = made(f"Ring {number}, please")
+        assert count == 1 and number not in new, number
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Ring {number}, please")
+    assert "612345678" not in made("Teléfono: 612345678")[0] and "555-0134" not in made("phone 555-0134")[0]
+    for other in ("on 01.02.2024 at 10 30", "ISSN 0378-5955", "ISBN 0306406152", "756 000 000 euros", "call 2024-05-06"):
+        assert made(other) == (other, 0)
+
+
+def test_people_are_found_by_context():
+    made = surrogates.Surrogates("key")
+    # made-up people
+    for text, names in (("My name is Priya Raman.", "Priya Raman"), ("Ich heiße Tjark Brodersen.", "Tjark Brodersen"),
+                        ("Je m'appelle Maëlys Quéré.", "Maëlys Quéré"), ("Me llamo Iker Zubiri.", "Iker Zubiri"),
+                        ("Dear Priya, thanks", "Priya"), ("Then Priya Raman said no.", "Priya Raman"),
+                        ("„Nein“, sagte Tjark Brodersen.", "Tjark Brodersen"), ("his wife Oona left", "Oona"),
+                        ("Herr von Ribbeck", "Ribbeck"), ("Prof. Dr. Brodersen", "Brodersen"), ("Mr O'Brannagh", "Brannagh")):
+        new, count = made(text)
+        assert count and not any(n in new for n in names.split()), (text, new)
+    for other in ("Dear Customer, thanks", "Liebe Kollegen, danke", "The White House said no.", "Call me by Friday"):
+        assert made(other) == (other, 0)
+
+
+def test_letters_of_every_script_are_exchanged():
+    made = surrogates.Surrogates("key")
+    for name in ("王伟", "محمد", "Żółć", "Ђорђе", "राहुल", "김철수", "דוד"):  # made-up people
+        new, count = made("Dr " + name)
+        assert count == 1 and not set(filter(str.isalpha, name)) <= set(new), new
+        assert len(new) == len("Dr " + name) and [c.isupper() for c in new[3:]] == [c.isupper() for c in name]
+    names = [chr(a) + chr(b) for a in range(0x4E00, 0x4E28) for b in range(0x4E00, 0x4E28)]
+    assert len({made.name(n) for n in names}) == len(names)
+
+
 def test_surrogates_never_collide():
     made = surrogates.Surrogates("key")
     for kind, values in (("phone", [f"555-{i:04d}" for i in range(3000)]),
