@@ -79,7 +79,8 @@ RULES = {
     "symbols": "n_symbols > 0.3 * n_words",
     "repeated_lines": r"n_dup_lines > 0.5 * size(split(text, '\n'))",
     "few_letters": r"length(regexp_replace(text, '[^\\p{L}]', '')) < 0.6 * word_chars",
-    "few_different_words": "size(array_distinct(split(lower(text), ' '))) < 0.3 * least(n_words, 400)",
+    "few_different_words": f"size(array_distinct(array_remove(split(translate(lower(text), '{SPACES}', "
+                           f"'{' ' * len(SPACES)}'), ' '), ''))) < 0.3 * least(n_words, 400)",
 }
 
 

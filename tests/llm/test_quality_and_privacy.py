@@ -32,6 +32,13 @@ def test_counts_and_verdicts(spark, documents):
     assert quality_cascade.judged(documents([])).count() == 0
 
 
+def test_different_words_are_counted_across_all_white_space(spark, documents):
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}rd" for i in range(100)]
+    docs = documents([*enumerate(space.join(words) for space in " \t\n\x0b\f\r"), (9, "one two three\nfour " * 3 + "\n".join(["same"] * 80))])
+    got = {r.doc_id: r.kept for r in quality_cascade.judged(docs).collect()}
+    assert got == {**dict.fromkeys(range(6), True), 9: False}
+
+
 def test_the_order_of_rules_never_changes_the_verdict(spark, documents):
     rules = {"a": "text like '%a%'", "b": "text like '%b%'"}
     docs = documents([(1, "ab"), (2, "b"), (3, "c")])
