@@ -4,7 +4,9 @@ A page is a sequence of words, which score positive, and tags, which score negat
 How negative a tag is comes from labelled pages: those that mark their article.  Tags
 that occur inside articles cost next to nothing, tags of menus and frames cost a lot.
 One linear scan finds the run with the highest sum, which is the article.  Elements that
-never belong to it, like scripts, forms or reader comments, are left out before.
+never belong to it, like scripts, forms or reader comments, are left out before.  An
+element that only its class, id or role calls so stays, at a cost, when it holds nearly
+all of the page's text: it wraps the article, like a "content has-sidebar".
 """
 
 from __future__ import annotations
@@ -32,19 +34,26 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "
           "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 DEFAULT_COST = 3.0
+WRAPPER_COST = 20.0
+# How many times the words outside it an element must hold to be a wrapper.
+WRAPPER_SHARE = 4
 
 
-def tokens(page: str | None) -> Iterator[tuple[str, str]]:
+def tokens(page: str | None, wrappers: set[int], named: Counter) -> Iterator[tuple[str, str]]:
     """The page's tags as (name, "") and texts between them as ("", text), without left-out elements.
 
     A left-out element ends with its own closing tag; one that is never closed ends
-    where an article begins or the page ends.
+    where an article begins or the page ends.  Elements left out for their attributes
+    have their words counted in ``named`` by position; those in ``wrappers`` stay, and
+    so does every article outside of them.
     """
-    page, at = page or "", 0
+    page, at, place = page or "", 0, -1
     skipped, depth, articles = "", 0, 0
     for m in TAG.finditer(page):
         if not skipped and m.start() > at:
             yield "", page[at:m.start()]
+        elif place >= 0:
+            named[place] += len(page[at:m.start()].split())
         at = m.end()
         name = (m[3] or "").lower()
         if not name:
@@ -54,30 +63,52 @@ def tokens(page: str | None) -> Iterator[tuple[str, str]]:
             if name == skipped:
                 depth += -1 if closing else 1
             if depth == 0:
-                skipped = ""
+                skipped, place = "", -1
                 continue
-            if name not in ("article", "main", "body") or closing or skipped == name:
+            if (name not in ("article", "main", "body") or closing or skipped == name
+                    or name == "article" and BOILERPLATE.search(m[4])):  # a reader's comment, for example
                 continue
-            skipped = ""
+            skipped, place = "", -1
         if name == "article":
             articles += -1 if closing else 1
-        if not closing and name not in VOID and (name in LEFT_OUT or name == "header" and articles <= 0
-                                                 or name not in ("html", "body", "main") and BOILERPLATE.search(m[4])):
-            skipped, depth = name, 1
-            yield "br", ""
-            continue
+        if not closing and name not in VOID:
+            outside = name in LEFT_OUT or name == "header" and articles <= 0
+            called = not outside and name not in ("html", "body", "main", "article") and BOILERPLATE.search(m[4])
+            if called and m.start() in wrappers:
+                yield "wrapper", ""
+            elif outside or called:
+                skipped, depth, place = name, 1, m.start() if called else -1
+                yield "br", ""
+                continue
         yield ("/" if closing else "") + name, ""
     if not skipped and at < len(page):
         yield "", page[at:]
+    elif place >= 0:
+        named[place] += len(page[at:].split())
+
+
+def page_parts(page: str | None) -> list[tuple[str, str]]:
+    """The page's ``tokens``, with the elements that wrap its article found."""
+    wrappers: set[int] = set()
+    while True:
+        named: Counter = Counter()
+        parts = list(tokens(page, wrappers, named))
+        if not named or ("article", "") in parts or ("main", "") in parts:
+            return parts
+        words = sum(len(text.split()) for _, text in parts)
+        found = {place for place, n in named.items() if n > WRAPPER_SHARE * words}
+        if not found:
+            return parts
+        wrappers |= found
 
 
 def main_text(page: str | None, costs: dict[str, float]) -> str:
     """Text of the run with the highest score; of equal runs, the first and longest."""
-    parts = list(tokens(page))
+    parts = page_parts(page)
     best = total = 0.0
     start, span = 0, (0, 0)
     for i, (tag, text) in enumerate(parts):
-        total += len(text.split()) if not tag else -costs.get(tag, DEFAULT_COST)
+        total += len(text.split()) if not tag else -costs.get(tag, WRAPPER_COST if tag == "wrapper" else DEFAULT_COST)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

@@ -22,6 +22,18 @@ def test_only_the_article_is_left(spark):
     assert content_region.extracted_pages(pages.limit(0)).count() == 0
 
 
+def test_an_article_is_kept_whatever_its_classes_mention():
+    # made-up article and reader comments
+    text = "These are the words of the article. " * 20
+    comments = '<div id="comments"><article class="comment-body">Nice, thanks!</article></div>'
+    for page in (f'<article class="post comments-open"><p>{text}</p></article>{comments}',
+                 f'<h1>Site</h1><div class="content has-sidebar"><p>{text}</p><div class="sidebar">More</div></div>',
+                 f'<div class="has-sidebar"><div class="share-target"><p>{text}</p></div>{comments}</div>',
+                 f'<div class="has-sidebar"><article class="comments-open"><p>{text}</p></article>{comments}</div>',
+                 f'<div class="post"><p>{text}</p></div><div class="comments"><p>{"I agree with it. " * 60}</p></div>'):
+        assert content_region.main_text(page, {"p": 0.01, "/p": 0.01}) == text.strip(), page
+
+
 def test_archived_pages_come_back_through_the_index(spark, monkeypatch):
     monkeypatch.setattr(web_archive, "BLOCK_LINES", 3)
     rows = [(i, f"http://host{i % 3}.example.com/p?q={i % 4}", f"<p>page {i % 7}\r\n\r\n</p>") for i in range(40)]
