@@ -32,12 +32,17 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SYMBOLS = re.escape("".join(LOOKALIKES))
 LETTER = r"[^\W\d_]"
 WORDS = re.compile(LETTER + "{3,}")
-SPACED = re.compile(rf"(?<!\w){LETTER}(?:[ ._*-]{LETTER}){{3,}}(?!\w)")
-MAYBE_SPACED = re.compile(r"[ ._*-]\w[ ._*-]\w[ ._*-]")
+SIGN = rf"(?:{LETTER}|[{SYMBOLS}])"
+SPACED = re.compile(rf"(?<![\w{SYMBOLS}]){SIGN}(?:[ ._*-]{SIGN}){{3,}}(?![\w{SYMBOLS}])")
+MAYBE_SPACED = re.compile(rf"[ ._*-][\w{SYMBOLS}][ ._*-][\w{SYMBOLS}][ ._*-]")
 TRIPLED = re.compile(rf"({LETTER})\1\1")
-LEET = re.compile(rf"[{SYMBOLS}](?={LETTER})|(?<={LETTER})[013457](?=[\s{SYMBOLS}])")
+LEET = re.compile(rf"[{SYMBOLS}](?={LETTER})|(?<={LETTER})[013457](?=[\s{SYMBOLS}])"
+                  rf"|(?<={LETTER})[$@](?!\w)")
+WORD_SIGN = re.compile(LETTER)
+JOINED = re.compile(r"(?<!\w)\w*_\w*")
 TOKEN = re.compile(rf"[\w{SYMBOLS}]*{LETTER}[\w{SYMBOLS}]*")
-LONGEST_WORD = 32
+LONG_RUN = re.compile(r"(.)\1{3,}")
+LONGEST_KEPT = 64
 ALPHABET = 28  # word break, a to z, any other letter
 BREAK, OTHER = 0, 27
 
@@ -93,7 +98,8 @@ def lattice(piece: str) -> list[list[str]]:
             end += 1
         run = end - at
         if char in LOOKALIKES:
-            steps += [list(LOOKALIKES[char])] * run
+            letters = list(LOOKALIKES[char])
+            steps += [letters] * run if run < 3 else [letters + [c * 2 for c in letters]]
         elif char.isalpha():
             steps.append([char, char * 2] if run > 2 else [char * run])
         else:
@@ -103,10 +109,13 @@ def lattice(piece: str) -> list[list[str]]:
 
 
 def decode(piece: str, model: np.ndarray) -> str:
-    """The likeliest reading of a lower-case piece, by Viterbi over its lattice."""
-    paths: dict[tuple[int, int], tuple[float, str]] = {(BREAK, BREAK): (0.0, "")}
+    """The likeliest reading of a lower-case piece, by Viterbi over its lattice.
+
+    Readings are chained to those before them, so the time is linear in the length.
+    """
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(BREAK, BREAK): (0.0, ())}
     for step in [*lattice(piece), [" "]]:
-        ahead: dict[tuple[int, int], tuple[float, str]] = {}
+        ahead: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, out) in paths.items():
             for reading in step:
                 x, y, s = a, b, score
@@ -114,9 +123,13 @@ def decode(piece: str, model: np.ndarray) -> str:
                     c = letter_class(char)
                     s, x, y = s + float(model[x, y, c]), y, c
                 if (x, y) not in ahead or s > ahead[x, y][0]:
-                    ahead[x, y] = (s, out + reading)
+                    ahead[x, y] = (s, (out, reading))
         paths = ahead
-    return max(paths.values())[1].strip()
+    chain, readings = max(paths.values(), key=lambda path: path[0])[1], []
+    while chain:
+        chain, reading = chain
+        readings.append(reading)
+    return "".join(reversed(readings)).strip()
 
 
 class Restorer:
@@ -127,6 +140,9 @@ class Restorer:
         self.known: dict[str, str] = {}
 
     def read(self, piece: str) -> str:
+        piece = LONG_RUN.sub(r"\1\1\1", piece.rstrip("!+ ._*-"))  # a longer run reads the same
+        if len(piece) > LONGEST_KEPT:
+            return decode(piece, self.model)
         if piece not in self.known:
             if len(self.known) > 100_000:
                 self.known.clear()
@@ -136,12 +152,14 @@ class Restorer:
     def __call__(self, text: str | None) -> str:
         text = (text or "").lower()
         chars = set(text)  # cheap checks first: most texts hide nothing
-        found = [self.read(m[0]) for m in SPACED.finditer(text)] if MAYBE_SPACED.search(text) else []
+        found = [self.read(m[0]) for m in SPACED.finditer(text) if WORD_SIGN.search(m[0])] if MAYBE_SPACED.search(text) else []
         if (any(c * 3 in text for c in chars if c.isalpha())
                 or not chars.isdisjoint(LOOKALIKES) and LEET.search(text)):
             for token in set(TOKEN.findall(text)):
-                if len(token) <= LONGEST_WORD and (TRIPLED.search(token) or LEET.search(token + " ")):
-                    found.append(self.read(token.rstrip("!+$@")))
+                if TRIPLED.search(token) or LEET.search(token + " "):
+                    found.append(self.read(token))
+        if "_" in chars:  # joined words, which need no decoding
+            found += [token.replace("_", " ") for token in set(JOINED.findall(text))]
         return " ".join([text, *found])
 
 

@@ -14,6 +14,12 @@ def test_disguised_words_are_restored():
     assert "stupid" in restore("so 5tup1d !").split()
     assert "stupid" in restore("s t u p i d").split()
     assert "idiot" in restore("an idiooooot").split()
+    assert "idiot" in restore("an idi" + "o" * 50 + "t").split()
+    assert "stupid" in restore("the_river_runs_past_the_old_mill_a_5tup1d_idea").replace("_", " ").split()
+    assert "idiot" in restore("the_old_idiot").split()
+    assert "idiot" in restore("1 d 1 0 t !").split() and "idiot" in restore("an 1d1000000t").split()
+    assert "runs" in restore("it run$").split() and "runs" in restore("run$, then").split()
+    assert restore("1 2 3 4 5") == "1 2 3 4 5"
     assert restore("Nothing to see, 24 of 7") == "nothing to see, 24 of 7"
 
 
