@@ -74,9 +74,11 @@ def learn_centroids(labelled: DataFrame, rarity: np.ndarray, centroids: int = 4,
                     sample_rows: int = 2000) -> list[tuple[str, np.ndarray, float]]:
     """(language, centroid, rejection cosine) from about ``sample_rows`` texts per language.
 
-    The texts are chosen by a hash of the text; a language with fewer gives them all.
+    The texts are chosen by a hash of the text, and copies count once; a language with
+    fewer gives them all.
     """
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # a row per language
+    texts = F.approx_count_distinct(F.xxhash64("text")).alias("n")
+    sizes = {r["lang"]: max(1, r["n"]) for r in labelled.groupBy("lang").agg(texts).collect()}  # a row per language
     if not sizes:
         return []
     chance = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_rows / n))])
@@ -93,7 +95,8 @@ def learn_centroids(labelled: DataFrame, rarity: np.ndarray, centroids: int = 4,
         return pd.DataFrame({"lang": rows["lang"].iat[0], "centre": [c.astype(np.float32).tobytes() for c in made],
                              "limit": limits})
 
-    sample = (labelled.filter(pick).select("lang", vectorised("text").alias("vector"))
+    chosen = labelled.filter(pick).select("lang", "text", F.xxhash64("text").alias("copy")).dropDuplicates(["lang", "copy"])
+    sample = (chosen.select("lang", vectorised("text").alias("vector"))
               .filter("vector is not null"))
     rows = sample.groupBy("lang").applyInPandas(centres, "lang string, centre binary, limit double").collect()
     return sorted(((r.lang, np.frombuffer(r.centre, np.float32), r.limit) for r in rows), key=lambda r: (r[0], r[2]))

@@ -54,6 +54,14 @@ def test_a_beginning_that_long_texts_hold_by_chance_counts_only_where_it_is_freq
     assert {r.doc_id for r in got if r.predicted} == set(range(0, 300, 5))
 
 
+def test_copies_of_a_text_count_once_for_its_language(spark):
+    texts = [(t, "en") for t in PLAIN]
+    rarity = np.ones(language_id.BINS, np.float32)
+    once, copied = (language_id.learn_centroids(spark.createDataFrame(rows, "text string, lang string"), rarity, 1)
+                    for rows in (texts, texts + texts[:1] * 50))
+    assert np.allclose(once[0][1], copied[0][1]) and once[0][2] == copied[0][2]
+
+
 def test_languages_are_told_apart_and_odd_rows_are_und(spark, documents):
     english = "the weather is good and they think that this will be the best of all days "
     german = "das wetter ist schön und sie denken dass dies der beste von allen tagen sein wird "
