@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelytics.llm import benchmark_leaks as leaks
-from reelytics.llm import (content_region, hilbert_shards, language_id, packing, quality_cascade, simhash,
-                           surrogates, toxicity, web_archive)
+from reelytics.llm import (content_region, hilbert_shards, language_id, neighbours, packing, quality_cascade,
+                           simhash, surrogates, toxicity, web_archive, whitening)
+from reelytics.llm import collocations as phrases
 from reelytics.llm.scratch import table
 
 
@@ -66,3 +67,20 @@ def extracted_pages(spark: SparkSession, folder: str) -> DataFrame:
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and the verdict of the quality rules."""
     return quality_cascade.judged(table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words per language."""
+    return phrases.collocations(table(spark, folder, "documents"), longest=5, min_uses=100, top=2000)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four widest components, in standard deviations."""
+    rows = whitening.whitened_embeddings(table(spark, folder, "embeddings"), components=4, scale=256)
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
