@@ -16,9 +16,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import actors, batch, cities, decisions, films, hours, quality, rentals, revenue
+from .plans import actors, batch, catalogue, cities, decisions, films, hours, patterns, quality, rentals, revenue
 from .session import work_dir
 from .sources.tables import RentalTables, load_typed_tables as _load_typed_tables
+from .streaming import alerts
 from .streaming import jobs as streams
 
 
@@ -442,3 +443,50 @@ def underpaid_rentals(spark: SparkSession, folder: str) -> DataFrame:
 def rental_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write one wide row per rental with film, store, city, hours and payments; return the table."""
     return decisions.write_rental_facts(_tables(spark, folder), f"{work_dir(spark, 'rental-facts')}/table")
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment revenue by category, store and month, with all subtotals and the grand total."""
+    return revenue.revenue_cube(_tables(spark, folder))
+
+
+def return_time_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rentals still out after each number of days, per category name."""
+    return patterns.return_time_curve(_tables(spark, folder))
+
+
+def renter_visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each renter's visits: rentals that begin at most an hour apart."""
+    return patterns.renter_visit_sessions(_tables(spark, folder))
+
+
+def unusual_rental_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a store rented out far more or fewer films than usual."""
+    return patterns.unusual_rental_days(_tables(spark, folder))
+
+
+def similar_film_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of film titles that differ by one or two characters."""
+    return catalogue.similar_film_titles(_tables(spark, folder))
+
+
+def actor_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest steps through shared films from the first actor to every other."""
+    return catalogue.actor_distance(_tables(spark, folder))
+
+
+def unpaid_rental_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream rentals and payments into a table of rentals unpaid for a week; return the table."""
+    base = work_dir(spark, "stream-unpaid-rentals")
+    streams.run_to_end(alerts.start_unpaid_rentals(
+        spark, _landed(folder, "rental"), _landed(folder, "payment"), f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.schema("rental_id bigint, customer_id bigint, rental_date timestamp_ntz").parquet(f"{base}/table")
+
+
+def overdue_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream rentals into a table of alerts for copies that did not come back; return the table."""
+    base = work_dir(spark, "stream-overdue-alerts")
+    streams.run_to_end(alerts.start_overdue_alerts(
+        spark, _tables(spark, folder), _landed(folder, "rental"), f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.schema("rental_id bigint, inventory_id bigint, store_id bigint, customer_id bigint, "
+                             "due_date timestamp_ntz").parquet(f"{base}/table")

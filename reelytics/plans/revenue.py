@@ -305,3 +305,52 @@ SELECT coalesce(h.staff_id, p.staff_id) AS staff_id, coalesce(h.month, p.month)
        coalesce(num_rentals, 0) AS num_rentals, CAST(revenue AS DECIMAL(22,2)) AS revenue
 FROM handled h FULL JOIN taken p ON h.staff_id IS NOT DISTINCT FROM p.staff_id AND h.month = p.month
 """
+
+
+def revenue_cube(t: RentalTables) -> DataFrame:
+    """Payments and their total per category name, store and month, with all subtotals.
+
+    Payments are first summed per film, store and month, which is all that the eight levels
+    need.  Totals over all categories come from there, and not from the categories, so a
+    film with several of them or with none counts once in them.
+    """
+    films_of = (t.inventory.select("inventory_id", "film_id", "store_id")
+                .join(t.film.select("film_id"), "film_id", "left_semi"))
+    paid = (t.payment.where(F.col("rental_id").isNotNull())
+            .groupBy("rental_id", F.trunc(F.to_date("payment_date"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
+    sums = [F.sum("n").alias("n"), F.sum("amount").alias("amount")]
+    per_copy = (t.rental.select("rental_id", "inventory_id").dropDuplicates(["rental_id"]).join(paid, "rental_id")
+                .groupBy("inventory_id", "month").agg(*sums))
+    per_film = per_copy.join(films_of, "inventory_id").groupBy("film_id", "store_id", "month").agg(*sums)
+    in_all = per_film.select(F.lit(True).alias("all_categories"), F.lit(None).cast("string").alias("category_name"),
+                             "store_id", "month", "n", "amount")
+    in_each = per_film.join(category_links(t).distinct(), "film_id").select(
+        F.lit(False).alias("all_categories"), "category_name", "store_id", "month", "n", "amount")
+    kept = ["all_categories", "category_name"]
+    levels = [[*kept, "store_id", "month"], [*kept, "store_id"], [*kept, "month"], kept]
+    return (in_all.unionByName(in_each).groupingSets(levels, *kept, "store_id", "month")
+            .agg(F.grouping("store_id").cast("boolean").alias("all_stores"),
+                 F.grouping("month").cast("boolean").alias("all_months"),
+                 F.sum("n").alias("num_payments"), revenue(F.sum("amount")).alias("revenue"))
+            .select("all_categories", "all_stores", "all_months", "category_name", "store_id", "month",
+                    "num_payments", "revenue"))
+
+
+REVENUE_CUBE_SQL = """
+WITH used AS (
+    SELECT payment_id, film_id, store_id, CAST(date_trunc('month', payment_date) AS DATE) AS month, amount
+    FROM payment JOIN (SELECT DISTINCT rental_id, inventory_id FROM rental) USING (rental_id)
+         JOIN inventory USING (inventory_id) SEMI JOIN film USING (film_id)
+), named AS (
+    SELECT DISTINCT payment_id, store_id, month, amount, name
+    FROM used JOIN film_category USING (film_id) JOIN category USING (category_id)
+)
+SELECT true AS all_categories, grouping(store_id) = 1 AS all_stores, grouping(month) = 1 AS all_months,
+       NULL AS category_name, store_id, month, count(*) AS num_payments, CAST(sum(amount) AS DECIMAL(22,2)) AS revenue
+FROM used GROUP BY CUBE (store_id, month) HAVING count(*) > 0
+UNION ALL
+SELECT false, grouping(store_id) = 1, grouping(month) = 1, name, store_id, month, count(*),
+       CAST(sum(amount) AS DECIMAL(22,2))
+FROM named GROUP BY name, CUBE (store_id, month)
+"""
