@@ -72,12 +72,6 @@ def wall_clock_micros(ts: str | Column) -> Column:
     return duration_micros(epoch, _col(ts))
 
 
-def wall_clock_time(micros: str | Column) -> Column:
-    """The wall-clock timestamp (no zone) that many micro-seconds after 1970-01-01 00:00."""
-    seconds = (_col(micros).cast(EXACT_MICROS) / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
-
-
 def event_time(ts: str | Column) -> Column:
     """A wall-clock timestamp as a zoned event time, read as UTC.
 

@@ -8,15 +8,11 @@ appended to the target table once; the checkpoint remembers which cases are open
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.durations import MICROS_PER_DAY, event_time, wall_clock_time
+from ..functions.durations import event_time
 from ..sources.tables import RentalTables
 from .jobs import Lookups, _trigger, fact_stream
 
@@ -69,68 +65,45 @@ WHERE rental_date + INTERVAL 67 DAY < least((SELECT max(rental_date) FROM rental
 
 # --- overdue copies ----------------------------------------------------------
 
-OPEN_CASES = "starts array<bigint>, cases array<bigint>"
-ALERTS = "rental_id bigint, inventory_id bigint, store_id bigint, customer_id bigint, due bigint"
-CASE = ["rental_id", "customer_id", "rented", "due", "is_open"]
-
-
-def overdue_cases(key: tuple[int, int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Follow one copy: alert for each of its rentals that is past due when it is decided.
-
-    The state holds the copy's recent rental dates, as a later rental shows that the copy
-    was back, and its undecided cases: rentals returned late or not at all so far.
-    """
-    starts, cases = (set(state.get[0]), list(state.get[1])) if state.exists else (set(), [])
-    cases = {row[0]: row for row in zip(*[iter(cases)] * len(CASE))}
-    watermark = state.getCurrentWatermarkMs() * 1000
-    for batch in batches:
-        for rented, is_late, *case in zip(*(batch[c].tolist() for c in ("rented", "is_late", *CASE))):
-            if rented >= watermark:
-                starts.add(rented)
-                if is_late:
-                    cases[case[0]] = case
-    decided = [c for c in cases.values() if c[3] < watermark]
-    overdue = [(rental, *key, customer, due) for rental, customer, rented, due, is_open in decided
-               if not (is_open and any(rented < s <= due for s in starts))]
-    for case in decided:
-        del cases[case[0]]
-    oldest = min([watermark, *(c[2] for c in cases.values())])
-    starts = sorted(s for s in starts if s >= oldest)
-    if starts or cases:
-        state.update((starts, [value for case in cases.values() for value in case]))
-        next_at = min((c[3] for c in cases.values()), default=starts[-1] if starts else 0)
-        state.setTimeoutTimestamp(max(-(-next_at // 1000), state.getCurrentWatermarkMs() + 1))
-    elif state.exists:
-        state.remove()
-    if overdue:
-        yield pd.DataFrame(overdue, columns=["rental_id", "inventory_id", "store_id", "customer_id", "due"])
-
-
 def start_overdue_alerts(spark: SparkSession, t: RentalTables, rental_dir: str, target: str, checkpoint: str,
                          lateness: str = "60 days", file_glob: str = "*.parquet", available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append an alert for each rental whose copy was not back ``rental_duration`` days after it began.
 
-    A rental without a return date ended with the copy's next later rental, if there is one.
+    A rental without a return date ended with the copy's next later rental, if there is
+    one.  So rentals that came back late or not at all are joined with the stream's own
+    later rentals of the copy.  One that meets none by its due date is overdue; a late
+    return never meets any.
     """
+    def rentals() -> DataFrame:
+        return fact_stream(spark, "rental", rental_dir, file_glob, max_files_per_trigger)
+
     lookups = Lookups(spark)
     periods = (t.inventory.select("inventory_id", "store_id", "film_id")
                .join(t.film.select("film_id", "rental_duration"), "film_id").drop("film_id"))
     periods = lookups.pin(periods, "inventory_id", "rental_periods")
-    rented, back = F.unix_micros("_rented"), F.unix_micros(event_time("return_date"))
-    due = rented + F.col("rental_duration") * F.lit(MICROS_PER_DAY)
-    rows = (fact_stream(spark, "rental", rental_dir, file_glob, max_files_per_trigger)
-            .select("rental_id", "inventory_id", "customer_id", "return_date", event_time("rental_date").alias("_rented"))
-            .withWatermark("_rented", lateness).join(periods, "inventory_id")
-            .select("_rented", "rental_id", "inventory_id", "store_id", "customer_id", rented.alias("rented"),
-                    due.alias("due"), F.coalesce(back > due, F.lit(True)).alias("is_late"),
-                    back.isNull().cast("bigint").alias("is_open")))
-    # A copy has one store.  Both are the key, as a copy's rows must meet its state: rows grouped by the
-    # lookup's bucket column alone would stay where the join left them, which differs from batch to batch.
-    alerts = rows.groupBy("inventory_id", "store_id").applyInPandasWithState(
-        overdue_cases, ALERTS, OPEN_CASES, "append", GroupStateTimeout.EventTimeTimeout)
-    dated = alerts.withColumn("due_date", wall_clock_time("due")).drop("due")
-    return lookups.belong_to(_append(dated, target, checkpoint, available_now))
+    longest = t.film.agg(F.max("rental_duration")).first()[0] or 0
+
+    due_date = F.col("rental_date") + F.make_dt_interval(F.coalesce("rental_duration", F.lit(0)))
+    # Rentals of unknown films raise no alert, but count for the time that has passed: tied to the event
+    # time, their missing store is tested only after the watermark has seen them.
+    known = F.when(F.col("_due").isNotNull(), F.col("store_id")).isNotNull()
+    cases = (rentals().join(periods, "inventory_id", "left").withColumn("due_date", due_date)
+             .withColumn("_due", event_time("due_date")).withWatermark("_due", lateness)
+             .where(known & F.coalesce(F.col("return_date") > F.col("due_date"), F.lit(True)))
+             .select("rental_id", "inventory_id", "store_id", "customer_id", "due_date", "_due",
+                     F.when(F.col("return_date").isNull(), F.col("rental_date")).alias("open_since"))
+             .dropDuplicates(["rental_id", "_due"]))
+    later = (rentals().select(F.col("inventory_id").alias("next_copy"), F.col("rental_date").alias("next_date"),
+                              event_time("rental_date").alias("_next"))
+             .withWatermark("_next", lateness))
+    # The last bound follows from the others; it tells Spark when to forget a later rental.
+    came_back = ((F.col("inventory_id") == F.col("next_copy"))
+                 & (F.col("next_date") > F.col("open_since")) & (F.col("_next") <= F.col("_due"))
+                 & F.expr(f"_due <= _next + interval {int(longest)} days"))
+    alerts = (cases.join(later, came_back, "left_outer").where(F.col("next_copy").isNull())
+              .select("rental_id", "inventory_id", "store_id", "customer_id", "due_date"))
+    return lookups.belong_to(_append(alerts, target, checkpoint, available_now))
 
 
 OVERDUE_ALERT_STREAM_SQL = """
