@@ -42,24 +42,24 @@ def category_city_rental_hours(t: RentalTables) -> DataFrame:
         "category_name", "city", micros_to_hours("micros").alias("total_rental_hours"))
 
 
-_JOINED_ROWS = """
-    FROM film f
-    JOIN film_category fc ON f.film_id = fc.film_id
-    JOIN category c ON fc.category_id = c.category_id
-    JOIN inventory i ON f.film_id = i.film_id
-    JOIN rental r ON i.inventory_id = r.inventory_id
-    JOIN renter cu ON r.customer_id = cu.customer_id
-    JOIN address a ON cu.address_id = a.address_id
-    JOIN city ci ON a.city_id = ci.city_id
+# Hours of each copy per home city of its renters, and the genres of each copy, one row per link.
+_HELD = """
+held AS (
+    SELECT inventory_id, city, sum(epoch_us(return_date) - epoch_us(rental_date)) AS micros
+    FROM rental JOIN (SELECT customer_id, city FROM city JOIN address USING (city_id) JOIN renter USING (address_id))
+         USING (customer_id)
+    GROUP BY inventory_id, city
+), genres AS (
+    SELECT inventory_id, name AS category_name
+    FROM (SELECT film_id, name FROM category JOIN film_category USING (category_id)) JOIN inventory USING (film_id)
+    WHERE film_id IN (SELECT film_id FROM film)
+)
 """
 
-_MICROS = "(epoch_us(r.return_date) - epoch_us(r.rental_date))"
-
 CATEGORY_CITY_RENTAL_HOURS_SQL = f"""
-SELECT c.name AS category_name, ci.city,
-       CAST(sum({_MICROS}) AS DOUBLE) / 3600000000.0 AS total_rental_hours
-{_JOINED_ROWS}
-GROUP BY c.name, ci.city
+WITH {_HELD}
+SELECT category_name, city, CAST(sum(micros) AS DOUBLE) / 3600000000.0 AS total_rental_hours
+FROM genres JOIN held USING (inventory_id) GROUP BY category_name, city
 """
 
 
@@ -77,10 +77,9 @@ def category_rental_hours(t: RentalTables) -> DataFrame:
 
 
 CATEGORY_RENTAL_HOURS_SQL = f"""
-SELECT c.name AS category_name,
-       CAST(sum({_MICROS}) AS DOUBLE) / 3600000000.0 AS total_rental_hours
-{_JOINED_ROWS}
-GROUP BY c.name
+WITH {_HELD}
+SELECT category_name, CAST(sum(micros) AS DOUBLE) / 3600000000.0 AS total_rental_hours
+FROM genres JOIN held USING (inventory_id) GROUP BY category_name
 """
 
 
@@ -96,10 +95,8 @@ def top_category_by_rental_hours_per_city(t: RentalTables) -> DataFrame:
 
 
 TOP_CATEGORY_BY_RENTAL_HOURS_PER_CITY_SQL = f"""
-WITH t AS (
-    SELECT c.name AS category_name, ci.city, sum({_MICROS}) AS micros
-    {_JOINED_ROWS}
-    GROUP BY c.name, ci.city
+WITH {_HELD}, t AS (
+    SELECT category_name, city, sum(micros) AS micros FROM genres JOIN held USING (inventory_id) GROUP BY ALL
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY city
         ORDER BY micros DESC NULLS FIRST, category_name ASC NULLS LAST) AS rn
@@ -136,11 +133,10 @@ def top_category_by_rental_hours(t: RentalTables, segments: Mapping[str, str] =
 
 
 TOP_CATEGORY_BY_RENTAL_HOURS_SQL = f"""
-WITH segments(condition, pattern) AS (VALUES ('A% condition', 'A%'), ('%-% condition', '%-%')),
+WITH {_HELD}, segments(condition, pattern) AS (VALUES ('A% condition', 'A%'), ('%-% condition', '%-%')),
 totals AS (
-    SELECT condition, c.name AS category_name, sum({_MICROS}) AS micros
-    {_JOINED_ROWS}
-    JOIN segments ON ci.city LIKE pattern
+    SELECT condition, category_name, sum(micros) AS micros
+    FROM genres JOIN held USING (inventory_id) JOIN segments ON city LIKE pattern
     GROUP BY ALL
 )
 SELECT condition, category_name, CAST(micros AS DOUBLE) / 3600000000.0 AS total_rental_hours
@@ -161,7 +157,7 @@ def rental_hours_by_city_segment(t: RentalTables, segments: Mapping[str, str] =
 
 RENTAL_HOURS_BY_CITY_SEGMENT_SQL = f"""
 WITH rows AS (
-    SELECT ci.city, {_MICROS} AS micros
+    SELECT ci.city, epoch_us(r.return_date) - epoch_us(r.rental_date) AS micros
     FROM rental r
     JOIN renter cu ON r.customer_id = cu.customer_id
     JOIN address a ON cu.address_id = a.address_id

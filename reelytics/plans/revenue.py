@@ -65,15 +65,14 @@ def category_revenue_by_month(t: RentalTables) -> DataFrame:
 
 
 CATEGORY_REVENUE_BY_MONTH_SQL = """
-SELECT c.name AS category_name, CAST(date_trunc('month', p.payment_date) AS DATE) AS month,
-       CAST(sum(p.amount) AS DECIMAL(22,2)) AS revenue
-FROM film f
-JOIN inventory i ON f.film_id = i.film_id
-JOIN rental r ON i.inventory_id = r.inventory_id
-JOIN payment p ON r.rental_id = p.rental_id
-JOIN film_category fc ON f.film_id = fc.film_id
-JOIN category c ON fc.category_id = c.category_id
-GROUP BY 1, 2
+WITH earned AS (
+    SELECT film_id, CAST(date_trunc('month', payment_date) AS DATE) AS month, sum(amount) AS amount
+    FROM payment JOIN rental USING (rental_id) JOIN inventory USING (inventory_id) SEMI JOIN film USING (film_id)
+    GROUP BY ALL
+)
+SELECT name AS category_name, month, CAST(sum(amount) AS DECIMAL(22,2)) AS revenue
+FROM earned JOIN film_category USING (film_id) JOIN category USING (category_id)
+GROUP BY name, month
 """
 
 
