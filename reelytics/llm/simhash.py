@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelytics.llm.components import smallest_reachable
@@ -78,58 +78,84 @@ def hamming_ball(width: int, radius: int) -> list[int]:
     return [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
 
 
+def best_segments(fingerprints: int, max_distance: int) -> int:
+    """How many segments find the links of so many fingerprints with the fewest lookups and matches."""
+
+    def work(segments: int) -> float:
+        return sum(len(hamming_ball(width, radius)) * (1 + fingerprints / 2**width)
+                   for _, width, radius in segment_plan(max_distance, segments) if width > 1)
+
+    return min(range(2 if max_distance > 2 else 1, 9), key=work)
+
+
+def keys_around(key: Column, masks: list[int]) -> Column:
+    """``key`` with the bits of each mask turned."""
+    return F.transform(F.array(*map(F.lit, masks)).cast("array<long>"), lambda mask: key.bitwiseXOR(mask))
+
+
 def fingerprint_links(prints: DataFrame, max_distance: int = 4, segments: int = 3) -> DataFrame:
-    """Pairs (a, b) of ``prints`` (node, fp) whose fingerprints differ in few enough bits.
+    """Pairs (a, b) of ``prints`` (fp), each held once, that differ in few enough bits.
 
-    ``prints`` holds each fingerprint once.  ``segments`` of about log2(number of
-    fingerprints) bits keep table entries and lookups in balance; any value gives
-    the same links.
+    Any number of segments gives the same links.
     """
     entries, lookups = [], []
     for at, (low, width, radius) in enumerate(segment_plan(max_distance, segments)):
         part = F.shiftrightunsigned("fp", low).bitwiseAND(F.lit((1 << width) - 1))
         key = part.bitwiseOR(F.lit(at << 56))
         entries.append(key)
-        lookups += [key.bitwiseXOR(F.lit(mask)) for mask in hamming_ball(width, radius)]
-    stored = prints.select(F.explode(F.array(*entries)).alias("key"), F.col("node").alias("b"),
-                           F.col("fp").alias("fp_b"))
-    asked = prints.select(F.explode(F.array(*lookups)).alias("key"), F.col("node").alias("a"),
-                          F.col("fp").alias("fp_a"))
-    near = (F.col("a") < F.col("b")) & (
-        F.bit_count(F.col("fp_a").bitwiseXOR(F.col("fp_b"))) <= max_distance)
+        lookups.append(keys_around(key, hamming_ball(width, radius)))
+    stored = prints.select(F.explode(F.array(*entries)).alias("key"), F.col("fp").alias("b"))
+    asked = prints.select(F.explode(F.flatten(F.array(*lookups))).alias("key"), F.col("fp").alias("a"))
+    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     return asked.join(stored, (asked.key == stored.key) & near).select("a", "b").distinct()
 
 
+def fingerprint_groups(prints: DataFrame, max_distance: int, segments: int | None = None) -> DataFrame:
+    """(fp, group) of every fingerprint in ``prints``: those that links connect share a group.
+
+    Equal fingerprints are one node of the graph, so a group of copies of any size adds
+    one node.  Without ``segments``, their number follows from that of the nodes.
+    """
+    nodes = written(prints.select("fp").distinct(), "fingerprint-nodes")
+    links = fingerprint_links(nodes, max_distance, segments or best_segments(nodes.count(), max_distance))
+    reach = smallest_reachable(links).withColumnRenamed("node", "fp")
+    return written(nodes.join(reach, "fp", "left").select("fp", F.coalesce("label", "fp").alias("group")), "groups")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          shingle_words: int = 4, max_distance: int = 4, segments: int = 3) -> DataFrame:
+                          shingle_words: int = 4, max_distance: int = 4, segments: int | None = None) -> DataFrame:
     """Per row of ``docs``: its id, ``fingerprint`` (long) and ``component_id``.
 
-    ``component_id`` is the smallest id reachable over links.  Equal fingerprints are
-    one node of the graph, so a group of copies of any size adds one node.  Null and
-    empty texts have fingerprint 0 and are linked like any other; repeated rows each
-    give a row; a null id gets the component of its fingerprint (null if no other id
-    shares it).  Other columns of ``docs`` are not read.  Empty input gives an empty
-    table.
+    ``component_id`` is the smallest id reachable over links.  Null and empty texts have
+    fingerprint 0 and are linked like any other; repeated rows each give a row; a null id
+    gets the component of its fingerprint (null if no other id shares it).  Other columns
+    of ``docs`` are not read.  Empty input gives an empty table.
     """
     prints = written(docs.select(F.col(id_col).alias("doc_id"),
                                  fingerprint_column(F.col(text_col), shingle_words).alias("fp")), "fingerprints")
-    nodes = written(prints.filter("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("node")),
-                    "fingerprint-nodes")
-    reach = smallest_reachable(fingerprint_links(nodes, max_distance, segments))
-    groups = written(
-        nodes.join(reach, "node", "left")
-        .select(F.col("fp").alias("group_fp"), F.coalesce("label", "node").alias("component_id")), "groups")
-    return (prints.join(groups, prints.fp == groups.group_fp, "left")
+    first = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    grouped = fingerprint_groups(prints, max_distance, segments).join(first, "fp")
+    smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    components = written(grouped.join(smallest, "group").select(F.col("fp").alias("of_fp"), "component_id"), "components")
+    return (prints.join(components, prints.fp == components.of_fp)
             .select(F.col("doc_id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
+                         max_distance: int = 4) -> DataFrame:
     """``docs`` with one document left of every near-duplicate group: the smallest id.
 
-    A repeated id stays once.  Rows without an id cannot be named as copies and stay.
+    Repeated rows stay once, and different texts with one id are judged each for itself.
+    Rows without an id cannot be named as copies and stay.  Empty input stays empty.
     """
-    groups = near_duplicate_groups(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, **options)
-    first = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col)
-    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    text_hash = F.xxhash64(F.col(text_col))
+    named = docs.filter(F.col(id_col).isNotNull())
+    prints = written(named.select(F.col(id_col).alias("doc_id"), text_hash.alias("text_hash"),
+                                  fingerprint_column(F.col(text_col), shingle_words).alias("fp")), "fingerprints")
+    first = (prints.join(fingerprint_groups(prints, max_distance), "fp").groupBy("group")
+             .agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*"))
+    first = first.select(F.col("doc_id").alias("_first_id"), F.col("text_hash").alias("_first_hash"))
+    kept = (named.withColumn("_hash", text_hash)
+            .join(first, (F.col(id_col) == F.col("_first_id")) & (F.col("_hash") == F.col("_first_hash")), "left_semi")
+            .dropDuplicates([id_col, "_hash"]).drop("_hash"))
     return kept.unionByName(docs.filter(F.col(id_col).isNull()))

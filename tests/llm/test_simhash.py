@@ -27,14 +27,22 @@ def test_components_equal_brute_force(spark):
         for _ in range(rng.randrange(7)):
             value ^= 1 << rng.randrange(64)
         prints[i] = value
-    first = {v: min(i for i in prints if prints[i] == v) for v in prints.values()}
-    signed = [(i, v - 2**64 if v >= 2**63 else v) for v, i in first.items()]
-    nodes = spark.createDataFrame(signed, "node long, fp long")
-    for distance, segments in ((4, 3), (4, 4), (2, 3), (3, 2)):
+    signed = {i: v - 2**64 if v >= 2**63 else v for i, v in prints.items()}
+    nodes = spark.createDataFrame([(v,) for v in set(signed.values())], "fp long")
+    for distance, segments in ((4, 3), (4, 4), (4, 2), (2, 3), (3, 2)):
         want = reachable(prints, distance)
         links = simhash.fingerprint_links(nodes, distance, segments)
         got = {r.node: r.label for r in simhash.smallest_reachable(links).collect()}
-        assert all(got.get(i, i) == want[i] for i in first.values()), (distance, segments)
+        groups = {(want[i], got.get(v, v)) for i, v in signed.items()}
+        assert len(groups) == len({a for a, _ in groups}) == len({b for _, b in groups}), (distance, segments)
+
+
+def test_lookups_stay_level_as_the_table_grows():
+    def matches(rows):
+        plan = simhash.segment_plan(4, simhash.best_segments(rows, 4))
+        return sum(len(simhash.hamming_ball(width, radius)) * rows / 2**width for _, width, radius in plan)
+
+    assert all(matches(10**n) < 300 for n in range(3, 10))
 
 
 def test_odd_rows_and_one_kept_of_each_group(spark, documents):
@@ -49,6 +57,8 @@ def test_odd_rows_and_one_kept_of_each_group(spark, documents):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 7]
     assert simhash.drop_near_duplicates(docs.filter(F.lit(False))).count() == 0
+    twice = documents([(1, text), (1, "another text with the same id"), (1, text), (2, text + " end")])
+    assert sorted(r.text for r in simhash.drop_near_duplicates(twice).collect()) == ["another text with the same id", text]
 
 
 def test_fingerprint_of_short_texts():
