@@ -3,14 +3,17 @@
 A document's token ids, closed by an end id, are cut into full windows and a rest.
 Full windows are sequences of their own.  The rests are dealt to shards of similar
 content, each with a BM25 inverted index.  The longest unused rest is the seed of a
-sequence; its best unused neighbours that fit are added, and what space remains is
-filled with the largest unused rests that fit, so that little padding is left.
+sequence; the ranking of its unused neighbours is walked down, adding each that fits,
+and what space remains is filled with the largest unused rests that fit, so that little
+padding is left.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -26,9 +29,7 @@ from reelytics.llm.scratch import written
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 1
-SHARD_ROWS = 4000
-QUERY_TERMS = 24
-NEIGHBOURS = 64
+SHARD_ROWS = 2000
 K1, B = 1.2, 0.75
 MOST_WORDS = 800_000
 SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
@@ -44,12 +45,17 @@ class TokenBytes:
     The vocabulary never joins a character with a space that follows it.  A word
     between single spaces, with the space before it, has therefore the same ids in
     every text.  New words are encoded together; each starts at an id with a space.
+    Special tokens that a text spells out get their own ids.
     """
 
-    def __init__(self, rank_file: str):
+    def __init__(self, vocabulary: str):
         import tiktoken
 
-        with open(rank_file, "rb") as lines:
+        with open(f"{vocabulary}.json", encoding="utf-8") as described:
+            special = {t["content"]: t["id"] for t in json.load(described)["added_tokens"]}
+        self.special = {token: array("I", [number]).tobytes() for token, number in special.items()}
+        self.specials = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
+        with open(f"{vocabulary}.tiktoken", "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.spaced = np.zeros(max(ranks.values()) + 1, bool)
@@ -68,6 +74,12 @@ class TokenBytes:
             self.known[word] = data[a:b]
 
     def of(self, text: str) -> bytes:
+        if self.special and self.specials.search(text):
+            parts = self.specials.split(text)  # texts and special tokens in turn
+            return b"".join(self.special[p] if i % 2 else self.of_plain(p) for i, p in enumerate(parts) if p)
+        return self.of_plain(text)
+
+    def of_plain(self, text: str) -> bytes:
         if " " not in text or any(c + " " in text for c in SPACES):
             return self.encode(text)
         first, *words, last = text.split(" ")
@@ -78,11 +90,11 @@ class TokenBytes:
         return b"".join([self.encode(first), *map(self.known.__getitem__, words), self.encode(" " + last)])
 
 
-def cut_documents(docs: DataFrame, rank_file: str, window: int) -> DataFrame:
+def cut_documents(docs: DataFrame, vocabulary: str, window: int) -> DataFrame:
     """The full windows and the rest of every document, with checksums and term counts."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = TokenBytes(rank_file)
+        tokens = TokenBytes(vocabulary)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             out = []
@@ -94,7 +106,7 @@ def cut_documents(docs: DataFrame, rank_file: str, window: int) -> DataFrame:
                     terms = uses = b""
                     if len(part) < 4 * window:
                         ids, counts = np.unique(np.frombuffer(data, "<u4"), return_counts=True)
-                        terms, uses = ids.astype("<u2").tobytes(), np.minimum(counts, 255).astype(np.uint8).tobytes()
+                        terms, uses = ids.astype("<u2").tobytes(), counts.astype("<u4").tobytes()
                     out.append((doc_id, start, len(part) // 4, zlib.crc32(part), total, terms, uses))
             frame = pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens",
                                                "terms", "uses"])
@@ -126,56 +138,69 @@ def term_rarity(pieces: DataFrame) -> tuple[np.ndarray, float]:
 
 
 class Shard:
-    """An inverted index over the rests of one shard."""
+    """An inverted index over the rests of one shard.
+
+    Rests are numbered by rising length, and so are a term's postings.  Seeds are taken
+    from the longest down, so the rests that still fit beside them are a beginning of every
+    posting list that only grows: ``ends`` marks it, and no seed looks at longer rests.
+    """
 
     def __init__(self, rows: pd.DataFrame, rarity: np.ndarray, mean_tokens: float):
+        self.rows = np.argsort(rows["length"].to_numpy(), kind="stable")
+        rows = rows.iloc[self.rows]
         self.length = rows["length"].to_numpy(np.int64)
-        terms = [np.frombuffer(t, "<u2") for t in rows["terms"]]
-        uses = np.frombuffer(b"".join(rows["uses"]), np.uint8).astype(np.float32)
-        holder = np.repeat(np.arange(len(rows), dtype=np.int32), [len(t) for t in terms])
-        flat = np.concatenate(terms) if terms else np.empty(0, np.uint16)
+        self.terms = [np.frombuffer(t, "<u2") for t in rows["terms"]]
+        uses = np.frombuffer(b"".join(rows["uses"]), "<u4").astype(np.float32)
+        holder = np.repeat(np.arange(len(rows), dtype=np.int32), [len(t) for t in self.terms])
+        flat = np.concatenate(self.terms) if self.terms else np.empty(0, np.uint16)
         size = K1 * (1 - B + B * rows["doc_tokens"].to_numpy(np.float32) / mean_tokens)
         weight = rarity[flat] * uses * (K1 + 1) / (uses + size[holder])
         order = np.argsort(flat, kind="stable")
         self.holder, self.weight = holder[order], weight[order]
-        self.bounds = np.concatenate(([0], np.cumsum(np.bincount(flat, minlength=1 << 16))))
-        self.queries = [t[np.argpartition(-rarity[t], QUERY_TERMS)[:QUERY_TERMS]] if len(t) > QUERY_TERMS else t
-                        for t in terms]
+        self.starts = np.concatenate(([0], np.cumsum(np.bincount(flat, minlength=1 << 16))))[:-1]
+        self.ends = self.starts.copy()
+        self.within = 0  # rests whose postings ``ends`` takes in
         self.unused = np.ones(len(rows), bool)
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Unused rests by falling BM25 score for the rarest terms of the seed."""
-        spans = [slice(self.bounds[t], self.bounds[t + 1]) for t in self.queries[seed].tolist()]
+    def neighbours(self, seed: int, space: int) -> np.ndarray:
+        """Unused rests of at most ``space`` ids, by falling BM25 score for all terms of the seed."""
+        while self.within < len(self.length) and self.length[self.within] <= space:
+            self.ends[self.terms[self.within]] += 1
+            self.within += 1
+        own = self.terms[seed]
+        spans = [slice(a, b) for a, b in zip(self.starts[own].tolist(), self.ends[own].tolist()) if a < b]
+        if not spans:
+            return np.empty(0, np.int64)
         near = np.concatenate([self.holder[s] for s in spans])
-        scores = np.bincount(near, np.concatenate([self.weight[s] for s in spans]), len(self.length))
-        scores[~self.unused] = 0
-        best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if len(scores) > NEIGHBOURS else np.arange(len(scores))
-        best = best[scores[best] > 0]
+        scores = np.bincount(near, np.concatenate([self.weight[s] for s in spans]), self.within)
+        best = np.flatnonzero(self.unused[:self.within] & (scores > 0))
         return best[np.argsort(-scores[best], kind="stable")]
 
-    def fill(self, window: int) -> Iterator[list[int]]:
-        """Sequences, as lists of row numbers, until every rest is used."""
-        by_length = np.argsort(self.length, kind="stable")
-        for seed in by_length[::-1].tolist():
+    def fill(self, window: int) -> Iterator[np.ndarray]:
+        """Sequences, as row numbers, until every rest is used."""
+        waiting = np.arange(len(self.length))
+        for seed in waiting[::-1].tolist():
             if not self.unused[seed]:
                 continue
-            self.unused[seed] = False
             members, space = [seed], window - int(self.length[seed])
-            for other in self.neighbours(seed).tolist() if space else ():
+            self.unused[seed] = False
+            for other in self.neighbours(seed, space).tolist() if space else ():
                 if self.length[other] <= space:
                     self.unused[other] = False
                     members.append(other)
                     space -= int(self.length[other])
+                    if not space:
+                        break
             while space:
-                by_length = by_length[self.unused[by_length]]
-                fits = int(np.searchsorted(self.length[by_length], space, "right"))
+                waiting = waiting[self.unused[waiting]]
+                fits = int(np.searchsorted(self.length[waiting], space, "right"))
                 if not fits:
                     break
-                other = int(by_length[fits - 1])
+                other = int(waiting[fits - 1])
                 self.unused[other] = False
                 members.append(other)
                 space -= int(self.length[other])
-            yield members
+            yield self.rows[members]
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = 2048, id_col: str = "doc_id",
@@ -188,9 +213,9 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = 2048,
     are not read; an empty table gives an empty table.  A sequence shorter than the
     window is padded by its reader.
     """
-    rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    pieces = written(cut_documents(rows, rank_file, window), "token-pieces")
+    pieces = written(cut_documents(rows, vocabulary, window), "token-pieces")
     rarity, mean_tokens = term_rarity(pieces)
 
     def topic(terms: pd.Series) -> pd.Series:
