@@ -21,6 +21,8 @@ Q = 10
 BASE = 0x9E3779B1
 FILTER_SHIFT = 10
 BLOCK_CHARS = 2_000_000
+HITS_AT_ONCE = 2_000_000
+BAG = 256  # characters are counted by their code modulo this
 LEAK_TYPE = "array<struct<item_id:long,edits:int,start:int,length:int>>"
 
 
@@ -92,6 +94,32 @@ class PassageIndex:
         self.filter = np.zeros(2**32 >> FILTER_SHIFT, bool)
         self.filter[self.hashes >> FILTER_SHIFT] = True
         self.longest = int(lengths.max(initial=0))
+        self.bags = [np.bincount(c % BAG, minlength=BAG).astype(np.int32) for c in self.codes]
+
+    def band_counts(self, at: np.ndarray, first: np.ndarray, many: np.ndarray, shift: int,
+                    span: int) -> tuple[np.ndarray, np.ndarray]:
+        """Shared q-grams in each diagonal band, as keys item * ``span`` + band and their counts.
+
+        The q-gram at text position ``at`` is number ``first`` and following of the index,
+        ``many`` times.  A repetitive text shares each with many places, so hits are
+        counted in bounded portions.
+        """
+        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        portion = np.cumsum(many) // HITS_AT_ONCE
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(portion)) + 1):
+            n = many[part]
+            hit = np.repeat(first[part] - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
+            item, diagonal = self.item[hit], np.repeat(at[part], n) - self.place[hit]
+            own, own_counts = np.unique(item * span + (diagonal + shift) // (self.budget[item] + 1), return_counts=True)
+            if len(keys):
+                own, merged = np.unique(np.concatenate([keys, own]), return_inverse=True)
+                own_counts = np.bincount(merged, np.concatenate([counts, own_counts])).astype(np.int64)
+            keys, counts = own, own_counts
+        return keys, counts
+
+    def missing(self, item: int, region: np.ndarray) -> int:
+        """How many characters of a passage a region lacks: each takes an edit at least."""
+        return int(np.maximum(self.bags[item] - np.bincount(region % BAG, minlength=BAG), 0).sum())
 
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(item_id, edits, start, length) of the best occurrence of each passage found."""
@@ -104,12 +132,9 @@ class PassageIndex:
         at, first, many = at[same], self.first[known[same]], self.many[known[same]]
         if not len(at):
             return []
-        hit = np.repeat(first - np.concatenate(([0], np.cumsum(many)[:-1])), many) + np.arange(many.sum())
-        item, diagonal = self.item[hit], np.repeat(at, many) - self.place[hit]
         shift = self.longest
-        band = (diagonal + shift) // (self.budget[item] + 1)
         span = len(codes) + 2 * shift + 2
-        keys, counts = np.unique(item * span + band, return_counts=True)
+        keys, counts = self.band_counts(at, first, many, shift, span)
         following = np.searchsorted(keys, keys + 1)
         beside = np.where(keys[np.minimum(following, len(keys) - 1)] == keys + 1,
                           counts[np.minimum(following, len(keys) - 1)], 0)
@@ -122,6 +147,8 @@ class PassageIndex:
             low, high = b * (k + 1) - shift - k, (b + 2) * (k + 1) - 1 - shift + k
             start = max(0, low)
             found = text.find(self.texts[i], start, high + len(self.texts[i]) + 1)
+            if found < 0 and self.missing(i, codes[start:max(start, high + len(self.codes[i]) + 2)]) > k:
+                continue
             edits = 0 if found >= 0 else banded_edits(self.codes[i], codes, low, high, k)
             if edits is not None and (i not in best or edits < best[i][0]):
                 best[i] = (edits, found if found >= 0 else start)

@@ -25,6 +25,10 @@ def trigrams(text: str | None) -> np.ndarray | None:
     codes = np.frombuffer(f" {text or ''} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     low = np.minimum(codes, len(LETTERS) - 1)
     codes = np.where(codes < len(LETTERS), LETTERS[low], codes)
+    high = np.flatnonzero(codes >= len(LETTERS))
+    if len(high):
+        found, at = np.unique(codes[high], return_inverse=True)
+        codes[high] = np.where([chr(c).isalpha() for c in found.tolist()], found, 32)[at]
     if (codes == 32).all():
         return None
     codes = codes[np.append(True, (codes[1:] != 32) | (codes[:-1] != 32))]

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,13 @@ def test_odd_rows(spark, documents):
     assert sorted(r.doc_id for r in drop_leaking(docs, benchmark).collect()) == [2, 3, 4]
     assert benchmark_leaks(docs, benchmark.filter(F.lit(False))).count() == 0
     assert drop_leaking(docs.filter(F.lit(False)), benchmark).count() == 0
+
+
+def test_a_repetitive_text_is_searched_in_bounded_memory():
+    passages = [(i, f"{'-' * 25} passage number {i} between two lines of the same sign {'-' * 25}") for i in range(3)]
+    index = PassageIndex(passages, 0.08)
+    tracemalloc.start()
+    found = index.search("-" * 100_000 + passages[1][1].replace("between", "betwen") + "-" * 100_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {item: edits for item, edits, _, _ in found}[1] == 1 and peak < 300_000_000

@@ -66,9 +66,12 @@ def test_languages_are_told_apart_and_odd_rows_are_und(spark, documents):
     english = "the weather is good and they think that this will be the best of all days "
     german = "das wetter ist schön und sie denken dass dies der beste von allen tagen sein wird "
     rows = [(i, (english, german)[i % 2] * (1 + i % 3) + str(i), ("en", "de")[i % 2]) for i in range(60)]
-    docs = documents([*rows, (100, None, "en"), (101, "123 ...", "de"), (102, "und sie denken", None)])
+    docs = documents([*rows, (100, None, "en"), (101, "123 ...", "de"),
+                      *((200 + i, t, "en") for i, t in enumerate(["😀😀", "。、！", "１２３", "\u200b \ufeff", ""])),
+                      (102, "und sie denken", None)])
     got = {r.doc_id: r for r in language_id.predicted_languages(docs).collect()}
     assert all(got[i].lang_pred == ("en", "de")[i % 2] for i in range(60))
+    assert all(got[i].lang_pred == "und" for i in range(200, 205))
     assert got[100].lang_pred == got[101].lang_pred == "und" and got[102].lang_pred == "de"
     assert any(r.held_out for r in got.values()) and all(0 <= r.score <= 1 for r in got.values())
     assert language_id.predicted_languages(docs.filter("lang is null")).first().lang_pred == "und"
