@@ -7,6 +7,9 @@ One linear scan finds the run with the highest sum, which is the article.  Eleme
 never belong to it, like scripts, forms or reader comments, are left out before.  An
 element that only its class, id or role calls so stays, at a cost, when it holds nearly
 all of the page's text: it wraps the article, like a "content has-sidebar".
+
+Where a page marks its article itself, the tags inside cost nothing and no run crosses its
+edges.  So links, lists, tables and figures never cut a marked article short.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea)\b.*?(?:</\1\s*>|\Z)"
-                 r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^<>]*)>|<[!?][^>]*>", re.S | re.I)
+                 r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 # Elements outside any article, and words in class, id or role that say so.
 LEFT_OUT = {"head", "nav", "footer", "aside", "form", "button", "select", "iframe", "svg", "dialog", "menu"}
 BOILERPLATE = re.compile(
@@ -33,6 +36,13 @@ BOILERPLATE = re.compile(
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
           "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Elements whose end tag may be missing, and the tags that then end them: beginnings of others
+# like them, and ends of what holds them.  A paragraph ends at any block's beginning or end.
+BLOCKS = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1",
+          "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
+ENDED_BY = {"p": (BLOCKS, set()), "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
+            "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th", "tr"}, {"table"}), "th": ({"td", "th", "tr"}, {"table"}),
+            "tr": ({"tr"}, {"table"})}
 DEFAULT_COST = 3.0
 WRAPPER_COST = 20.0
 # How many times the words outside it an element must hold to be a wrapper.
@@ -42,13 +52,13 @@ WRAPPER_SHARE = 4
 def tokens(page: str | None, wrappers: set[int], named: Counter) -> Iterator[tuple[str, str]]:
     """The page's tags as (name, "") and texts between them as ("", text), without left-out elements.
 
-    A left-out element ends with its own closing tag; one that is never closed ends
-    where an article begins or the page ends.  Elements left out for their attributes
+    A left-out element ends with its own closing tag, or where HTML lets that be missing;
+    any other that is never closed ends where an article begins or the page ends.  Elements left out for their attributes
     have their words counted in ``named`` by position; those in ``wrappers`` stay, and
     so does every article outside of them.
     """
     page, at, place = page or "", 0, -1
-    skipped, depth, articles = "", 0, 0
+    skipped, depth, articles, holders = "", 0, 0, 0
     for m in TAG.finditer(page):
         if not skipped and m.start() > at:
             yield "", page[at:m.start()]
@@ -60,13 +70,18 @@ def tokens(page: str | None, wrappers: set[int], named: Counter) -> Iterator[tup
             continue
         closing = bool(m[2])
         if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
+            peers, holding = ENDED_BY.get(skipped, ((), ()))
+            if name == skipped and not (peers and holders):
+                depth += -1 if closing else 0 if peers else 1
+            elif name in holding:
+                holders += -1 if closing else 1
+            implied = peers and (holders < 0 or holders == 0 and (
+                name in peers if not closing else skipped == "p" and name not in INLINE | {"p"}))
             if depth == 0:
                 skipped, place = "", -1
                 continue
-            if (name not in ("article", "main", "body") or closing or skipped == name
-                    or name == "article" and BOILERPLATE.search(m[4])):  # a reader's comment, for example
+            if not implied and (name not in ("article", "main", "body") or closing or skipped == name
+                                or name == "article" and BOILERPLATE.search(m[4])):  # a reader's comment, for example
                 continue
             skipped, place = "", -1
         if name == "article":
@@ -77,7 +92,7 @@ def tokens(page: str | None, wrappers: set[int], named: Counter) -> Iterator[tup
             if called and m.start() in wrappers:
                 yield "wrapper", ""
             elif outside or called:
-                skipped, depth, place = name, 1, m.start() if called else -1
+                skipped, depth, holders, place = name, 1, 0, m.start() if called else -1
                 yield "br", ""
                 continue
         yield ("/" if closing else "") + name, ""
@@ -103,16 +118,29 @@ def page_parts(page: str | None) -> list[tuple[str, str]]:
 
 
 def main_text(page: str | None, costs: dict[str, float]) -> str:
-    """Text of the run with the highest score; of equal runs, the first and longest."""
+    """Text of the run with the highest score; of equal runs, the first and longest.
+
+    A run in an article that the page marks comes first, unless one outside is several
+    times as good: then the marked articles are teasers.
+    """
     parts = page_parts(page)
-    best = total = 0.0
-    start, span = 0, (0, 0)
+    total, start, articles = 0.0, 0, 0
+    best = {False: (0.0, (0, 0)), True: (0.0, (0, 0))}  # outside and inside of articles
     for i, (tag, text) in enumerate(parts):
-        total += len(text.split()) if not tag else -costs.get(tag, WRAPPER_COST if tag == "wrapper" else DEFAULT_COST)
+        if tag in ("article", "/article"):
+            before, articles = articles, max(0, articles + (1 if tag == "article" else -1))
+            if not (before and articles):  # the edge of an outermost article
+                total, start = 0.0, i + 1
+                continue
+        if not tag:
+            total += len(text.split())
+        elif not articles:
+            total -= costs.get(tag, WRAPPER_COST if tag == "wrapper" else DEFAULT_COST)
         if total <= 0:
             total, start = 0.0, i + 1
-        elif total > best:
-            best, span = total, (start, i + 1)
+        elif total > best[articles > 0][0]:
+            best[articles > 0] = total, (start, i + 1)
+    span = max(best[True], (best[False][0] / WRAPPER_SHARE, best[False][1]))[1]
     pieces = [text if not tag else "" if tag.lstrip("/") in INLINE else " " for tag, text in parts[slice(*span)]]
     return " ".join(html.unescape("".join(pieces)).split())
 
@@ -161,7 +189,8 @@ def text_column(page: Column, costs: dict[str, float]) -> Column:
 def extracted_pages(pages: DataFrame, max_pages: int = 5000) -> DataFrame:
     """Per row of ``pages``: page_id, url, text (empty if there is none) and n_chars.
 
-    Null and empty pages have no text; repeated rows each give a row.
+    Null and empty pages have no text; repeated rows each give a row; an empty table gives
+    an empty table.
     """
     costs = tag_costs(pages, max_pages=max_pages)
     return (pages.select("page_id", "url", text_column(F.col("html"), costs).alias("text"))

@@ -17,7 +17,7 @@ def test_only_the_article_is_left(spark):
     got = content_region.extracted_pages(pages).collect()
     want = "Heading First bold & plain text. One. Last words here, at the end of the text."
     assert [(r.page_id, r.text) for r in sorted(got, key=lambda r: r.page_id)] == [
-        (1, want), (1, want), (2, ""), (3, ""), (4, "cut off <b")]
+        (1, want), (1, want), (2, ""), (3, ""), (4, "cut off")]
     assert all(r.n_chars == len(r.text) for r in got)
     assert content_region.extracted_pages(pages.limit(0)).count() == 0
 
@@ -34,6 +34,25 @@ def test_an_article_is_kept_whatever_its_classes_mention():
         assert content_region.main_text(page, {"p": 0.01, "/p": 0.01}) == text.strip(), page
 
 
+def test_nothing_of_an_article_is_lost():
+    # made-up article texts; tags cost as much as on pages that have them in menus only
+    costs = dict.fromkeys(["a", "/a", "ul", "/ul", "li", "/li", "table", "/table", "tr", "td", "figure", "/figure", "img"], 9.0)
+    for inside, want in {
+        '<h1>Short</h1><figure><img src="x"><figcaption>A dog</figcaption></figure><p>Text.</p>': "Short A dog Text.",
+        '<p>See <a href="/x">this</a> one.</p><ul><li>One<li>Two</ul><p>End.</p>': "See this one. One Two End.",
+        '<table><tr><td>A<td>B<tr><td>C</table>Z': "A B C Z",
+        '<p class="notice">We use cookies<p>First.</p><p>Second.</p>': "First. Second.",
+        '<p class="notice">We use <b>cookies</b><div>First.</div>': "First.",
+        '<ul><li class="ad">Buy<ul><li>now</ul><li>Keep</ul>this': "Keep this",
+        '<table><tr><td class="ad">Buy<table><tr><td>now</table><td>Keep</table>this': "Keep this",
+        '<div><p class="ad">Buy</div>Keep': "Keep",
+        '<a title="a > b" href=x>One</a> <img alt=\'x <p> y\'>two': "One two",
+        '1 < 2 and <b title="it\'s">3</b> > 2': "1 < 2 and 3 > 2",
+    }.items():
+        page = f"<body><nav>Menu</nav><article>{inside}</article><div>Other stories.</div></body>"
+        assert content_region.main_text(page, costs) == want
+
+
 def test_archived_pages_come_back_through_the_index(spark, monkeypatch):
     monkeypatch.setattr(web_archive, "BLOCK_LINES", 3)
     rows = [(i, f"http://host{i % 3}.example.com/p?q={i % 4}", f"<p>page {i % 7}\r\n\r\n</p>") for i in range(40)]
