@@ -129,9 +129,10 @@ def stripes(docs: DataFrame, size: int, frequent: np.ndarray | None, block_words
 
 
 def merged(counted: DataFrame) -> DataFrame:
-    """Stripes merged entry by entry: (lang, prefix, word, uses)."""
-    entries = counted.select("lang", "prefix", F.inline(F.arrays_zip("words", "counts")))
-    return entries.groupBy("lang", "prefix", F.col("words").alias("word")).agg(F.sum("counts").alias("uses"))
+    """Stripes merged entry by entry: (lang, phrase, uses), a phrase being a prefix and its next word."""
+    entries = counted.select("lang", F.nullif("prefix", F.lit("")).alias("prefix"), F.inline(F.arrays_zip("words", "counts")))
+    return (entries.select("lang", F.concat_ws(" ", "prefix", "words").alias("phrase"), "counts")
+            .groupBy("lang", "phrase").agg(F.sum("counts").alias("uses")))
 
 
 def frequent_bits(phrases: DataFrame) -> np.ndarray:
@@ -153,12 +154,11 @@ def frequent_bits(phrases: DataFrame) -> np.ndarray:
 
 
 def frequent_phrases(docs: DataFrame, longest: int, min_uses: int, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """(lang, prefix, phrase, size, uses) of all phrases up to ``longest`` words with ``min_uses`` or more uses."""
+    """(lang, phrase, size, uses) of all phrases up to ``longest`` words with ``min_uses`` or more uses."""
     found, frequent = [], None
     for size in range(1, longest + 1):
-        phrase = F.concat_ws(" ", F.nullif("prefix", F.lit("")), "word")
         level = written(merged(stripes(docs, size, frequent, block_words)).filter(F.col("uses") >= min_uses)
-                        .select("lang", "prefix", phrase.alias("phrase"), F.lit(size).alias("size"), "uses"),
+                        .select("lang", "phrase", F.lit(size).alias("size"), "uses"),
                         f"phrases-of-{size}")
         found.append(level)
         if size < longest:
@@ -187,9 +187,8 @@ def collocations(docs: DataFrame, longest: int = 5, min_uses: int = 100, top: in
     words = texts.select("lang", F.regexp_count("text", F.lit(r"[^ \t.,;:!?\x0A-\x0D]+")).alias("words"))
     totals = words.groupBy("lang").agg(F.sum("words").cast("decimal(20,0)").alias("n"))
 
-    after_first = F.expr("substr(phrase, instr(phrase, ' ') + 1)")
-    inside = F.explode(F.array("prefix", after_first)).alias("phrase")
-    longer = phrases.filter("size > 2").select("lang", inside, "uses").groupBy("lang", "phrase").agg(
+    inside = F.explode(F.expr("array(substring_index(phrase, ' ', size - 1), substring_index(phrase, ' ', 1 - size))"))
+    longer = phrases.filter("size > 2").select("lang", inside.alias("phrase"), "uses").groupBy("lang", "phrase").agg(
         F.max("uses").alias("most"))
     kept = (phrases.filter("size > 1").join(longer, ["lang", "phrase"], "left")
             .filter(F.col("most").isNull() | (F.col("most") * 100 < F.col("uses") * contained_percent)))

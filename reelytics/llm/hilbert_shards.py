@@ -9,6 +9,8 @@ on any of the dimensions.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -48,9 +50,13 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def text_rank(column: Column) -> Column:
-    """A number that orders texts by their first seven bytes; null comes first."""
-    digits = F.substring(F.rpad(F.hex(column), 14, "0"), 1, 14)
+def text_rank(column: Column, least: str | None, greatest: str | None) -> Column:
+    """A number that orders texts by their first seven bytes after what all have in common; null comes first.
+
+    ``least`` and ``greatest`` are the column's extremes: all values begin as both do.
+    """
+    common = len(os.path.commonprefix([(t or "").encode("utf-8", "surrogatepass") for t in (least, greatest)]))
+    digits = F.substring(F.rpad(F.hex(column), 2 * common + 14, "0"), 2 * common + 1, 14)
     return F.coalesce(F.conv(digits, 16, 10).cast("long"), F.lit(-1))
 
 
@@ -77,12 +83,13 @@ def shard_rows(docs: DataFrame, shards: int = 16) -> DataFrame:
     about ``GROUP_ROWS`` rows by a hash of the id, so a cell that holds most rows is
     numbered by many tasks; only the groups' sizes are added up in order.  Null texts count
     as empty, null sources and languages come first in their dimension, repeated rows
-    each get a slot.
+    each get a slot, an empty table gives an empty table.
     """
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("long") + 1
-    total = docs.count()
-    curve = curve_column(docs, [text_rank(F.col("source")), text_rank(F.col("lang")), size])
+    seen = docs.agg(F.count("*"), *[f(c) for c in ("source", "lang") for f in (F.min, F.max)]).first()
+    total = seen[0]
+    curve = curve_column(docs, [text_rank(F.col("source"), *seen[1:3]), text_rank(F.col("lang"), *seen[3:5]), size])
     groups = max(1, total // GROUP_ROWS)
     rows = written(docs.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), curve.alias("curve"),
                                F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("part")), "curve-rows")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +36,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def private_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with surrogates for personal data and secrets."""
-    return surrogates.with_surrogates(table(spark, folder, "documents"),
-                                      os.environ.get("SURROGATE_KEY", "surrogates"))
+    return surrogates.with_surrogates(table(spark, folder, "documents"), surrogates.surrogate_key())
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -154,8 +154,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                   fingerprint_column(F.col(text_col), shingle_words).alias("fp")), "fingerprints")
     first = (prints.join(fingerprint_groups(prints, max_distance), "fp").groupBy("group")
              .agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*"))
-    first = first.select(F.col("doc_id").alias("_first_id"), F.col("text_hash").alias("_first_hash"))
-    kept = (named.withColumn("_hash", text_hash)
-            .join(first, (F.col(id_col) == F.col("_first_id")) & (F.col("_hash") == F.col("_first_hash")), "left_semi")
-            .dropDuplicates([id_col, "_hash"]).drop("_hash"))
+    is_first = (named[id_col] == first["doc_id"]) & (F.xxhash64(named[text_col]) == first["text_hash"])
+    kept = named.join(first, is_first, "left_semi").dropDuplicates([id_col, text_col])
     return kept.unionByName(docs.filter(F.col(id_col).isNull()))

@@ -2,7 +2,7 @@
 
 A surrogate is a keyed permutation of its original: letters become letters of the
 same script and case, and where known of the same sound class; digits become digits,
-and separators stay.  Equal
+and separators stay.  No value is its own surrogate.  Equal
 values therefore get equal surrogates in every document (coreference), and different
 values of one kind and format never collide, without any table of values.  Given
 names are permuted within the known names of the same gender; a permuted name that
@@ -17,7 +17,9 @@ forms of English, French, German and Spanish texts, and in any form after a word
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+import secrets
 import sys
 import unicodedata
 from collections.abc import Callable
@@ -55,7 +57,9 @@ INTRODUCTIONS = ["[Nn]ame is", "[Nn]ame ist", "heiße", "heißt", "[Nn]om est",
 GREETINGS = ["Dear", "Liebe", "Lieber", "Cher", "Chère", "Querido", "Querida", "Estimado", "Estimada"]
 BEFORE_FULL = ["I am", "I'm", "[Nn]ame:", "[Nn]om ?:", "[Nn]ombre:", "[Cc]ontact:?", "[Pp]atient(?:in)?:", "[Cc]lient:",
                "[Ss]igned:?", "[Bb]y", "[Ii]ch bin", "[Jj]e suis", "[Ss]oy", "sagte?", "schrieb", "erklärte", "a dit",
-               "a déclaré", "dijo", "escribió", "said", "told"]
+               "a déclaré", "dijo", "escribió", "said", "told",
+               "[Aa]sk", "[Tt]ell", "[Cc]all", "[Ee]mail", "[Mm]eet", "[Tt]hanks? to", "[Ff]ragen Sie", "[Dd]emandez à",
+               "[Pp]regunte a"]
 AFTER_FULL = ["said", "says", "told", "wrote", "writes", "was born", "sagte?", "schrieb", "erklärte", "wurde geboren",
               "a dit", "a déclaré", "a écrit", "est née?", "dijo", "dice", "escribió", "nació"]
 # Words that begin a sentence before a name.
@@ -131,12 +135,28 @@ def exchangeable(char: str) -> str | None:
     return members if char in members else None
 
 
+def moved_on(values: tuple[int, int], sizes: tuple[int, int], key: bytes, *context: object) -> tuple[int, int]:
+    """The next of all pairs under ``sizes``, in an order that only the key tells.
+
+    The two halves are shifted in turn by a keyed function of each other, which gives the
+    pair's place in that order; the same steps back from the following place give its
+    successor.  All pairs form one ring, so no two share a successor and none is its own.
+    """
+    pair = list(values)
+    for r in range(ROUNDS):
+        h = r % 2
+        pair[h] = (pair[h] + keyed_number(key, *context, r, pair[1 - h])) % sizes[h]
+    pair = list(divmod((pair[0] * sizes[1] + pair[1] + 1) % (sizes[0] * sizes[1]), sizes[1]))
+    for r in reversed(range(ROUNDS)):
+        h = r % 2
+        pair[h] = (pair[h] - keyed_number(key, *context, r, pair[1 - h])) % sizes[h]
+    return pair[0], pair[1]
+
+
 def permute(text: str, key: bytes, kind: str, alphabet: str | None = None) -> str:
     """A keyed one-to-one exchange of ``text`` among all texts of its format.
 
-    The exchangeable characters form two halves; each is shifted in turn by a keyed
-    function of the other, which can be undone step by step and so never merges two texts.
-    Case and separators stay where they are and don't change the exchange: one number
+    Only a text without exchangeable characters stays as it is.  Case and separators stay where they are and don't change the exchange: one number
     written with spaces and with hyphens gets one surrogate in both forms.
     """
     lower = [small(c) for c in text]
@@ -150,9 +170,7 @@ def permute(text: str, key: bytes, kind: str, alphabet: str | None = None) -> st
         for i in own:
             values[h] = values[h] * len(sets[i]) + sets[i].index(lower[i])
             sizes[h] *= len(sets[i])
-    for r in range(ROUNDS):
-        h = r % 2
-        values[h] = (values[h] + keyed_number(key, kind, form, r, values[1 - h])) % sizes[h]
+    values = list(moved_on(values, sizes, key, kind, form))
     out = list(text)
     for h, own in enumerate(halves):
         for i in reversed(own):
@@ -206,9 +224,7 @@ class Surrogates:
             if max(parts) > 255:
                 return permute(text, self.key, kind)
             a, b = parts[0] << 8 | parts[1], parts[2] << 8 | parts[3]
-            for r in range(ROUNDS // 2):
-                a = (a + keyed_number(self.key, kind, r, b)) % 65536
-                b = (b + keyed_number(self.key, kind, -r, a)) % 65536
+            a, b = moved_on((a, b), (65536, 65536), self.key, kind)
             return f"{a >> 8}.{a & 255}.{b >> 8}.{b & 255}"
         if kind == "card":  # the issuer stays, and so does whether the last digit is right
             new = text[0] + permute(text[1:-1], self.key, kind)
@@ -268,6 +284,11 @@ class Surrogates:
         return "".join(out) + text[at:], count
 
 
+def surrogate_key() -> str:
+    """The environment's SURROGATE_KEY; without one, a new random key, which nobody will know."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def surrogate_column(text: Column, key: str) -> Column:
     """Struct (text, n_entities) of a text column with its entities replaced; null stays null."""
 
@@ -283,7 +304,8 @@ def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     """Per row of ``docs``: its id, the text with surrogates and n_entities, the number replaced.
 
     Texts without entities come back unchanged, as do null and empty ones.  ``key`` must
-    stay secret: whoever has it can compute the originals.
+    stay secret: whoever has it can compute the originals.  Repeated rows each give a row,
+    and an empty table gives an empty table.
     """
     return (docs.select(F.col(id_col), surrogate_column(F.col(text_col), key).alias("made"))
             .select(id_col, F.col("made.text").alias("text"), F.col("made.n_entities").alias("n_entities")))

@@ -18,8 +18,8 @@ def test_the_curve_visits_every_cell_by_single_steps():
 
 
 def test_shards_are_even_gapless_and_prunable(spark, documents):
-    rows = [(i, "x" * (i * 7 % 50), "en", f"s{i % 8}") for i in range(500)]
-    docs = documents([*rows, (600, None), (601, ""), (3, rows[3][1], "en", "s3")])
+    rows = [(i, "x" * (i * 7 % 50), "en", f"https://source/{i % 8}") for i in range(500)]
+    docs = documents([*rows, (600, None), (601, ""), rows[3]])
     got = hilbert_shards.shard_rows(docs, 16).toPandas()
     counts = got.groupby("shard").size()
     assert len(got) == 503 and counts.max() - counts.min() <= 1 and len(counts) == 16

@@ -122,3 +122,27 @@ def test_surrogates_never_collide():
         assert len({made.value(kind, v) for v in values}) == len(values)
     names = surrogates.FEMALE + surrogates.MALE + [a + b + "x" for a in "BCDFG" for b in "aeiou"]
     assert len({made.name(n) for n in names}) == len(names)
+
+
+def test_no_value_stays_and_none_collide():
+    # made-up values
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    replace = surrogates.Surrogates("any key")
+    names = [a.upper() + b for a in letters for b in letters]
+    changed = [replace.name(n) for n in names]
+    assert not [n for n, new in zip(names, changed) if n == new] and len(set(changed)) == len(names)
+    for kind, values in {"ip": [f"10.0.{i // 256}.{i % 256}" for i in range(3000)], "ssn": [f"000-00-{i:04d}" for i in range(3000)],
+                         "email": [f"{a}{b}@x.io" for a in letters for b in letters]}.items():
+        made = [replace.value(kind, v) for v in values]
+        assert len(set(made)) == len(values) and not [v for v, new in zip(values, made) if v == new], kind
+    text = "Dear Mr Ma, hello. Ask Priya Raman about it."
+    for key in ("surrogates", "another", "third"):
+        new, count = surrogates.Surrogates(key)(text)
+        assert count == 3 and "Ma" not in new and "Priya" not in new and "Raman" not in new
+
+
+def test_without_a_key_every_run_has_its_own(monkeypatch):
+    monkeypatch.delenv("SURROGATE_KEY", raising=False)
+    assert surrogates.surrogate_key() != surrogates.surrogate_key()
+    monkeypatch.setenv("SURROGATE_KEY", "own")
+    assert surrogates.surrogate_key() == "own"
