@@ -6,8 +6,6 @@ stage's result to the shared work folder before the next one reads it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from reelytics.llm.benchmark_leaks import drop_leaking
 from reelytics.llm.packing import pack
 from reelytics.llm.scratch import table, written
 from reelytics.llm.simhash import drop_near_duplicates
-from reelytics.llm.surrogates import surrogate_column
+from reelytics.llm.surrogates import surrogate_column, surrogate_key
 from reelytics.llm.toxicity import trained_score
 
 
@@ -36,8 +34,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def replace_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with surrogates for personal data and secrets."""
-    key = os.environ.get("SURROGATE_KEY", "surrogates")
-    text = surrogate_column(F.col("text"), key)["text"]
+    text = surrogate_column(F.col("text"), surrogate_key())["text"]
     changed = docs.withColumn("text", text)
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
 
