@@ -170,8 +170,8 @@ def overdue_open_rentals(t: RentalTables, as_of: str | None = None) -> DataFrame
     ``rental_date + rental_duration days`` lies before ``as_of`` (a
     wall-clock timestamp; by default the latest rental_date in the table).
     Per store: the number of such rentals, the oldest rental_date among
-    them, and the hours they are past due in total.  Rentals are counted per
-    film and store before anything else is joined.
+    them, and the hours they are past due in total.  Only open rentals meet
+    their copy and film.
     """
     cutoff = (F.lit(as_of).cast("timestamp_ntz") if as_of is not None
               else t.rental.agg(F.max("rental_date")).scalar())
