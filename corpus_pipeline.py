@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from reelytics.llm.benchmark_leaks import drop_leaking
 from reelytics.llm.packing import pack
-from reelytics.llm.scratch import table, written
+from reelytics.llm.scratch import table
 from reelytics.llm.simhash import drop_near_duplicates
 from reelytics.llm.surrogates import surrogate_column, surrogate_key
 from reelytics.llm.toxicity import trained_score
+from reelytics.session import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import actors, batch, catalogue, cities, decisions, films, hours, patterns, quality, rentals, revenue
+from .plans import (actors, batch, catalogue, cities, decisions, films, hours, patterns, quality, rentals, renters,
+                    revenue)
 from .session import work_dir
 from .sources.tables import RentalTables, load_typed_tables as _load_typed_tables
 from .streaming import alerts
@@ -475,6 +476,31 @@ def actor_distance(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.actor_distance(_tables(spark, folder))
 
 
+def store_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals to expect per store and category in each of the next eight weeks."""
+    return patterns.store_demand_forecast(_tables(spark, folder))
+
+
+def duplicate_renter_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Renters who hold several accounts, found by email, or by name and address."""
+    return renters.duplicate_renter_accounts(_tables(spark, folder))
+
+
+def renter_data_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Write renters and addresses without the personal data of long-gone renters; return the renters."""
+    return renters.write_without_stale_data(_tables(spark, folder), work_dir(spark, "erased-renters")).renter
+
+
+def renter_film_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten films for every renter that they have not rented yet."""
+    return renters.renter_film_suggestions(_tables(spark, folder))
+
+
+def unlinked_payment_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The rental that each payment without a rental id most likely settles."""
+    return renters.unlinked_payment_matches(_tables(spark, folder))
+
+
 def unpaid_rental_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream rentals and payments into a table of rentals unpaid for a week; return the table."""
     base = work_dir(spark, "stream-unpaid-rentals")

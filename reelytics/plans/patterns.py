@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.durations import MICROS_PER_DAY, duration_micros, wall_clock_micros
+from ..session import written
 from ..sources.tables import RentalTables
 from .common import category_links, copies
 from .decisions import GUEST_ACCOUNT
 from .quality import dedup_rentals
 
+YEAR_WEEKS = 52
+SEASON_YEARS = 3  # earlier years that the season is taken from
 WEEKS_BEFORE = 13  # a quarter, and an odd number, so that the median is one of them
 
 
@@ -142,3 +147,36 @@ WITH days AS (
 )
 SELECT store_id, day, n AS num_rentals, m AS usual_rentals, spread FROM spreads WHERE abs(n - m) > 5 * spread
 """
+
+
+def store_demand_forecast(t: RentalTables, end: dt.date | None = None, weeks: int = 8) -> DataFrame:
+    """Rentals to expect per store, category name and week, for ``weeks`` weeks from ``end`` on.
+
+    A store's weekly average of the year before is multiplied by the season: how all
+    stores' rentals in the same week of earlier years compared with the average of the year
+    before them.  Without such years the average stands alone.  ``end`` is the day of the
+    latest rental unless given; rentals from then on are not looked at.
+    """
+    end = end or t.rental.agg(F.max("rental_date").cast("date")).first()[0]
+    week = F.floor(F.datediff(F.col("rental_date").cast("date"), F.lit(end).cast("date")) / 7).cast("int")
+    rented = (dedup_rentals(t.rental.select("rental_id", "inventory_id", "rental_date")).withColumn("week", week)
+              .where("week < 0").groupBy("inventory_id", "week").agg(F.count(F.lit(1)).alias("n")))
+    stock = t.inventory.select("inventory_id", "film_id", "store_id").join(t.film, "film_id", "left_semi")
+    per_film = rented.join(stock, "inventory_id").groupBy("store_id", "film_id", "week").agg(F.sum("n").alias("n"))
+    names = category_links(t).where("category_name IS NOT NULL").distinct()
+    past = written(per_film.join(names, "film_id").groupBy("store_id", "category_name", "week")
+                   .agg(F.sum("n").alias("n")), "weekly-rentals")
+
+    first = past.agg(F.min("week")).first()[0] or -1
+    years = [y for y in range(1, SEASON_YEARS + 1) if first <= -YEAR_WEEKS * (y + 1)]
+    recent = past.where(F.col("week") >= -YEAR_WEEKS * (SEASON_YEARS + 1))  # one total for each of these weeks
+    totals = dict(recent.groupBy("week").agg(F.sum("n")).collect())
+    usual = sum(totals.get(-w, 0) for y in years for w in range(YEAR_WEEKS * y + 1, YEAR_WEEKS * (y + 1) + 1)) / YEAR_WEEKS
+    season = [sum(totals.get(w % YEAR_WEEKS - YEAR_WEEKS * y, 0) for y in years) / usual if usual else 1.0
+              for w in range(weeks)]
+
+    last_year = F.sum(F.when(F.col("week") >= -YEAR_WEEKS, F.col("n")).otherwise(0))
+    average = past.groupBy("store_id", "category_name").agg((last_year / min(YEAR_WEEKS, -first)).alias("average"))
+    return (average.select("*", F.posexplode(F.array(*map(F.lit, season))).alias("at", "season"))
+            .select("store_id", "category_name", F.date_add(F.lit(end).cast("date"), F.col("at") * 7).alias("week_start"),
+                    (F.col("average") * F.col("season")).alias("expected_rentals")))

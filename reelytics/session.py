@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production run should have: adaptive execution re-plans joins
 # from runtime sizes (broadcasting only sides measured small) and splits
@@ -63,3 +63,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path for ``purpose`` under the checkpoint directory."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new work folder and read back, with no lineage behind it."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -89,10 +89,10 @@ TABLE_COLUMNS: dict[str, tuple[Column, ...]] = {
         Column("store_id", _ID, used=False),
         Column("first_name", _STR),
         Column("last_name", _STR),
-        Column("email", _STR, used=False),
+        Column("email", _STR),
         Column("address_id", _ID),
         Column("active", _INT),
-        Column("create_date", _TS, used=False),
+        Column("create_date", _TS),
         Column("last_update", _TS, used=False),
     ),
     "rental": (

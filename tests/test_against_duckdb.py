@@ -15,7 +15,7 @@ MODULES = ["reelytics.plans.films", "reelytics.plans.actors", "reelytics.plans.r
            "reelytics.plans.cities", "reelytics.plans.hours", "reelytics.plans.rentals",
            "reelytics.plans.quality", "reelytics.plans.decisions", "reelytics.plans.batch", "reelytics.sources.tables",
            "reelytics.streaming.jobs", "reelytics.streaming.alerts", "reelytics.plans.patterns",
-           "reelytics.plans.catalogue"]
+           "reelytics.plans.catalogue", "reelytics.plans.renters"]
 
 
 def _cases():
