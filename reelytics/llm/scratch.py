@@ -1,23 +1,9 @@
-"""Intermediate tables in the shared checkpoint folder.
-
-A result that is read more than once, or that must not be computed again after
-an executor is lost, is written as Parquet to a new folder under the session's
-checkpoint directory and read back from there.
-"""
+"""Input tables of the text operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelytics.session import work_dir
-
-
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back, with no lineage behind it."""
-    path = work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
