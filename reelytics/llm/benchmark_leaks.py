@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelytics.session import written
+
 Q = 10
 BASE = 0x9E3779B1
 FILTER_SHIFT = 10
@@ -51,6 +53,7 @@ def gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
         bit = bit[:-width] * np.uint32(power) + bit[width:]
         power, width = power * power % 2**32, 2 * width
 
+
 def banded_edits(passage: np.ndarray, text: np.ndarray, low: int, high: int, budget: int) -> int | None:
     """Fewest edits that turn ``passage`` into a part of ``text``, or None if over ``budget``.
 
@@ -110,7 +113,7 @@ class PassageIndex:
             n = many[part]
             hit = np.repeat(first[part] - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
             item, diagonal = self.item[hit], np.repeat(at[part], n) - self.place[hit]
-            own, own_counts = np.unique(item * span + (diagonal + shift) // (self.budget[item] + 1), return_counts=True)
+            own, own_counts = np.unique(item * span + diagonal // (self.budget[item] + 1) + shift, return_counts=True)
             if len(keys):
                 own, merged = np.unique(np.concatenate([keys, own]), return_inverse=True)
                 own_counts = np.bincount(merged, np.concatenate([counts, own_counts])).astype(np.int64)
@@ -142,9 +145,9 @@ class PassageIndex:
         # a band and the next one cover every k + 1 neighbouring diagonals; one alone
         # at the lower end is covered with its own hits
         for key in keys[counts + beside >= self.needed[keys // span]]:
-            i, b = divmod(int(key), span)
+            i, band = divmod(int(key), span)
             k = int(self.budget[i])
-            low, high = b * (k + 1) - shift - k, (b + 2) * (k + 1) - 1 - shift + k
+            low, high = (band - shift) * (k + 1) - k, (band - shift + 2) * (k + 1) - 1 + k
             start = max(0, low)
             found = text.find(self.texts[i], start, high + len(self.texts[i]) + 1)
             if found < 0 and self.missing(i, codes[start:max(start, high + len(self.codes[i]) + 2)]) > k:
@@ -189,12 +192,6 @@ def leak_column(text: Column, block: list[tuple[int, str]], edit_share: float) -
     return leaks(text)
 
 
-def leak_columns(text: Column, benchmark: DataFrame, edit_share: float = 0.08, id_col: str = "item_id",
-                 text_col: str = "text") -> list[Column]:
-    """A leak column for each block of the benchmark."""
-    return [leak_column(text, block, edit_share) for block in passage_blocks(benchmark, id_col, text_col)]
-
-
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     edit_share: float = 0.08) -> DataFrame:
     """One row (id, item_id, edits, start, length) per benchmark passage found in a document.
@@ -203,11 +200,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     edited (fewer for passages under about 50 characters).  Letter case and the kind
     of white space are ignored.  Null and empty texts hold no passage; passages under
     ``Q`` characters are left out, since they say nothing; repeated rows each give
-    their rows; an empty benchmark gives an empty table.
+    their rows; an empty benchmark or table of documents gives an empty table.
+
+    The benchmark is searched for block by block, and what a block finds is stored before
+    the next one is loaded, so the driver never holds more than one block.
     """
-    columns = leak_columns(F.col(text_col), benchmark, edit_share)
-    found = [docs.select(F.col(id_col).alias("doc_id"), F.explode(c).alias("leak"))
-             .select(F.col("doc_id").alias(id_col), "leak.*") for c in columns]
+
+    def leaks(block: list[tuple[int, str]]) -> DataFrame:
+        leak = F.explode(leak_column(F.col(text_col), block, edit_share)).alias("leak")
+        return docs.select(F.col(id_col).alias("doc_id"), leak).select(F.col("doc_id").alias(id_col), "leak.*")
+
+    found = [written(leaks(block), "leaks") for block in passage_blocks(benchmark, "item_id", "text")]
     if not found:
         return docs.limit(0).select(F.col(id_col), *[F.lit(0).cast(t).alias(n) for n, t in (
             ("item_id", "long"), ("edits", "int"), ("start", "int"), ("length", "int"))])
@@ -216,7 +219,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                  edit_share: float = 0.08) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    for column in leak_columns(F.col(text_col), benchmark, edit_share):
-        docs = docs.filter(F.size(column) == 0)
-    return docs
+    """``docs`` without the documents that hold a benchmark passage.
+
+    The digests of their texts are stored for each block of the benchmark.  Rows without a
+    text stay; an empty benchmark leaves all.
+    """
+    digest = F.sha2(F.col(text_col), 256)
+    leaking = [written(docs.filter(F.size(leak_column(F.col(text_col), block, edit_share)) > 0)
+                       .select(digest.alias("leaking_digest")).distinct(), "leaking-texts")
+               for block in passage_blocks(benchmark, "item_id", "text")]
+    if not leaking:
+        return docs
+    found = reduce(DataFrame.unionByName, leaking)
+    return docs.join(found, digest == found["leaking_digest"], "left_anti")

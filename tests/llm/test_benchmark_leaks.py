@@ -55,6 +55,17 @@ def test_odd_rows(spark, documents):
     assert drop_leaking(docs.filter(F.lit(False)), benchmark).count() == 0
 
 
+def test_every_block_of_a_large_benchmark_is_searched(spark, documents, monkeypatch):
+    passages = [(i, f"passage number {i} says that {i * 7919} is not a prime of this test") for i in range(9)]
+    docs = documents([*[(i, f"before {text} after") for i, text in passages], (90, "clean text"), (91, None),
+                      (92, f"{passages[0][1]} and {passages[8][1]}")])
+    benchmark = spark.createDataFrame(passages, "item_id long, text string")
+    whole = {tuple(r) for r in benchmark_leaks(docs, benchmark).collect()}
+    monkeypatch.setattr("reelytics.llm.benchmark_leaks.BLOCK_CHARS", 150)
+    assert {tuple(r) for r in benchmark_leaks(docs, benchmark).collect()} == whole and len(whole) >= 11
+    assert sorted(r.doc_id for r in drop_leaking(docs, benchmark).collect()) == [90, 91]
+
+
 def test_a_repetitive_text_is_searched_in_bounded_memory():
     passages = [(i, f"{'-' * 25} passage number {i} between two lines of the same sign {'-' * 25}") for i in range(3)]
     index = PassageIndex(passages, 0.08)
