@@ -113,7 +113,8 @@ def renter_film_suggestions(t: RentalTables, k: int = 10) -> DataFrame:
                             .select(order.alias("_value"), F.lit(1).alias("_weight")), F.col("_value").asc())
              .select(F.col("_value.film_id").alias("film_id"), F.col("_upto").alias("number")))
     known = rented.join(films, "film_id").groupBy("customer_id").agg(F.collect_list("number").alias("known"))
-    open_numbers = F.array_except(F.sequence(F.lit(1).cast("bigint"), F.size("known") + F.lit(k).cast("bigint")), "known")
+    numbers = F.sequence(F.lit(1).cast("bigint"), F.size("known") + F.lit(k).cast("bigint"))
+    open_numbers = F.array_except(numbers, "known")
     return (known.select("customer_id", F.posexplode(F.slice(open_numbers, 1, k)).alias("at", "number"))
             .join(films, "number")
             .select("customer_id", (F.col("at") + 1).cast("bigint").alias("suggestion_rank"), "film_id"))
@@ -127,8 +128,8 @@ WITH fans AS (
     SELECT film_id, (SELECT count(*) FROM fans WHERE fans.film_id = film.film_id) AS num_fans
     FROM film SEMI JOIN inventory USING (film_id)
 )
-SELECT p.customer_id, row_number() OVER (PARTITION BY p.customer_id ORDER BY s.num_fans DESC, s.film_id) AS suggestion_rank,
-       s.film_id
+SELECT p.customer_id,
+       row_number() OVER (PARTITION BY p.customer_id ORDER BY s.num_fans DESC, s.film_id) AS suggestion_rank, s.film_id
 FROM (SELECT DISTINCT customer_id FROM fans) p CROSS JOIN stocked s
 WHERE (p.customer_id, s.film_id) NOT IN (SELECT (customer_id, film_id) FROM fans)
 QUALIFY suggestion_rank <= 10
@@ -145,13 +146,16 @@ def unlinked_payment_matches(t: RentalTables, days: int = 30) -> DataFrame:
         return df.where(F.col("customer_id") != GUEST_ACCOUNT)
 
     unpaid = (of_one_renter(t.rental).join(t.payment.select("rental_id"), "rental_id", "left_anti")
-              .select("customer_id", F.col("rental_date").alias("at"), F.struct("rental_date", "rental_id").alias("rental")))
+              .select("customer_id", F.col("rental_date").alias("at"),
+                      F.struct("rental_date", "rental_id").alias("rental")))
     loose = of_one_renter(t.payment.where("rental_id IS NULL")).select(
-        "customer_id", F.col("payment_date").alias("at"), F.struct("payment_id", "amount", "payment_date").alias("payment"))
+        "customer_id", F.col("payment_date").alias("at"),
+        F.struct("payment_id", "amount", "payment_date").alias("payment"))
     in_time = Window.partitionBy("customer_id").orderBy("at", F.col("payment").isNotNull(), "rental.rental_id")
     before = F.last("rental", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     recent = F.col("before.rental_date") >= F.col("at") - F.expr(f"INTERVAL '{int(days)}' DAY")
-    return (unpaid.unionByName(loose, allowMissingColumns=True).withColumn("before", before).where("payment IS NOT NULL")
+    both = unpaid.unionByName(loose, allowMissingColumns=True)
+    return (both.withColumn("before", before).where("payment IS NOT NULL")
             .select("payment.payment_id", "customer_id", "payment.amount", "payment.payment_date",
                     F.when(recent, F.col("before.rental_id")).alias("matched_rental_id")))
 
