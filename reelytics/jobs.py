@@ -361,24 +361,24 @@ def streaming_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame
     """Stream payments into running revenue per category name; return the current totals."""
     base = work_dir(spark, "stream-revenue")
     streams.run_to_end(streams.start_revenue_by_category(
-        spark, _tables(spark, folder), _landed(folder, "payment"), f"{base}/changes", f"{base}/checkpoint"))
-    return streams.current_totals(spark, f"{base}/changes", ["name"], ["revenue"])
+        spark, _tables(spark, folder), _landed(folder, "payment"), f"{base}/checkpoint"))
+    return streams.revenue_by_category_snapshot(spark, f"{base}/checkpoint")
 
 
 def streaming_rentals_per_actor(spark: SparkSession, folder: str) -> DataFrame:
     """Stream rentals into running rental counts per actor name; return the current totals."""
     base = work_dir(spark, "stream-actor-rentals")
     streams.run_to_end(streams.start_rentals_per_actor(
-        spark, _tables(spark, folder), _landed(folder, "rental"), f"{base}/changes", f"{base}/checkpoint"))
-    return streams.rentals_per_actor_snapshot(spark, f"{base}/changes")
+        spark, _tables(spark, folder), _landed(folder, "rental"), f"{base}/checkpoint"))
+    return streams.rentals_per_actor_snapshot(spark, f"{base}/checkpoint")
 
 
 def streaming_rental_hours_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Stream rentals into running rental hours per city segment and category; return the totals."""
     base = work_dir(spark, "stream-segment-hours")
     streams.run_to_end(streams.start_rental_hours_by_segment(
-        spark, _tables(spark, folder), _landed(folder, "rental"), f"{base}/changes", f"{base}/checkpoint"))
-    return streams.rental_hours_by_segment_snapshot(spark, f"{base}/changes")
+        spark, _tables(spark, folder), _landed(folder, "rental"), f"{base}/checkpoint"))
+    return streams.rental_hours_by_segment_snapshot(spark, f"{base}/checkpoint")
 
 
 def overdue_rentals_by_category(spark: SparkSession, folder: str) -> DataFrame:

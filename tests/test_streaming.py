@@ -4,6 +4,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import duck, norm, rows_of, same_bag
 from reelytics import RentalTables, jobs
@@ -89,35 +90,35 @@ def test_daily_rentals_restart(spark, ordered, scratch):
 def test_revenue_by_category_restart(spark, odd, scratch):
     t = RentalTables.load(spark, odd)
     landing, rest = staged(odd, "payment", scratch)
-    changes, ckpt = os.path.join(scratch, "changes"), os.path.join(scratch, "ckpt")
-    streams.run_to_end(streams.start_revenue_by_category(spark, t, landing, changes, ckpt, max_files_per_trigger=1))
+    ckpt = os.path.join(scratch, "ckpt")
+    streams.run_to_end(streams.start_revenue_by_category(spark, t, landing, ckpt, max_files_per_trigger=1))
     rest()
-    streams.run_to_end(streams.start_revenue_by_category(spark, t, landing, changes, ckpt, max_files_per_trigger=1))
-    got = rows_of(streams.current_totals(spark, changes, ["name"], ["revenue"]))
+    streams.run_to_end(streams.start_revenue_by_category(spark, t, landing, ckpt, max_files_per_trigger=1))
+    got = rows_of(streams.revenue_by_category_snapshot(spark, ckpt))
     assert same_bag(got, expected(odd, streams.STREAMING_REVENUE_BY_CATEGORY_SQL))
 
 
 def test_rentals_per_actor_restart(spark, odd, scratch):
     t = RentalTables.load(spark, odd)
     landing, rest = staged(odd, "rental", scratch)
-    changes, ckpt = os.path.join(scratch, "changes"), os.path.join(scratch, "ckpt")
-    streams.run_to_end(streams.start_rentals_per_actor(spark, t, landing, changes, ckpt, max_files_per_trigger=1))
+    ckpt = os.path.join(scratch, "ckpt")
+    streams.run_to_end(streams.start_rentals_per_actor(spark, t, landing, ckpt, max_files_per_trigger=1))
     rest()
-    streams.run_to_end(streams.start_rentals_per_actor(spark, t, landing, changes, ckpt, max_files_per_trigger=1))
-    got = rows_of(streams.rentals_per_actor_snapshot(spark, changes))
+    streams.run_to_end(streams.start_rentals_per_actor(spark, t, landing, ckpt, max_files_per_trigger=1))
+    got = rows_of(streams.rentals_per_actor_snapshot(spark, ckpt))
     assert same_bag(got, expected(odd, streams.STREAMING_RENTALS_PER_ACTOR_SQL))
 
 
 def test_rental_hours_by_segment_restart(spark, odd, scratch):
     t = RentalTables.load(spark, odd)
     landing, rest = staged(odd, "rental", scratch)
-    changes, ckpt = os.path.join(scratch, "changes"), os.path.join(scratch, "ckpt")
-    streams.run_to_end(streams.start_rental_hours_by_segment(spark, t, landing, changes, ckpt,
+    ckpt = os.path.join(scratch, "ckpt")
+    streams.run_to_end(streams.start_rental_hours_by_segment(spark, t, landing, ckpt,
                                                              max_files_per_trigger=1))
     rest()
-    streams.run_to_end(streams.start_rental_hours_by_segment(spark, t, landing, changes, ckpt,
+    streams.run_to_end(streams.start_rental_hours_by_segment(spark, t, landing, ckpt,
                                                              max_files_per_trigger=1))
-    got = rows_of(streams.rental_hours_by_segment_snapshot(spark, changes))
+    got = rows_of(streams.rental_hours_by_segment_snapshot(spark, ckpt))
     assert same_bag(got, expected(odd, streams.STREAMING_RENTAL_HOURS_BY_SEGMENT_SQL))
 
 
@@ -150,25 +151,36 @@ def test_a_lookup_has_one_file_per_bucket(spark):
         lookups.drop()
 
 
-def test_the_change_log_stays_small_and_takes_replays(spark, scratch):
-    path = os.path.join(scratch, "changes")
-
-    def batch(i):
-        return spark.createDataFrame([(None if i % 7 == 0 else f"k{i % 7}", i), (f"once{i}", i)], "name string, n long")
-
-    def current(last):
-        want = {(f"once{i}", i) for i in range(last + 1)}
-        want |= {(None if i % 7 == 0 else f"k{i % 7}", i) for i in range(max(0, last - 6), last + 1)}
-        got = [tuple(r) for r in streams.current_totals(spark, path, ["name"], ["n"]).collect()]
-        assert len(got) == len(want) and set(got) == want
-
-    log = streams.ChangeLog(path, ["name"], merge_after=3)
-    for i in range(14):
-        log.write_batch(batch(i), i)
-        current(i)
-        assert len([f for f in os.listdir(path) if f.startswith("batch_id=")]) <= 4
-    for stop in (14, 15, 16, 17):  # each run ends before its last batch is committed; the next one replays it
-        log = streams.ChangeLog(path, ["name"], merge_after=1)
-        for i in range(stop - 1, stop + 1):
-            log.write_batch(batch(i), i)
-            current(i)
+@pytest.fixture
+def few_versions(spark):
+    """Let Spark keep two versions of a stream's state, and clean up after every batch."""
+    settings = {"spark.sql.streaming.minBatchesToRetain": "2", "spark.sql.streaming.stateStore.minDeltasForSnapshot": "2",
+                "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_totals_of_many_short_runs_stay_small_and_take_replays(spark, scratch, few_versions):
+    landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+
+    def run():
+        rows = spark.readStream.schema("name string, n long").parquet(landing)
+        streams.run_to_end(streams.start_totals(rows.groupBy("name").agg(F.sum("n").alias("n")), ckpt, True))
+        state = streams.totals_state(spark, ckpt, "name").select("name", "value.sum")
+        return {name: n for name, n in state.collect()}
+
+    sizes = []
+    for i in range(16):
+        spark.createDataFrame([("all", i), (None, 1), (f"once{i % 3}", i)], "name string, n long").coalesce(1).write.mode(
+            "append").parquet(landing)
+        want = {"all": sum(range(i + 1)), None: i + 1} | {f"once{k}": sum(range(k, i + 1, 3)) for k in range(min(i, 2) + 1)}
+        assert run() == want
+        if i % 3 == 0:  # as if the run had been lost before it could commit its batch
+            for name in (f"{i}", f".{i}.crc"):
+                os.remove(os.path.join(ckpt, "commits", name))
+            assert run() == want
+        sizes.append(sum(len(files) for _, _, files in os.walk(os.path.join(ckpt, "state"))))
+    assert max(sizes[8:]) <= max(sizes[:8])
