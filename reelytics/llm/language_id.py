@@ -137,7 +137,7 @@ def predicted_languages(docs: DataFrame, centroids: int = 4, sample_rows: int =
 
     Learned from the text and lang of rows not held out; null languages are left out.
     Null texts and texts without a letter are ``und``, as is everything when no row has
-    a language.
+    a language.  Repeated rows each give a row, and an empty table gives an empty table.
     """
     known = docs.select("doc_id", "text", "lang").filter("lang is not null").filter(~held_out(F.col("doc_id")))
     rarity = trigram_rarity(known)

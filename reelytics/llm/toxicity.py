@@ -313,7 +313,11 @@ def trained_score(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) ->
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Per row of ``docs``: doc_id, held_out, score and predicted (1 from a score of 0.5)."""
+    """Per row of ``docs``: doc_id, held_out, score and predicted (1 from a score of 0.5).
+
+    Null and empty texts get the base score; repeated rows each give a row; an empty table
+    gives an empty table.
+    """
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                          trained_score(docs, labels, max_rows).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -4,7 +4,8 @@ Pages are written as WARC files, one compressed member per record, so a record c
 read by its byte range.  A page whose payload was seen before becomes a revisit record.
 The capture index lists every record under its reversed-host URL key.  Sorted entries
 are stored in compressed blocks; a sparse directory keeps each block's first key.  A
-lookup searches the directory by bisection, reads one block, and then one record.
+lookup searches the directory by bisection, reads one block, and then one record.  It
+takes the key of one capture, or that of a URL for all of its captures.
 """
 
 from __future__ import annotations
@@ -35,16 +36,20 @@ ENTRY = "key string, file string, offset long, length long"
 CAPTURE = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, html string"
 
 
-def url_key(url: str | None, page_id: int | None) -> str:
-    """Reversed host, path and query, then the page's id: ``com,example,www)/a?b 0...7``."""
+def url_key(url: str | None) -> str:
+    """Reversed host, path and query, without white space: ``com,example,www)/a?b``."""
     try:
         parts = urlsplit((url or "").strip().lower())
         host = ",".join(reversed((parts.hostname or "").split(".")))
         rest = f"{parts.path or '/'}{'?' + parts.query if parts.query else ''}"
     except ValueError:  # not a URL; kept as it is
         host, rest = "", (url or "").lower()
-    clean = re.sub(r"\s", "%20", f"{host}){rest}")
-    return f"{clean} {-1 if page_id is None or pd.isna(page_id) else int(page_id):020d}"
+    return re.sub(r"\s", "%20", f"{host}){rest}")
+
+
+def capture_key(url: str | None, page_id: int | None) -> str:
+    """The URL's key, then the page's id: ``com,example,www)/a?b 0...7``."""
+    return f"{url_key(url)} {-1 if page_id is None or pd.isna(page_id) else int(page_id):020d}"
 
 
 def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -113,7 +118,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 refers_to = None if own is None or own == first else int(first)
                 data = gzip.compress(record(own, url, payload, base32_sha1(payload), refers_to), 4, mtime=0)
                 out.write(data)
-                entries.append((url_key(url, own), name, at, len(data)))
+                entries.append((capture_key(url, own), name, at, len(data)))
                 at += len(data)
             yield pd.DataFrame(entries, columns=["key", "file", "offset", "length"])
         if out is not None:
@@ -205,14 +210,15 @@ class CaptureIndex:
         return self.block[1:]
 
     def find(self, key: str) -> Iterator[dict]:
-        """Places of all records under ``key``; they may reach over several blocks or files."""
-        number = max(0, bisect_left(self.firsts, key) - 1)
-        while number < len(self.firsts) and self.firsts[number] <= key:
-            firsts = [first for first, _, _ in self.blocks(number)]
-            at = max(0, bisect_left(firsts, key) - 1)
-            while at < len(firsts) and firsts[at] <= key:
+        """Places of all records under a capture's or a URL's key, in as many blocks and files as hold them."""
+        first, last = (key, key) if " " in key else (f"{key} ", f"{key} ~")  # page ids sort between the two
+        number = max(0, bisect_left(self.firsts, first) - 1)
+        while number < len(self.firsts) and self.firsts[number] <= last:
+            firsts = [start for start, _, _ in self.blocks(number)]
+            at = max(0, bisect_left(firsts, first) - 1)
+            while at < len(firsts) and firsts[at] <= last:
                 keys, places = self.entries(number, at)
-                yield from places[bisect_left(keys, key):bisect_right(keys, key)]
+                yield from places[bisect_left(keys, first):bisect_right(keys, last)]
                 at += 1
             number += 1
 
@@ -222,12 +228,12 @@ class CaptureIndex:
 
 
 def read_captures(keys: DataFrame, index_files: DataFrame, index_folder: str, archive_folder: str) -> DataFrame:
-    """The records stored under ``keys`` (key), read by byte range; unknown keys give none.
+    """The records stored under ``keys`` (key), read by byte range; unknown and null keys give none.
 
     Only the list of index files, one row for up to ``FILE_LINES`` records, is sent to
     the tasks.  Keys are sorted over the tasks, so each reads few directories and blocks.
     """
-    rows = keys.select("key").distinct()
+    rows = keys.select("key").filter("key is not null").distinct()
     listed = sorted(tuple(r) for r in index_files.collect())
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -241,11 +247,21 @@ def read_captures(keys: DataFrame, index_files: DataFrame, index_folder: str, ar
     return rows.repartitionByRange(tasks_for(rows), "key").sortWithinPartitions("key").mapInPandas(look_up, CAPTURE)
 
 
+def captures_of(urls: DataFrame, index_files: DataFrame, index_folder: str, archive_folder: str) -> DataFrame:
+    """Every capture of the ``urls`` (url), however often a page was archived; columns as in ``CAPTURE``."""
+
+    @F.pandas_udf("string")
+    def key(own: pd.Series) -> pd.Series:
+        return own.map(url_key, na_action="ignore")
+
+    return read_captures(urls.select(key("url").alias("key")), index_files, index_folder, archive_folder)
+
+
 def archived_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Archive ``pages`` in a new shared folder and read every page back through the index.
 
     Columns as in ``CAPTURE``; html is null for revisits.  Null pages have an empty
-    payload; repeated rows are archived and returned each.
+    payload; repeated rows are archived and returned each; an empty table gives an empty table.
     """
     folder = work_dir(spark, "web-archive")
     entries = write_archives(pages, f"{folder}/warc")
@@ -253,7 +269,7 @@ def archived_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def key(urls: pd.Series, ids: pd.Series) -> pd.Series:
-        return pd.Series([url_key(u, i) for u, i in zip(urls, ids)], dtype="object")
+        return pd.Series([capture_key(u, i) for u, i in zip(urls, ids)], dtype="object")
 
     return read_captures(pages.select(key("url", "page_id").alias("key")), index_files, f"{folder}/index",
                          f"{folder}/warc")

@@ -68,3 +68,15 @@ def test_archived_pages_come_back_through_the_index(spark, monkeypatch):
         assert (r.record_type, r.refers_to) == (("response", None) if first == r.page_id else ("revisit", first))
         assert r.html is None or r.html.encode() == payloads[r.page_id]
     assert web_archive.archived_pages(spark, pages.limit(0)).count() == 0
+
+
+def test_a_url_finds_all_its_captures(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(web_archive, "BLOCK_LINES", 3)  # one URL's captures reach over many blocks
+    urls = ["http://a.example.com/", "http://a.example.com/x", "http://a.example.com/x?y", "http://b.example.com/x y"]
+    pages = spark.createDataFrame([(i, urls[i % 4], f"page {i}") for i in range(80)], "page_id long, url string, html string")
+    places = f"{tmp_path}/index", f"{tmp_path}/warc"
+    index = web_archive.write_index(web_archive.write_archives(pages, places[1]), places[0])
+    for i, url in enumerate(urls):
+        asked = spark.createDataFrame([(url.upper(),), (url,), (None,), ("http://a.example.com/un",)], "url string")
+        got = web_archive.captures_of(asked, index, *places).collect()
+        assert sorted((r.page_id, r.html) for r in got) == [(n, f"page {n}") for n in range(i, 80, 4)]
