@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,23 +92,43 @@ GROUP BY ALL
 """
 
 
-def films_rented_together(t: RentalTables, k: int = 10) -> DataFrame:
+def _most_shared(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` most frequent other films of each film, from (film_id, films) rows ordered by film."""
+    pair = ["film_id", "other_film_id"]
+
+    def best(counts: pd.DataFrame) -> pa.RecordBatch:
+        ranked = counts.sort_values(["film_id", "num_renters", "other_film_id"], ascending=[True, False, True])
+        ranked["other_rank"] = ranked.groupby("film_id").cumcount() + 1
+        return pa.RecordBatch.from_pandas(ranked[ranked["other_rank"] <= k], preserve_index=False)
+
+    open_counts = pd.DataFrame({c: np.empty(0, np.int64) for c in [*pair, "num_renters"]})
+    for batch in batches:
+        film, films = batch.column("film_id").to_numpy(), batch.column("films")
+        pairs = pd.DataFrame({"film_id": np.repeat(film, films.value_lengths().to_numpy()),
+                              "other_film_id": films.flatten().to_numpy(), "num_renters": 1})
+        counts = (pd.concat([open_counts, pairs[pairs["film_id"] != pairs["other_film_id"]]])
+                  .groupby(pair, as_index=False, sort=False)["num_renters"].sum())
+        is_open = counts["film_id"] == film[-1] if len(film) else counts["film_id"].notna()
+        yield best(counts[~is_open])
+        open_counts = counts[is_open]
+    yield best(open_counts)
+
+
+def films_rented_together(t: RentalTables, k: int = 10, block_films: int = 500) -> DataFrame:
     """For every film, the ``k`` other films that most of its renters also rented.
 
-    Each pair is counted once, with the smaller film first, and mirrored after the
-    count.  The guest account is not one renter and is left out.
+    A renter's films travel as one list to each of them, not as a row for every pair, and
+    are counted where they arrive, film after film.  Long lists are cut into blocks of
+    ``block_films``.  The guest account is not one renter and is left out.
     """
     rented = (t.rental.where(F.col("customer_id") != GUEST_ACCOUNT).select("customer_id", "inventory_id")
-              .join(copies(t), "inventory_id").select("customer_id", "film_id").distinct())
-    others = rented.withColumnRenamed("film_id", "other_film_id")
-    pairs = (rented.join(others, "customer_id").where("film_id < other_film_id")
-             .groupBy("film_id", "other_film_id").agg(F.count(F.lit(1)).alias("num_renters")))
-    both = pairs.select("num_renters", F.inline(F.array(
-        F.struct("film_id", "other_film_id"),
-        F.struct(F.col("other_film_id").alias("film_id"), F.col("film_id").alias("other_film_id")))))
-    best = Window.partitionBy("film_id").orderBy(F.col("num_renters").desc(), "other_film_id")
-    return (both.withColumn("other_rank", F.row_number().over(best)).where(F.col("other_rank") <= k)
-            .select("film_id", "other_film_id", "num_renters", F.col("other_rank").cast("bigint").alias("other_rank")))
+              .join(copies(t), "inventory_id").groupBy("customer_id").agg(F.collect_set("film_id").alias("own"))
+              .where(F.size("own") > 1))
+    blocks = F.transform(F.sequence(F.lit(1), F.size("own"), F.lit(block_films)), lambda i: F.slice("own", i, block_films))
+    lists = rented.select("own", F.explode(blocks).alias("films")).select(F.explode("own").alias("film_id"), "films")
+    return (lists.repartition("film_id").sortWithinPartitions("film_id")
+            .mapInArrow(lambda batches: _most_shared(batches, k),
+                        "film_id bigint, other_film_id bigint, num_renters bigint, other_rank bigint"))
 
 
 FILMS_RENTED_TOGETHER_SQL = """

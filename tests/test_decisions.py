@@ -1,5 +1,6 @@
 """Decision reports and integrity counts on hand-sized tables with results worked out by hand."""
 
+import pyarrow as pa
 import pytest
 
 from helpers import rows_of, same_bag, tables
@@ -43,6 +44,23 @@ def test_films_rented_together_leave_the_guest_account_out(shop):
     assert rows_of(decisions.films_rented_together(shop, k=0)) == []
 
 
+def test_long_film_lists_are_counted_in_blocks_and_over_many_batches(spark):
+    films = {renter: {i for i in range(1, 31) if (i * renter) % 7 < 3} for renter in range(2, 40)}
+    shop = tables(spark, {
+        "film": (["film_id"], [(i,) for i in range(1, 31)]), "inventory": (["inventory_id", "film_id"], [(i, i) for i in range(1, 31)]),
+        "rental": (["customer_id", "inventory_id"], [(r, i) for r, own in films.items() for i in own])})
+    want = []
+    for a in range(1, 31):
+        shared = [(-sum(a in own and b in own for own in films.values()), b) for b in range(1, 31) if a != b]
+        want += [(a, b, -n, rank) for rank, (n, b) in enumerate(sorted(s for s in shared if s[0])[:5], 1)]
+    assert same_bag(rows_of(decisions.films_rented_together(shop, k=5, block_films=4)), want)
+    lists = [(film, sorted(own)) for film in range(1, 31) for own in films.values() if film in own]
+    batches = [pa.RecordBatch.from_pydict({"film_id": [f for f, _ in part], "films": [own for _, own in part]})
+               for part in (lists[i:i + 7] for i in range(0, len(lists), 7))]
+    found = pa.Table.from_batches(decisions._most_shared(iter(batches), 5)).to_pylist()
+    assert same_bag([tuple(r.values()) for r in found], want)
+
+
 def test_underpaid_rentals_count_refunds_and_missing_payments(shop):
     assert same_bag(rows_of(decisions.underpaid_rentals(shop)), [
         (101, 3, 1, 3.0, 2.5, 0.5), (102, 1, 1, 3.0, 0.0, 3.0), (103, 2, 1, 2.0, 0.0, 2.0), (104, 3, 1, 2.0, 0.0, 2.0)])
