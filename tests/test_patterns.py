@@ -94,6 +94,21 @@ def test_similar_titles_are_those_of_a_comparison_of_all(spark, most):
     assert len(want) >= 6 and same_bag(rows_of(catalogue.similar_film_titles(shop, most)), want)
 
 
+def test_similar_long_titles_are_found_beside_short_ones(spark):
+    name = "the quick brown fox jumps over a lazy dog"
+    titles = [name[:n] for n in range(28, 41)] + ["x" + name[:32], name[1:33] + "z", name[:15] + name[17:36]]
+    shop = tables(spark, {"film": (["film_id", "title"], list(enumerate(titles)))})
+    forms = {t.strip() for t in titles}
+    want = {(a, b, edits(a, b)) for a in forms for b in forms if a < b and edits(a, b) <= 2}
+    assert {tuple(r)[:3] for r in catalogue.similar_film_titles(shop).collect()} == want
+
+
+def test_a_common_word_brings_no_titles_together(spark):
+    rows = [(f"harbor {chr(97 + i % 26) * 4}{chr(97 + i // 26) * 4}", 1) for i in range(200)]
+    texts = catalogue._shortened(spark.createDataFrame(rows, "title string, films long"), 2)
+    assert texts.select("text").distinct().count() == texts.select("title", "text").distinct().count()
+
+
 def test_actors_are_found_however_long_the_chain(spark):
     actors = list(range(1, 9))
     cast = [(a, 10 * a) for a in range(2, 7)] + [(a + 1, 10 * a) for a in range(2, 6)] + [(2, 20), (4, 20), (1, 999), (8, 80), (77, 20)]
