@@ -1,15 +1,18 @@
 """Mine collocations: phrases whose words keep company more often than chance has it.
 
-A stripe belongs to a prefix of words and counts each word that follows it.  Tasks
-count stripes of their own texts, and Spark merges them entry by entry, so a prefix as
-common as "the" is never one task's work.  Merged stripes hold all that scoring needs:
-an entry is the count of a longer phrase, entries of shorter prefixes are the counts of
-its parts, and the largest entries around a phrase say whether a longer one contains it.
-
-Stripes grow by one word at a time.  A phrase can only be frequent when the phrases one
-word shorter are, so texts enter longer stripes only where those are in a bit table of
-the frequent ones.  The table has a fixed size; hash collisions let some rare phrases
-through, which the merged counts then remove.
+Texts are read once and stored as blocks: the different words of many texts, and the
+texts as numbers of those words.  Phrases are counted block by block, so a task's memory
+depends on the size of a block and not on that of its input.
+
+A stripe holds a block's phrases that begin with the same word, each with its count.  Spark
+merges stripes phrase by phrase, so a word as common as "the" is never one task's work.
+The merged counts are all that scoring needs: those of shorter phrases are the counts of a
+phrase's parts, and the largest around a phrase say whether a longer one contains it.
+
+Phrases grow by one word at a time.  A phrase can only be frequent when the phrases one
+word shorter are, so only those are counted whose parts are in a bit table of the frequent
+ones.  The table has a fixed size; hash collisions let some rare phrases through, which the
+merged counts then remove.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,31 +33,43 @@ from reelytics.session import written
 # Lower-cases A-Z, makes tabs spaces, and punctuation and line ends full stops.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz .........")
 FILTER_BITS = 26  # of the bit table: 8 MB
-BLOCK_CHARS = 4_000_000
-BLOCK_WORDS = 6_000_000
-STRIPES = "lang string, prefix string, words array<string>, counts array<long>"
+BLOCK_CHARS = 1_000_000
+BLOCK_WORDS = 1_000_000
+BLOCKS = "lang string, words array<binary>, ids binary, used long"
+STRIPES = "lang string, stripe array<struct<phrase: binary, uses: long>>"
 
 
-class Vocabulary:
-    """Numbers and hashes of the words of one task; number 0 is the end of a piece."""
+class Block:
+    """Texts of one language as numbers of their words; number 0 is the end of a piece."""
 
     def __init__(self) -> None:
-        self.words = [b"."]
         self.numbers = {b".": 0}
-        self.hashes = np.zeros(1, np.uint64)
+        self.ids: list[np.ndarray] = []
 
-    def numbered(self, texts: list[str]) -> np.ndarray:
-        """The texts' words as numbers, with a 0 after every piece."""
+    def add(self, texts: list[str]) -> int:
+        """Append the texts' words, with a 0 after every piece, and return how many numbers that took."""
         pieces = " . ".join([*texts, ""]).encode("utf-8", "surrogatepass").translate(PLAIN)
         words = pieces.replace(b".", b" . ").split()
-        new = list(set(words).difference(self.numbers))
-        self.numbers.update(zip(new, range(len(self.words), len(self.words) + len(new))))
-        self.words += new
-        self.hashes = np.concatenate([self.hashes, word_hashes(new)])
-        return np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
+        new = sorted(set(words).difference(self.numbers))
+        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+        self.ids.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
+        return len(words)
 
-    def text(self, numbers: np.ndarray) -> str:
-        return b" ".join(map(self.words.__getitem__, numbers.tolist())).decode("utf-8", "surrogatepass")
+    def packed(self) -> tuple[list[bytes], bytes, int]:
+        """The words, most used first; the numbers, their lowest bytes first, so that they compress well; the uses."""
+        ids, words = np.concatenate(self.ids), list(self.numbers)
+        uses = np.bincount(ids)
+        uses[0] = len(ids) + 1  # the end of a piece stays number 0
+        order = np.argsort(-uses, kind="stable")
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        planes = rank[ids].view(np.uint8).reshape(-1, 4).T
+        return [words[i] for i in order.tolist()], planes.tobytes(), np.count_nonzero(ids)
+
+
+def unpacked(data: memoryview) -> np.ndarray:
+    """The numbers of a packed block."""
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -81,58 +98,68 @@ def frequent_starts(ids: np.ndarray, hashes: np.ndarray, lang: str, size: int, f
     return np.flatnonzero(known[:-1] & known[1:])
 
 
-def counted_stripes(ids: np.ndarray, words: Vocabulary, lang: str, size: int,
-                    frequent: np.ndarray | None) -> Iterator[tuple[str, str, list[str], list[int]]]:
-    """(lang, prefix, words, counts) of every prefix of ``size`` - 1 words."""
-    starts = np.flatnonzero(ids) if size == 1 else frequent_starts(ids, words.hashes, lang, size, frequent)
-    if not len(starts):
-        return
-    prefix = np.zeros(len(starts), np.int64)
-    for i in range(size - 1):  # numbers for prefixes, exact: pairs of a shorter prefix and a word
-        prefix = pd.factorize(prefix << 32 | ids[starts + i])[0]
-    phrase, found = pd.factorize(prefix << 32 | ids[starts + size - 1])
-    example = np.empty(len(found), np.int64)
-    example[phrase] = starts
+def counted_phrases(ids: np.ndarray, hashes: np.ndarray, lang: str, size: int,
+                    frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """One place where each phrase of ``size`` words begins, and its count; ordered by first word."""
+    starts = np.flatnonzero(ids) if size == 1 else frequent_starts(ids, hashes, lang, size, frequent)
+    phrase = np.zeros(len(starts), np.int64)
+    for i in range(size):  # numbers for phrases, exact: pairs of a shorter phrase and a word
+        phrase = pd.factorize(phrase << 32 | ids[starts + i])[0]
     counts = np.bincount(phrase)
-    order = np.argsort(found >> 32, kind="stable")
-    for entries in np.split(order, np.flatnonzero(np.diff(found[order] >> 32)) + 1):
-        at = example[entries]
-        last = [words.words[i].decode("utf-8", "surrogatepass") for i in ids[at + size - 1].tolist()]
-        yield lang, words.text(ids[at[0]:at[0] + size - 1]), last, counts[entries].tolist()
+    places = np.empty(len(counts), np.int64)
+    places[phrase] = starts
+    order = np.argsort(ids[places], kind="stable")
+    return places[order], counts[order]
 
 
-def stripes(docs: DataFrame, size: int, frequent: np.ndarray | None, block_words: int) -> DataFrame:
-    """Stripes of ``docs`` (lang, text) for phrases of ``size`` words.
-
-    A task counts about ``block_words`` words at a time, which bounds its memory.
-    """
+def word_blocks(docs: DataFrame, block_words: int) -> DataFrame:
+    """``docs`` (lang, text) as blocks of about ``block_words`` words, with the number of words in each."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, held = Vocabulary(), {}
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = {}, 0
 
-        def stripes_of_held() -> pd.DataFrame:
-            rows = [r for lang, ids in held.items()
-                    for r in counted_stripes(np.concatenate(ids), words, lang, size, frequent)]
-            return pd.DataFrame(rows, columns=["lang", "prefix", "words", "counts"])
+        def rows_of_held() -> Iterator[pd.DataFrame]:
+            for lang, block in held.items():
+                words, ids, used = block.packed()
+                yield pd.DataFrame({"lang": [lang], "words": [words], "ids": [ids], "used": [used]})
 
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                block = (texts.str.len().cumsum() // BLOCK_CHARS).to_numpy()
-                for _, part in texts.groupby(block):
-                    held.setdefault(lang, []).append(words.numbered(part.tolist()))
-                    if sum(len(i) for ids in held.values() for i in ids) > block_words:
-                        yield stripes_of_held()
-                        words, held = Vocabulary(), {}
-        yield stripes_of_held()
+                for _, part in texts.groupby((texts.str.len().cumsum() // BLOCK_CHARS).to_numpy()):
+                    size += held.setdefault(lang, Block()).add(part.tolist())
+                    if size > block_words:
+                        yield from rows_of_held()
+                        held, size = {}, 0
+        yield from rows_of_held()
 
-    return docs.mapInPandas(count, STRIPES)
+    return docs.mapInPandas(number, BLOCKS)
+
+
+def stripes(blocks: DataFrame, size: int, frequent: np.ndarray | None) -> DataFrame:
+    """Stripes of every block for phrases of ``size`` words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, words, data in zip(*(batch.column(c) for c in ("lang", "words", "ids"))):
+                ids, hashes = unpacked(data.as_buffer()), word_hashes(words.values.to_pylist())
+                places, counts = counted_phrases(ids, hashes, lang.as_py(), size, frequent)
+                if not len(places):
+                    continue
+                parts = [words.values.take(pa.array(ids[places + i])) for i in range(size)]
+                phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", parts[0].type))
+                ends = np.flatnonzero(np.diff(ids[places])) + 1 if size > 1 else []
+                stripe = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], ends, [len(places)]]), pa.int32()),
+                    pa.StructArray.from_arrays([phrases, pa.array(counts, pa.int64())], ["phrase", "uses"]))
+                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(stripe)), stripe], ["lang", "stripe"])
+
+    return blocks.select("lang", "words", "ids").mapInArrow(count, STRIPES)
 
 
 def merged(counted: DataFrame) -> DataFrame:
-    """Stripes merged entry by entry: (lang, phrase, uses), a phrase being a prefix and its next word."""
-    entries = counted.select("lang", F.nullif("prefix", F.lit("")).alias("prefix"), F.inline(F.arrays_zip("words", "counts")))
-    return (entries.select("lang", F.concat_ws(" ", "prefix", "words").alias("phrase"), "counts")
-            .groupBy("lang", "phrase").agg(F.sum("counts").alias("uses")))
+    """Stripes merged phrase by phrase: (lang, phrase, uses)."""
+    return (counted.select("lang", F.inline("stripe")).groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
+            .agg(F.sum("uses").alias("uses")))
 
 
 def frequent_bits(phrases: DataFrame) -> np.ndarray:
@@ -153,11 +180,11 @@ def frequent_bits(phrases: DataFrame) -> np.ndarray:
     return table
 
 
-def frequent_phrases(docs: DataFrame, longest: int, min_uses: int, block_words: int = BLOCK_WORDS) -> DataFrame:
+def frequent_phrases(blocks: DataFrame, longest: int, min_uses: int) -> DataFrame:
     """(lang, phrase, size, uses) of all phrases up to ``longest`` words with ``min_uses`` or more uses."""
     found, frequent = [], None
     for size in range(1, longest + 1):
-        level = written(merged(stripes(docs, size, frequent, block_words)).filter(F.col("uses") >= min_uses)
+        level = written(merged(stripes(blocks, size, frequent)).filter(F.col("uses") >= min_uses)
                         .select("lang", "phrase", F.lit(size).alias("size"), "uses"),
                         f"phrases-of-{size}")
         found.append(level)
@@ -183,9 +210,9 @@ def collocations(docs: DataFrame, longest: int = 5, min_uses: int = 100, top: in
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).alias("text")).filter("length(text) > 0")
-    phrases = frequent_phrases(texts, longest, min_uses, block_words)
-    words = texts.select("lang", F.regexp_count("text", F.lit(r"[^ \t.,;:!?\x0A-\x0D]+")).alias("words"))
-    totals = words.groupBy("lang").agg(F.sum("words").cast("decimal(20,0)").alias("n"))
+    blocks = written(word_blocks(texts, block_words), "word-blocks")
+    phrases = frequent_phrases(blocks, longest, min_uses)
+    totals = blocks.groupBy("lang").agg(F.sum("used").cast("decimal(20,0)").alias("n"))
 
     inside = F.explode(F.expr("array(substring_index(phrase, ' ', size - 1), substring_index(phrase, ' ', 1 - size))"))
     longer = phrases.filter("size > 2").select("lang", inside.alias("phrase"), "uses").groupBy("lang", "phrase").agg(

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from reelytics.llm.collocations import collocations
+from reelytics.llm.collocations import collocations, word_blocks
 
 
 def brute_force(rows, longest, min_uses, top):
@@ -60,3 +60,9 @@ def test_a_phrase_gives_way_to_a_longer_one_that_holds_most_of_its_uses(spark, d
 def test_no_text_has_no_phrases(spark, documents):
     for rows in ([], [(1, None), (2, ""), (3, ". . ,")]):
         assert collocations(documents(rows), min_uses=1).count() == 0
+
+
+def test_a_task_holds_one_block_at_a_time(spark, documents):
+    docs = documents([(i, "a b c. d " * 40_000, "en") for i in range(12)]).coalesce(1)
+    used = [r.used for r in word_blocks(docs.select("lang", "text"), 300_000).select("used").collect()]
+    assert sum(used) == 12 * 160_000 and len(used) >= 3 and max(used) <= 800_000
