@@ -8,11 +8,12 @@ appended to the target table once; the checkpoint remembers which cases are open
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.durations import event_time
+from ..session import DISK_STATE_CONF, session_with
 from ..sources.tables import RentalTables
 from .jobs import Lookups, _trigger, fact_stream
 
@@ -30,27 +31,31 @@ def start_unpaid_rentals(spark: SparkSession, rental_dir: str, payment_dir: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each rental that has no payment within ``days`` days before or after it.
 
-    Both tables are streams, joined on the rental's id and a bounded time between the two
-    dates.  The bound lets Spark forget a rental or payment as soon as nothing can match
-    it any more; a rental forgotten without a match is unpaid.  The slower table sets the
-    pace: neither is judged by what the other has not delivered yet.  After a restart, both
-    have to deliver a row before more rentals are decided.
+    Both tables are streams.  The rows of a rental's id fall into sessions: groups in which
+    no two neighbours are more than ``days`` apart.  Copies of a rental share its date, so its
+    nearest other row is a payment, and a session with a rental and no payment is an unpaid
+    rental.  One row per session is remembered, until nothing can join it any more.  Those
+    rows are kept on disk, as the first batch may bring years of rentals.
+    The slower table sets the pace: neither is judged by what the other has not delivered
+    yet.  After a restart, both have to deliver a row before more rentals are decided.
     """
-    def rows_of(table: str, folder: str) -> DataFrame:
-        return fact_stream(spark, table, folder, file_glob, max_files_per_trigger)
-
-    rentals = (rows_of("rental", rental_dir)
-               .select("rental_id", "customer_id", "rental_date", event_time("rental_date").alias("_rented"))
-               .withWatermark("_rented", lateness)
-               .dropDuplicates(["rental_id", "_rented"]))
-    # Payments without a rental id match nothing, but their dates still count for the pace:
+    own = session_with(spark, DISK_STATE_CONF)
+
+    def rows_of(table: str, folder: str, date: str, rental: Column) -> DataFrame:
+        return (fact_stream(own, table, folder, file_glob, max_files_per_trigger)
+                .select("rental_id", event_time(date).alias("_at"), rental.alias("rental"))
+                .withWatermark("_at", f"{lateness} 1 millisecond"))  # a session also ends on the watermark itself
+
+    rentals = rows_of("rental", rental_dir, "rental_date", F.struct("customer_id", "rental_date"))
+    payments = rows_of("payment", payment_dir, "payment_date",
+                       F.lit(None).cast("struct<customer_id: bigint, rental_date: timestamp_ntz>"))
+    # Payments without a rental id belong to no session, but their dates still count for the pace:
     # tied to the event time, the id is tested for null only after the watermark has seen the row.
-    paid_id = F.when(F.col("_paid").isNotNull(), F.col("rental_id"))
-    payments = (rows_of("payment", payment_dir).select("rental_id", event_time("payment_date").alias("_paid"))
-                .withWatermark("_paid", lateness).select(paid_id.alias("_paid_id"), "_paid"))
-    near = F.expr(f"_paid >= _rented - interval {int(days)} days and _paid <= _rented + interval {int(days)} days")
-    unpaid = (rentals.join(payments, (F.col("rental_id") == F.col("_paid_id")) & near, "left_outer")
-              .where(F.col("_paid_id").isNull()).select("rental_id", "customer_id", "rental_date"))
+    known_id = F.when(F.col("_at").isNotNull(), F.col("rental_id"))
+    unpaid = (rentals.unionByName(payments).withColumn("rental_id", known_id).where(F.col("rental_id").isNotNull())
+              .groupBy("rental_id", F.session_window("_at", f"{int(days)} days"))
+              .agg(F.max("rental").alias("rental"), F.max(F.col("rental").isNull()).alias("paid"))
+              .where(F.col("rental").isNotNull() & ~F.col("paid")).select("rental_id", "rental.*"))
     return _append(unpaid, target, checkpoint, available_now)
 
 
