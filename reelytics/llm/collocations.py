@@ -4,21 +4,21 @@ Texts are read once and stored as blocks: the different words of many texts, and
 texts as numbers of those words.  Phrases are counted block by block, so a task's memory
 depends on the size of a block and not on that of its input.
 
-A stripe holds a block's phrases that begin with the same word, each with its count.  Spark
-merges stripes phrase by phrase, so a word as common as "the" is never one task's work.
-The merged counts are all that scoring needs: those of shorter phrases are the counts of a
-phrase's parts, and the largest around a phrase say whether a longer one contains it.
-
 Phrases grow by one word at a time.  A phrase can only be frequent when the phrases one
-word shorter are, so only those are counted whose parts are in a bit table of the frequent
-ones.  The table has a fixed size; hash collisions let some rare phrases through, which the
-merged counts then remove.
+word shorter are, so only those are counted whose parts are.  The first count knows phrases
+by their hashes alone: a block sends a few bytes for each, however rare it is.  Phrases with
+the same hash are counted together, so no frequent one is missed.  What may be frequent is
+marked in a bit table of a fixed size.
+
+Then the texts of the marked phrases are sent and counted by Spark, which removes the few
+rare ones among them.  These counts are all that scoring needs: those of shorter phrases are
+the counts of a phrase's parts, and the largest around a phrase say whether a longer one
+contains it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,11 +32,23 @@ from reelytics.session import written
 
 # Lower-cases A-Z, makes tabs spaces, and punctuation and line ends full stops.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz .........")
-FILTER_BITS = 26  # of the bit table: 8 MB
+HASH_BITS = 32
+FILTER_BITS = 26  # a bit for the hashes with the same first 26 bits: 8 MB
+PART_BITS = 9  # hashes with the same first 9 bits are counted together
 BLOCK_CHARS = 1_000_000
 BLOCK_WORDS = 1_000_000
 BLOCKS = "lang string, words array<binary>, ids binary, used long"
-STRIPES = "lang string, stripe array<struct<phrase: binary, uses: long>>"
+TALLIES = "part int, gaps binary, uses binary"
+PHRASES = "lang string, size int, counted array<struct<phrase: binary, uses: long>>"
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**31, their lowest bytes first, so that they compress well."""
+    return numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes | memoryview) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
 
 
 class Block:
@@ -56,60 +68,58 @@ class Block:
         return len(words)
 
     def packed(self) -> tuple[list[bytes], bytes, int]:
-        """The words, most used first; the numbers, their lowest bytes first, so that they compress well; the uses."""
+        """The words, most used first; the packed numbers; the uses."""
         ids, words = np.concatenate(self.ids), list(self.numbers)
         uses = np.bincount(ids)
         uses[0] = len(ids) + 1  # the end of a piece stays number 0
         order = np.argsort(-uses, kind="stable")
         rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order))
-        planes = rank[ids].view(np.uint8).reshape(-1, 4).T
-        return [words[i] for i in order.tolist()], planes.tobytes(), np.count_nonzero(ids)
-
-
-def unpacked(data: memoryview) -> np.ndarray:
-    """The numbers of a packed block."""
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+        return [words[i] for i in order.tolist()], packed(rank[ids]), np.count_nonzero(ids)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def filter_places(lang: str, parts: list[np.ndarray]) -> np.ndarray:
-    """Bit numbers of phrases, given the hashes of their first words, second words and so on."""
-    mixed = np.full(len(parts[0]), xxhash.xxh64_intdigest(lang), np.uint64)
-    for part in parts:
-        mixed = (mixed ^ part) * np.uint64(0x9E3779B185EBCA87)
+def phrase_hashes(ids: np.ndarray, hashes: np.ndarray, lang: str, size: int, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the phrases of ``size`` words that begin at ``starts``."""
+    mixed = np.full(len(starts), xxhash.xxh64_intdigest(lang), np.uint64)
+    for i in range(size):
+        mixed = (mixed ^ hashes[ids[starts + i]]) * np.uint64(0x9E3779B185EBCA87)
         mixed ^= mixed >> np.uint64(29)
-    return (mixed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
-def frequent_starts(ids: np.ndarray, hashes: np.ndarray, lang: str, size: int, frequent: np.ndarray) -> np.ndarray:
-    """Where phrases of ``size`` words begin whose first and last ``size`` - 1 words are in ``frequent``."""
-    places = len(ids) - size + 2
-    if places < 2:
-        return np.empty(0, np.int64)
-    of_ids = hashes[ids]
-    bits = filter_places(lang, [of_ids[i:i + places] for i in range(size - 1)])
-    known = (frequent[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
-    for i in range(size - 1):
-        known &= ids[i:i + places] != 0
-    return np.flatnonzero(known[:-1] & known[1:])
-
-
-def counted_phrases(ids: np.ndarray, hashes: np.ndarray, lang: str, size: int,
-                    frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """One place where each phrase of ``size`` words begins, and its count; ordered by first word."""
-    starts = np.flatnonzero(ids) if size == 1 else frequent_starts(ids, hashes, lang, size, frequent)
+    return (mixed >> np.uint64(64 - HASH_BITS)).astype(np.uint32)
+
+
+def marked(found: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which of the hashes ``found`` have their bit set in ``table``."""
+    bits = found >> (HASH_BITS - FILTER_BITS)
+    return (table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def frequent_starts(ids: np.ndarray, hashes: np.ndarray, lang: str, tables: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For 1 word, 2 words and so on, where phrases marked in their size's table begin."""
+    starts = np.flatnonzero(ids)
+    for size, table in enumerate(tables, 1):
+        starts = starts[marked(phrase_hashes(ids, hashes, lang, size, starts), table)]
+        yield starts
+        starts = grown(starts)
+
+
+def grown(starts: np.ndarray) -> np.ndarray:
+    """Where phrases begin that are one word longer and whose first and last words are both phrases of ``starts``."""
+    return starts[:-1][np.diff(starts) == 1]
+
+
+def counted_phrases(ids: np.ndarray, size: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place where each phrase of ``size`` words begins, and its count."""
     phrase = np.zeros(len(starts), np.int64)
     for i in range(size):  # numbers for phrases, exact: pairs of a shorter phrase and a word
         phrase = pd.factorize(phrase << 32 | ids[starts + i])[0]
     counts = np.bincount(phrase)
     places = np.empty(len(counts), np.int64)
     places[phrase] = starts
-    order = np.argsort(ids[places], kind="stable")
-    return places[order], counts[order]
+    return places, counts
 
 
 def word_blocks(docs: DataFrame, block_words: int) -> DataFrame:
@@ -135,62 +145,68 @@ def word_blocks(docs: DataFrame, block_words: int) -> DataFrame:
     return docs.mapInPandas(number, BLOCKS)
 
 
-def stripes(blocks: DataFrame, size: int, frequent: np.ndarray | None) -> DataFrame:
-    """Stripes of every block for phrases of ``size`` words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, words, data in zip(*(batch.column(c) for c in ("lang", "words", "ids"))):
-                ids, hashes = unpacked(data.as_buffer()), word_hashes(words.values.to_pylist())
-                places, counts = counted_phrases(ids, hashes, lang.as_py(), size, frequent)
-                if not len(places):
-                    continue
-                parts = [words.values.take(pa.array(ids[places + i])) for i in range(size)]
-                phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", parts[0].type))
-                ends = np.flatnonzero(np.diff(ids[places])) + 1 if size > 1 else []
-                stripe = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], ends, [len(places)]]), pa.int32()),
-                    pa.StructArray.from_arrays([phrases, pa.array(counts, pa.int64())], ["phrase", "uses"]))
-                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(stripe)), stripe], ["lang", "stripe"])
-
-    return blocks.select("lang", "words", "ids").mapInArrow(count, STRIPES)
-
-
-def merged(counted: DataFrame) -> DataFrame:
-    """Stripes merged phrase by phrase: (lang, phrase, uses)."""
-    return (counted.select("lang", F.inline("stripe")).groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
-            .agg(F.sum("uses").alias("uses")))
-
-
-def frequent_bits(phrases: DataFrame) -> np.ndarray:
-    """A table of 2**FILTER_BITS bits with those of ``phrases`` (lang, phrase) set."""
-
-    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, own in batch.groupby("lang")["phrase"]:
-                parts = [word_hashes(list(p)) for p in zip(*(p.encode("utf-8", "surrogatepass").split(b" ") for p in own))]
-                yield pd.DataFrame({"bit": filter_places(lang, parts) + 1})
-
-    bits = (phrases.select("lang", "phrase").mapInPandas(places, "bit long")
-            .groupBy(F.bitmap_bucket_number("bit").alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toPandas())
-    table = np.zeros(2**FILTER_BITS // 8, np.uint8)
-    for part, own in zip(bits["part"], bits["bits"]):
-        table[(part - 1) * len(own):part * len(own)] = np.frombuffer(own, np.uint8)
-    return table
+def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
+    """Language, words, numbers and hashes of the words of every block."""
+    for batch in batches:
+        for lang, words, data in zip(*(batch.column(c) for c in ("lang", "words", "ids"))):
+            yield lang.as_py(), words.values, unpacked(data.as_buffer()), word_hashes(words.values.to_pylist())
+
+
+def frequent_table(blocks: DataFrame, tables: list[np.ndarray], min_uses: int) -> np.ndarray:
+    """The bit table of phrases one word longer than those of the last of ``tables``."""
+    size, part_size = len(tables) + 1, HASH_BITS - PART_BITS
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, _, ids, hashes in opened(batches):
+            starts = np.flatnonzero(ids)
+            for known in frequent_starts(ids, hashes, lang, tables):
+                starts = grown(known)
+            found, uses = np.unique(phrase_hashes(ids, hashes, lang, size, starts), return_counts=True)
+            uses = np.minimum(uses, min_uses)  # more make no difference
+            parts, firsts = np.unique(found >> part_size, return_index=True)
+            ends = [*firsts[1:], len(found)]
+            inside = (found & (2**part_size - 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(parts, pa.int32()),
+                pa.array([packed(np.diff(inside[a:b], prepend=0)) for a, b in zip(firsts, ends)], pa.binary()),
+                pa.array([packed(uses[a:b]) for a, b in zip(firsts, ends)], pa.binary())], ["part", "gaps", "uses"])
+
+    def mark(tallies: pd.DataFrame) -> pd.DataFrame:
+        found = np.concatenate([np.cumsum(unpacked(gaps), dtype=np.int32) for gaps in tallies["gaps"]])
+        uses = pd.Series(np.concatenate([unpacked(own) for own in tallies["uses"]])).groupby(found).sum()
+        bits = np.zeros(2**(FILTER_BITS - PART_BITS), np.uint8)
+        bits[uses.index[uses >= min_uses].to_numpy() >> (HASH_BITS - FILTER_BITS)] = 1
+        return pd.DataFrame({"part": tallies["part"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    marks = (blocks.select("lang", "words", "ids").mapInArrow(tally, TALLIES)
+             .groupBy("part").applyInPandas(mark, "part int, bits binary").toPandas())
+    table = np.zeros((2**PART_BITS, 2**(FILTER_BITS - PART_BITS) // 8), np.uint8)
+    for part, bits in zip(marks["part"], marks["bits"]):
+        table[part] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
 
 
 def frequent_phrases(blocks: DataFrame, longest: int, min_uses: int) -> DataFrame:
     """(lang, phrase, size, uses) of all phrases up to ``longest`` words with ``min_uses`` or more uses."""
-    found, frequent = [], None
-    for size in range(1, longest + 1):
-        level = written(merged(stripes(blocks, size, frequent)).filter(F.col("uses") >= min_uses)
-                        .select("lang", "phrase", F.lit(size).alias("size"), "uses"),
-                        f"phrases-of-{size}")
-        found.append(level)
-        if size < longest:
-            frequent = frequent_bits(level)
-    return reduce(DataFrame.unionByName, found)
+    tables: list[np.ndarray] = []
+    for _ in range(longest):
+        tables.append(frequent_table(blocks, tables, min_uses))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, ids, hashes in opened(batches):
+            for size, starts in enumerate(frequent_starts(ids, hashes, lang, tables), 1):
+                places, counts = counted_phrases(ids, size, starts)
+                parts = [words.take(pa.array(ids[places + i])) for i in range(size)]
+                phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", words.type))
+                counted = pa.ListArray.from_arrays(
+                    pa.array([0, len(places)], pa.int32()),
+                    pa.StructArray.from_arrays([phrases, pa.array(counts, pa.int64())], ["phrase", "uses"]))
+                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([size], pa.int32()), counted],
+                                                 ["lang", "size", "counted"])
+
+    counted = blocks.select("lang", "words", "ids").mapInArrow(count, PHRASES).select("lang", "size", F.inline("counted"))
+    return written(counted.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size")
+                   .agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= min_uses), "frequent-phrases")
 
 
 def collocations(docs: DataFrame, longest: int = 5, min_uses: int = 100, top: int = 2000,
