@@ -39,6 +39,8 @@ def start_unpaid_rentals(spark: SparkSession, rental_dir: str, payment_dir: str,
     The slower table sets the pace: neither is judged by what the other has not delivered
     yet.  After a restart, both have to deliver a row before more rentals are decided.
     """
+    if days < 1:
+        raise ValueError("days must be at least 1")
     own = session_with(spark, DISK_STATE_CONF)
 
     def rows_of(table: str, folder: str, date: str, rental: Column) -> DataFrame:
