@@ -176,7 +176,8 @@ def frequent_table(blocks: DataFrame, tables: list[np.ndarray], min_uses: int) -
         uses = pd.Series(np.concatenate([unpacked(own) for own in tallies["uses"]])).groupby(found).sum()
         bits = np.zeros(2**(FILTER_BITS - PART_BITS), np.uint8)
         bits[uses.index[uses >= min_uses].to_numpy() >> (HASH_BITS - FILTER_BITS)] = 1
-        return pd.DataFrame({"part": tallies["part"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+        return pd.DataFrame({"part": tallies["part"].iloc[:1],
+                             "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     marks = (blocks.select("lang", "words", "ids").mapInArrow(tally, TALLIES)
              .groupBy("part").applyInPandas(mark, "part int, bits binary").toPandas())
@@ -204,7 +205,8 @@ def frequent_phrases(blocks: DataFrame, longest: int, min_uses: int) -> DataFram
                 yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([size], pa.int32()), counted],
                                                  ["lang", "size", "counted"])
 
-    counted = blocks.select("lang", "words", "ids").mapInArrow(count, PHRASES).select("lang", "size", F.inline("counted"))
+    counted = (blocks.select("lang", "words", "ids").mapInArrow(count, PHRASES)
+               .select("lang", "size", F.inline("counted")))
     return written(counted.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size")
                    .agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= min_uses), "frequent-phrases")
 

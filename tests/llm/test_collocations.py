@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from reelytics.llm.collocations import collocations, word_blocks
+import numpy as np
+
+from reelytics.llm.collocations import collocations, frequent_table, word_blocks
 
 
 def brute_force(rows, longest, min_uses, top):
@@ -66,3 +68,12 @@ def test_a_task_holds_one_block_at_a_time(spark, documents):
     docs = documents([(i, "a b c. d " * 40_000, "en") for i in range(12)]).coalesce(1)
     used = [r.used for r in word_blocks(docs.select("lang", "text"), 300_000).select("used").collect()]
     assert sum(used) == 12 * 160_000 and len(used) >= 3 and max(used) <= 800_000
+
+
+def test_rare_phrases_of_frequent_words_are_sorted_out_by_hash(spark, documents):
+    words = [f"w{i}" for i in range(60)]
+    rare = ". ".join(f"{a} {b}" for a in words for b in words)  # every word 120 times, every pair once
+    blocks = word_blocks(documents([(1, rare, "en"), (2, "w1 w2. " * 30, "en")]).select("lang", "text"), 1000)
+    tables = [frequent_table(blocks, [], 30)]
+    tables.append(frequent_table(blocks, tables, 30))
+    assert [int(np.unpackbits(t).sum()) for t in tables] == [60, 1]
