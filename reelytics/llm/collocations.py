@@ -4,21 +4,25 @@ Texts are read once and stored as blocks: the different words of many texts, and
 texts as numbers of those words.  Phrases are counted block by block, so a task's memory
 depends on the size of a block and not on that of its input.
 
-Phrases grow by one word at a time.  A phrase can only be frequent when the phrases one
-word shorter are, so only those are counted whose parts are.  The first count knows phrases
-by their hashes alone: a block sends a few bytes for each, however rare it is.  Phrases with
-the same hash are counted together, so no frequent one is missed.  What may be frequent is
-marked in a bit table of a fixed size.
-
-Then the texts of the marked phrases are sent and counted by Spark, which removes the few
-rare ones among them.  These counts are all that scoring needs: those of shorter phrases are
-the counts of a phrase's parts, and the largest around a phrase say whether a longer one
-contains it.
+Single words are counted first, then phrases grow by one word at a time.  A phrase can only
+be frequent when the phrases one word shorter are, so only those are counted whose parts are.
+This count knows phrases by their hashes alone: a block sends a few bytes for each, however
+rare it is.  Phrases with the same hash are counted together, so no frequent one is missed.
+What may be frequent is marked in a bit table of a fixed size.
+
+Most frequent phrases can't be among the strongest: a phrase scores at most 1000 n / u when
+its first or last word is used u times.  So the texts of marked phrases are sent and counted
+by Spark only where they begin or end with one of a language's seldom used words.  These are
+all that is needed to score the phrases that begin and end with such words: their parts, and
+the longer phrases around them, begin or end with the same words.  Where the last phrase
+asked for does not score above what any other phrase can, more words are taken.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -37,9 +41,9 @@ FILTER_BITS = 26  # a bit for the hashes with the same first 26 bits: 8 MB
 PART_BITS = 9  # hashes with the same first 9 bits are counted together
 BLOCK_CHARS = 1_000_000
 BLOCK_WORDS = 1_000_000
-BLOCKS = "lang string, words array<binary>, ids binary, used long"
+BLOCKS = "lang string, words array<binary>, uses array<int>, ids binary, used long"
 TALLIES = "part int, gaps binary, uses binary"
-PHRASES = "lang string, size int, counted array<struct<phrase: binary, uses: long>>"
+PHRASES = "lang string, size int, counted array<struct<phrase: binary, uses: long, closed: boolean>>"
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -67,15 +71,16 @@ class Block:
         self.ids.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
         return len(words)
 
-    def packed(self) -> tuple[list[bytes], bytes, int]:
-        """The words, most used first; the packed numbers; the uses."""
+    def packed(self) -> tuple[list[bytes], np.ndarray, bytes, int]:
+        """The words, most used first; the uses of each; the packed numbers; all uses."""
         ids, words = np.concatenate(self.ids), list(self.numbers)
         uses = np.bincount(ids)
         uses[0] = len(ids) + 1  # the end of a piece stays number 0
         order = np.argsort(-uses, kind="stable")
         rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order))
-        return [words[i] for i in order.tolist()], packed(rank[ids]), np.count_nonzero(ids)
+        uses[0] = 0  # it is no word
+        return [words[i] for i in order.tolist()], uses[order], packed(rank[ids]), np.count_nonzero(ids)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -91,6 +96,12 @@ def phrase_hashes(ids: np.ndarray, hashes: np.ndarray, lang: str, size: int, sta
     return (mixed >> np.uint64(64 - HASH_BITS)).astype(np.uint32)
 
 
+def single_hashes(hashes: np.ndarray, lang: str) -> np.ndarray:
+    """Hashes of words as phrases of their own."""
+    numbers = np.arange(len(hashes))
+    return phrase_hashes(numbers, hashes, lang, 1, numbers)
+
+
 def marked(found: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Which of the hashes ``found`` have their bit set in ``table``."""
     bits = found >> (HASH_BITS - FILTER_BITS)
@@ -130,8 +141,8 @@ def word_blocks(docs: DataFrame, block_words: int) -> DataFrame:
 
         def rows_of_held() -> Iterator[pd.DataFrame]:
             for lang, block in held.items():
-                words, ids, used = block.packed()
-                yield pd.DataFrame({"lang": [lang], "words": [words], "ids": [ids], "used": [used]})
+                words, uses, ids, used = block.packed()
+                yield pd.DataFrame({"lang": [lang], "words": [words], "uses": [uses], "ids": [ids], "used": [used]})
 
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
@@ -152,24 +163,29 @@ def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, n
             yield lang.as_py(), words.values, unpacked(data.as_buffer()), word_hashes(words.values.to_pylist())
 
 
-def frequent_table(blocks: DataFrame, tables: list[np.ndarray], min_uses: int) -> np.ndarray:
-    """The bit table of phrases one word longer than those of the last of ``tables``."""
-    size, part_size = len(tables) + 1, HASH_BITS - PART_BITS
+def deflated(*tables: np.ndarray) -> list[bytes]:
+    """Bit tables as tasks get them: most bits are 0, so that little is left of 8 MB."""
+    return [zlib.compress(table, 1) for table in tables]
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, _, ids, hashes in opened(batches):
-            starts = np.flatnonzero(ids)
-            for known in frequent_starts(ids, hashes, lang, tables):
-                starts = grown(known)
-            found, uses = np.unique(phrase_hashes(ids, hashes, lang, size, starts), return_counts=True)
-            uses = np.minimum(uses, min_uses)  # more make no difference
-            parts, firsts = np.unique(found >> part_size, return_index=True)
-            ends = [*firsts[1:], len(found)]
-            inside = (found & (2**part_size - 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(parts, pa.int32()),
-                pa.array([packed(np.diff(inside[a:b], prepend=0)) for a, b in zip(firsts, ends)], pa.binary()),
-                pa.array([packed(uses[a:b]) for a, b in zip(firsts, ends)], pa.binary())], ["part", "gaps", "uses"])
+
+def inflated(data: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(own), np.uint8) for own in data]
+
+
+def tallies(found: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+    """Sorted hashes and their uses, packed by part."""
+    part_size = HASH_BITS - PART_BITS
+    parts, firsts = np.unique(found >> part_size, return_index=True)
+    ends = [*firsts[1:], len(found)]
+    inside = (found & (2**part_size - 1)).astype(np.int32)
+    return pa.RecordBatch.from_arrays([
+        pa.array(parts, pa.int32()),
+        pa.array([packed(np.diff(inside[a:b], prepend=0)) for a, b in zip(firsts, ends)], pa.binary()),
+        pa.array([packed(uses[a:b]) for a, b in zip(firsts, ends)], pa.binary())], ["part", "gaps", "uses"])
+
+
+def bit_table(tallied: DataFrame, min_uses: int) -> np.ndarray:
+    """The bit table of the hashes with ``min_uses`` or more uses in all ``tallied`` rows together."""
 
     def mark(tallies: pd.DataFrame) -> pd.DataFrame:
         found = np.concatenate([np.cumsum(unpacked(gaps), dtype=np.int32) for gaps in tallies["gaps"]])
@@ -179,68 +195,117 @@ def frequent_table(blocks: DataFrame, tables: list[np.ndarray], min_uses: int) -
         return pd.DataFrame({"part": tallies["part"].iloc[:1],
                              "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    marks = (blocks.select("lang", "words", "ids").mapInArrow(tally, TALLIES)
-             .groupBy("part").applyInPandas(mark, "part int, bits binary").toPandas())
+    marks = tallied.groupBy("part").applyInPandas(mark, "part int, bits binary").toPandas()
     table = np.zeros((2**PART_BITS, 2**(FILTER_BITS - PART_BITS) // 8), np.uint8)
     for part, bits in zip(marks["part"], marks["bits"]):
         table[part] = np.frombuffer(bits, np.uint8)
     return table.ravel()
 
 
-def frequent_phrases(blocks: DataFrame, longest: int, min_uses: int) -> DataFrame:
-    """(lang, phrase, size, uses) of all phrases up to ``longest`` words with ``min_uses`` or more uses."""
-    tables: list[np.ndarray] = []
-    for _ in range(longest):
-        tables.append(frequent_table(blocks, tables, min_uses))
+def frequent_table(blocks: DataFrame, tables: list[np.ndarray], min_uses: int) -> np.ndarray:
+    """The bit table of phrases one word longer than those of the last of ``tables``."""
+    size, sent = len(tables) + 1, deflated(*tables)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = inflated(sent)
+        for lang, _, ids, hashes in opened(batches):
+            starts = np.flatnonzero(ids)
+            for known in frequent_starts(ids, hashes, lang, tables):
+                starts = grown(known)
+            found, uses = np.unique(phrase_hashes(ids, hashes, lang, size, starts), return_counts=True)
+            yield tallies(found, np.minimum(uses, min_uses))  # more make no difference
+
+    return bit_table(blocks.select("lang", "words", "ids").mapInArrow(tally, TALLIES), min_uses)
+
+
+def frequent_words(blocks: DataFrame, min_uses: int) -> DataFrame:
+    """(lang, word, uses) of all words with ``min_uses`` or more uses."""
+    counted = blocks.select("lang", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("uses").alias("own"))))
+    return counted.groupBy("lang", "word").agg(F.sum("own").alias("uses")).filter(
+        (F.col("uses") >= min_uses) & (F.col("uses") > 0))
+
+
+def word_table(words: DataFrame) -> np.ndarray:
+    """The bit table of ``words`` (lang, word)."""
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, own in batch.groupby("lang")["word"]:
+                found = np.unique(single_hashes(word_hashes(own.tolist()), lang))
+                yield tallies(found, np.ones(len(found))).to_pandas()
+
+    return bit_table(words.select("lang", "word").mapInPandas(tally, TALLIES), 1)
+
+
+def words_of_phrases(blocks: DataFrame, words: DataFrame, tables: list[np.ndarray]) -> DataFrame:
+    """Those of ``words`` that are in a phrase marked in ``tables``, with their place: 1 for a language's least used."""
+    sent = deflated(*tables[:2])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = inflated(sent)
+        for lang, _, ids, hashes in opened(batches):
+            *_, pairs = frequent_starts(ids, hashes, lang, tables)
+            inside = np.union1d(ids[pairs], ids[pairs + 1])
+            found = np.unique(single_hashes(hashes[inside], lang))
+            yield tallies(found, np.ones(len(found)))
+
+    inside = deflated(bit_table(blocks.select("lang", "words", "ids").mapInArrow(tally, TALLIES), 1))
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table, = inflated(inside)
+        for batch in batches:
+            for lang, own in batch.groupby("lang"):
+                yield own[marked(single_hashes(word_hashes(own["word"].tolist()), lang), table)]
+
+    return words.mapInPandas(keep, words.schema).withColumn(
+        "place", F.rank().over(Window.partitionBy("lang").orderBy("uses")))
+
+
+def frequent_phrases(blocks: DataFrame, tables: list[np.ndarray], ends: np.ndarray, min_uses: int) -> DataFrame:
+    """(lang, phrase, size, uses, closed) of phrases of two or more words with ``min_uses`` or more uses.
+
+    Only those that begin or end with a word marked in ``ends``; ``closed`` ones do both.
+    """
+    sent = deflated(ends, *tables)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends, *tables = inflated(sent)
         for lang, words, ids, hashes in opened(batches):
+            is_end = marked(single_hashes(hashes, lang), ends)
             for size, starts in enumerate(frequent_starts(ids, hashes, lang, tables), 1):
+                if size == 1:
+                    continue
+                starts = starts[is_end[ids[starts]] | is_end[ids[starts + size - 1]]]
                 places, counts = counted_phrases(ids, size, starts)
                 parts = [words.take(pa.array(ids[places + i])) for i in range(size)]
                 phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", words.type))
+                closed = is_end[ids[places]] & is_end[ids[places + size - 1]]
                 counted = pa.ListArray.from_arrays(
                     pa.array([0, len(places)], pa.int32()),
-                    pa.StructArray.from_arrays([phrases, pa.array(counts, pa.int64())], ["phrase", "uses"]))
+                    pa.StructArray.from_arrays([phrases, pa.array(counts, pa.int64()), pa.array(closed)],
+                                               ["phrase", "uses", "closed"]))
                 yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([size], pa.int32()), counted],
                                                  ["lang", "size", "counted"])
 
     counted = (blocks.select("lang", "words", "ids").mapInArrow(count, PHRASES)
                .select("lang", "size", F.inline("counted")))
-    return written(counted.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size")
-                   .agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= min_uses), "frequent-phrases")
-
-
-def collocations(docs: DataFrame, longest: int = 5, min_uses: int = 100, top: int = 2000,
-                 contained_percent: int = 100, text_col: str = "text", lang_col: str = "lang",
-                 block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per language, its ``top`` phrases of 2 to ``longest`` words: lang, rank, phrase, a, l, r, n, score.
-
-    ``a`` counts the phrase, ``n`` all words of the language.  Each cut of the phrase into
-    a first and a last part, used ``l`` and ``r`` times, gives floor(1000 a n / (l r)); the
-    weakest cut is the score.  A phrase is left out when a longer frequent one that contains
-    it has at least ``contained_percent`` of its uses.  Ties go to the more frequent phrase,
-    then to the smaller one in byte order.
+    return (counted.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size", "closed")
+            .agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= min_uses))
 
-    Words end at spaces and tabs, and phrases at punctuation and line ends.  A null
-    language is ``und``; null and empty texts have no words; repeated rows count again;
-    other columns are not read; an empty table gives an empty table.
-    """
-    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
-                        F.col(text_col).alias("text")).filter("length(text) > 0")
-    blocks = written(word_blocks(texts, block_words), "word-blocks")
-    phrases = frequent_phrases(blocks, longest, min_uses)
-    totals = blocks.groupBy("lang").agg(F.sum("used").cast("decimal(20,0)").alias("n"))
 
+def strongest(phrases: DataFrame, words: DataFrame, totals: DataFrame, top: int, contained_percent: int) -> DataFrame:
+    """The ``top`` closed ones of ``phrases`` per language, scored and ranked."""
     inside = F.explode(F.expr("array(substring_index(phrase, ' ', size - 1), substring_index(phrase, ' ', 1 - size))"))
     longer = phrases.filter("size > 2").select("lang", inside.alias("phrase"), "uses").groupBy("lang", "phrase").agg(
         F.max("uses").alias("most"))
-    kept = (phrases.filter("size > 1").join(longer, ["lang", "phrase"], "left")
+    kept = (phrases.filter("closed").join(longer, ["lang", "phrase"], "left")
             .filter(F.col("most").isNull() | (F.col("most") * 100 < F.col("uses") * contained_percent)))
 
     cuts = kept.select("lang", "phrase", "size", F.col("uses").alias("a"),
                        F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut"))
-    uses = phrases.select("lang", "phrase", F.col("uses").cast("decimal(19,0)").alias("uses"))
+    uses = (phrases.select("lang", "phrase", "uses")
+            .union(words.select("lang", F.col("word").cast("string"), "uses"))
+            .withColumn("uses", F.col("uses").cast("decimal(19,0)")))
     first = uses.select("lang", F.col("phrase").alias("first"), F.col("uses").alias("l"))
     last = uses.select("lang", F.col("phrase").alias("last"), F.col("uses").alias("r"))
     scored = (cuts.withColumn("first", F.expr("substring_index(phrase, ' ', cut)"))
@@ -253,3 +318,45 @@ def collocations(docs: DataFrame, longest: int = 5, min_uses: int = 100, top: in
             .select("lang", "rank", "phrase", "a", F.col("at.l").cast("long").alias("l"),
                     F.col("at.r").cast("long").alias("r"), F.col("n").cast("long").alias("n"),
                     F.col("at.score").alias("score")))
+
+
+def collocations(docs: DataFrame, longest: int = 5, min_uses: int = 100, top: int = 2000,
+                 contained_percent: int = 100, text_col: str = "text", lang_col: str = "lang",
+                 block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Per language, its ``top`` phrases of 2 to ``longest`` words: lang, rank, phrase, a, l, r, n, score.
+
+    ``a`` counts the phrase, ``n`` all words of the language.  Each cut of the phrase into
+    a first and a last part, used ``l`` and ``r`` times, gives floor(1000 a n / (l r)); the
+    weakest cut is the score.  A phrase is left out when a longer frequent one that contains
+    it has at least ``contained_percent`` of its uses.  Ties go to the more frequent phrase,
+    then to the smaller one in byte order.
+
+    Words end at spaces and tabs, and phrases at punctuation and line ends.  A null
+    language is ``und``; null and empty texts have no words; repeated rows count again;
+    other columns are not read; an empty table gives an empty table.
+    """
+    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
+                        F.col(text_col).alias("text")).filter("length(text) > 0")
+    blocks = written(word_blocks(texts, block_words), "word-blocks")
+    totals = blocks.groupBy("lang").agg(F.sum("used").cast("decimal(20,0)").alias("n"))
+    words = written(frequent_words(blocks, min_uses), "frequent-words")
+    tables = [word_table(words)]
+    for _ in range(1, longest):
+        tables.append(frequent_table(blocks, tables, min_uses))
+    ends = written(words_of_phrases(blocks, words, tables), "words-of-phrases")
+
+    found, places = [], top
+    while True:
+        phrases = written(frequent_phrases(blocks, tables, word_table(ends.filter(F.col("place") <= places)), min_uses),
+                          "frequent-phrases")
+        best = written(strongest(phrases, words, totals, top, contained_percent), "collocations")
+        # A phrase with another first or last word scores at most 1000 n / uses of that word.
+        others = ends.filter(F.col("place") > places).groupBy("lang").agg(F.min("uses").alias("uses"))
+        weakest = best.filter(F.col("rank") == top).select("lang", F.col("score").alias("weakest"))
+        unsure = [row.lang for row in others.join(totals, "lang").join(weakest, "lang", "left")
+                  .filter("weakest is null or weakest <= 1000 * n div uses").select("lang").collect()]
+        found.append(best.filter(~F.col("lang").isin(unsure)))
+        if not unsure:
+            return reduce(DataFrame.union, found)
+        blocks, ends = (df.filter(F.col("lang").isin(unsure)) for df in (blocks, ends))
+        places *= 4

@@ -6,7 +6,8 @@ from collections import Counter
 
 import numpy as np
 
-from reelytics.llm.collocations import collocations, frequent_table, word_blocks
+from reelytics.llm.collocations import (collocations, frequent_phrases, frequent_table, word_blocks,
+                                          word_table)
 
 
 def brute_force(rows, longest, min_uses, top):
@@ -77,3 +78,24 @@ def test_rare_phrases_of_frequent_words_are_sorted_out_by_hash(spark, documents)
     tables = [frequent_table(blocks, [], 30)]
     tables.append(frequent_table(blocks, tables, 30))
     assert [int(np.unpackbits(t).sum()) for t in tables] == [60, 1]
+
+
+def test_more_words_are_taken_until_no_other_phrase_can_be_among_the_strongest(spark, documents):
+    random.seed(8)
+    words = [f"w{i}" for i in range(40)]
+    texts = [(i, " ".join(random.choices(words, [1 / (k + 1) for k in range(40)], k=80)), lang)
+             for i in range(60) for lang in ("en", "de")]
+    texts += [(i, "rare pair. odd couple of rare things. w0 w1 w2 rare pair", "en") for i in range(9)]
+    rows = [(lang, text) for _, text, lang in texts]
+    for top in (1, 3, 12):
+        assert rows_of(collocations(documents(texts), longest=4, min_uses=5, top=top)) == brute_force(rows, 4, 5, top)
+
+
+def test_only_phrases_that_begin_or_end_with_a_seldom_used_word_are_sent_as_text(spark, documents):
+    docs = documents([(1, "the big red bus. the big. of the bus. " * 9, "en")])
+    blocks = word_blocks(docs.select("lang", "text"), 1000)
+    tables = [frequent_table(blocks, [], 5)]
+    tables.append(frequent_table(blocks, tables, 5))
+    ends = word_table(spark.createDataFrame([("en", b"red"), ("en", b"bus"), ("de", b"of")], "lang string, word binary"))
+    sent = {(r.phrase, r.uses, r.closed) for r in frequent_phrases(blocks, tables, ends, 5).collect()}
+    assert sent == {("big red", 9, False), ("red bus", 9, True), ("the bus", 9, False)}
