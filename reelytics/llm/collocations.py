@@ -14,14 +14,16 @@ Most frequent phrases can't be among the strongest: a phrase scores at most 1000
 its first or last word is used u times.  So the texts of marked phrases are sent and counted
 by Spark only where they begin or end with one of a language's seldom used words.  These are
 all that is needed to score the phrases that begin and end with such words: their parts, and
-the longer phrases around them, begin or end with the same words.  Where the last phrase
+the longer phrases around them, begin or end with the same words.  Words are taken until
+these phrases are somewhat more than asked for, by a count of their hashes.  So the phrases
+sent depend on how many are asked for and not on how many are frequent.  Where the last one
 asked for does not score above what any other phrase can, more words are taken.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -39,10 +41,12 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcd
 HASH_BITS = 32
 FILTER_BITS = 26  # a bit for the hashes with the same first 26 bits: 8 MB
 PART_BITS = 9  # hashes with the same first 9 bits are counted together
+LEVEL_BITS = 24  # a byte for the words whose hashes have the same first 24 bits: 16 MB
 BLOCK_CHARS = 1_000_000
 BLOCK_WORDS = 1_000_000
 BLOCKS = "lang string, words array<binary>, uses array<int>, ids binary, used long"
 TALLIES = "part int, gaps binary, uses binary"
+LEVEL_TALLIES = f"{TALLIES}, levels binary, lang string"
 PHRASES = "lang string, size int, counted array<struct<phrase: binary, uses: long, closed: boolean>>"
 
 
@@ -172,34 +176,49 @@ def inflated(data: list[bytes]) -> list[np.ndarray]:
     return [np.frombuffer(zlib.decompress(own), np.uint8) for own in data]
 
 
-def tallies(found: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
-    """Sorted hashes and their uses, packed by part."""
+def tallies(found: np.ndarray, **numbers: np.ndarray) -> pa.RecordBatch:
+    """Sorted hashes and their ``numbers``, such as uses, packed by part."""
     part_size = HASH_BITS - PART_BITS
     parts, firsts = np.unique(found >> part_size, return_index=True)
     ends = [*firsts[1:], len(found)]
     inside = (found & (2**part_size - 1)).astype(np.int32)
-    return pa.RecordBatch.from_arrays([
-        pa.array(parts, pa.int32()),
-        pa.array([packed(np.diff(inside[a:b], prepend=0)) for a, b in zip(firsts, ends)], pa.binary()),
-        pa.array([packed(uses[a:b]) for a, b in zip(firsts, ends)], pa.binary())], ["part", "gaps", "uses"])
+    return pa.RecordBatch.from_pydict({
+        "part": pa.array(parts, pa.int32()),
+        "gaps": pa.array([packed(np.diff(inside[a:b], prepend=0)) for a, b in zip(firsts, ends)], pa.binary()),
+        **{name: pa.array([packed(own[a:b]) for a, b in zip(firsts, ends)], pa.binary())
+           for name, own in numbers.items()}})
+
+
+def untallied(tallies: pd.DataFrame, *names: str) -> list[np.ndarray]:
+    """The hashes within their part, and their numbers, of all ``tallies`` of one part."""
+    return [np.concatenate([np.cumsum(unpacked(gaps), dtype=np.int32) for gaps in tallies["gaps"]]),
+            *(np.concatenate([unpacked(own) for own in tallies[name]]) for name in names)]
+
+
+def gathered(tallied: DataFrame, table_of: Callable[[pd.DataFrame], np.ndarray], part_bytes: int) -> np.ndarray:
+    """A table of bytes, of which ``table_of`` makes each part from its tallies."""
+
+    def make(tallies: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"part": tallies["part"].iloc[:1], "made": deflated(table_of(tallies))})
+
+    parts = tallied.groupBy("part").applyInPandas(make, "part int, made binary").toPandas()
+    table = np.zeros((2**PART_BITS, part_bytes), np.uint8)
+    for part, made in zip(parts["part"], inflated(parts["made"])):
+        table[part] = made
+    return table.ravel()
 
 
 def bit_table(tallied: DataFrame, min_uses: int) -> np.ndarray:
     """The bit table of the hashes with ``min_uses`` or more uses in all ``tallied`` rows together."""
 
-    def mark(tallies: pd.DataFrame) -> pd.DataFrame:
-        found = np.concatenate([np.cumsum(unpacked(gaps), dtype=np.int32) for gaps in tallies["gaps"]])
-        uses = pd.Series(np.concatenate([unpacked(own) for own in tallies["uses"]])).groupby(found).sum()
+    def mark(tallies: pd.DataFrame) -> np.ndarray:
+        found, own = untallied(tallies, "uses")
+        uses = pd.Series(own).groupby(found).sum()
         bits = np.zeros(2**(FILTER_BITS - PART_BITS), np.uint8)
         bits[uses.index[uses >= min_uses].to_numpy() >> (HASH_BITS - FILTER_BITS)] = 1
-        return pd.DataFrame({"part": tallies["part"].iloc[:1],
-                             "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+        return np.packbits(bits, bitorder="little")
 
-    marks = tallied.groupBy("part").applyInPandas(mark, "part int, bits binary").toPandas()
-    table = np.zeros((2**PART_BITS, 2**(FILTER_BITS - PART_BITS) // 8), np.uint8)
-    for part, bits in zip(marks["part"], marks["bits"]):
-        table[part] = np.frombuffer(bits, np.uint8)
-    return table.ravel()
+    return gathered(tallied, mark, 2**(FILTER_BITS - PART_BITS) // 8)
 
 
 def frequent_table(blocks: DataFrame, tables: list[np.ndarray], min_uses: int) -> np.ndarray:
@@ -213,16 +232,17 @@ def frequent_table(blocks: DataFrame, tables: list[np.ndarray], min_uses: int) -
             for known in frequent_starts(ids, hashes, lang, tables):
                 starts = grown(known)
             found, uses = np.unique(phrase_hashes(ids, hashes, lang, size, starts), return_counts=True)
-            yield tallies(found, np.minimum(uses, min_uses))  # more make no difference
+            yield tallies(found, uses=np.minimum(uses, min_uses))  # more make no difference
 
     return bit_table(blocks.select("lang", "words", "ids").mapInArrow(tally, TALLIES), min_uses)
 
 
 def frequent_words(blocks: DataFrame, min_uses: int) -> DataFrame:
-    """(lang, word, uses) of all words with ``min_uses`` or more uses."""
+    """(lang, word, uses, level) of all words with ``min_uses`` or more uses; four levels up, uses are twice as many."""
     counted = blocks.select("lang", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("uses").alias("own"))))
-    return counted.groupBy("lang", "word").agg(F.sum("own").alias("uses")).filter(
-        (F.col("uses") >= min_uses) & (F.col("uses") > 0))
+    return (counted.groupBy("lang", "word").agg(F.sum("own").alias("uses"))
+            .filter((F.col("uses") >= min_uses) & (F.col("uses") > 0))
+            .withColumn("level", F.floor(4 * F.log2(F.col("uses") / max(min_uses, 1))).cast("int")))
 
 
 def word_table(words: DataFrame) -> np.ndarray:
@@ -232,33 +252,64 @@ def word_table(words: DataFrame) -> np.ndarray:
         for batch in batches:
             for lang, own in batch.groupby("lang")["word"]:
                 found = np.unique(single_hashes(word_hashes(own.tolist()), lang))
-                yield tallies(found, np.ones(len(found))).to_pandas()
+                yield tallies(found, uses=np.ones(len(found))).to_pandas()
 
     return bit_table(words.select("lang", "word").mapInPandas(tally, TALLIES), 1)
 
 
-def words_of_phrases(blocks: DataFrame, words: DataFrame, tables: list[np.ndarray]) -> DataFrame:
-    """Those of ``words`` that are in a phrase marked in ``tables``, with their place: 1 for a language's least used."""
-    sent = deflated(*tables[:2])
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = inflated(sent)
-        for lang, _, ids, hashes in opened(batches):
-            *_, pairs = frequent_starts(ids, hashes, lang, tables)
-            inside = np.union1d(ids[pairs], ids[pairs + 1])
-            found = np.unique(single_hashes(hashes[inside], lang))
-            yield tallies(found, np.ones(len(found)))
-
-    inside = deflated(bit_table(blocks.select("lang", "words", "ids").mapInArrow(tally, TALLIES), 1))
+def level_table(words: DataFrame) -> np.ndarray:
+    """The levels of ``words`` by their hashes; of words that share a place, the highest."""
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, = inflated(inside)
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, own in batch.groupby("lang"):
-                yield own[marked(single_hashes(word_hashes(own["word"].tolist()), lang), table)]
+                levels = own["level"].groupby(single_hashes(word_hashes(own["word"].tolist()), lang)).max()
+                yield tallies(levels.index.to_numpy(), uses=levels.to_numpy()).to_pandas()
+
+    def highest(tallies: pd.DataFrame) -> np.ndarray:
+        found, levels = untallied(tallies, "uses")
+        table = np.zeros(2**(LEVEL_BITS - PART_BITS), np.uint8)
+        np.maximum.at(table, found >> (HASH_BITS - LEVEL_BITS), levels.astype(np.uint8))
+        return table
+
+    return gathered(words.select("lang", "word", "level").mapInPandas(tally, TALLIES), highest,
+                    2**(LEVEL_BITS - PART_BITS))
+
+
+def phrases_by_level(blocks: DataFrame, words: DataFrame, tables: list[np.ndarray], min_uses: int) -> DataFrame:
+    """(lang, level, phrases): how many frequent phrases begin and end with words of up to that level.
+
+    Phrases are counted by hash, so the numbers may be off by a few.
+    """
+    sent = deflated(level_table(words), *tables)
 
-    return words.mapInPandas(keep, words.schema).withColumn(
-        "place", F.rank().over(Window.partitionBy("lang").orderBy("uses")))
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels, *tables = inflated(sent)
+        for lang, _, ids, hashes in opened(batches):
+            own = levels[single_hashes(hashes, lang) >> (HASH_BITS - LEVEL_BITS)]
+            for size, starts in enumerate(frequent_starts(ids, hashes, lang, tables), 1):
+                if size == 1:
+                    continue
+                found, places, uses = np.unique(phrase_hashes(ids, hashes, lang, size, starts),
+                                                return_index=True, return_counts=True)
+                places = starts[places]
+                tallied = tallies(found, uses=np.minimum(uses, min_uses),
+                                  levels=np.maximum(own[ids[places]], own[ids[places + size - 1]]))
+                yield tallied.append_column("lang", pa.array([lang] * len(tallied), pa.string()))
+
+    def count(tallies: pd.DataFrame) -> pd.DataFrame:
+        counted = []
+        for lang, own in tallies.groupby("lang"):
+            found, uses, levels = untallied(own, "uses", "levels")
+            phrases = pd.DataFrame({"uses": uses, "level": levels}).groupby(found).agg({"uses": "sum", "level": "max"})
+            frequent = phrases.loc[phrases["uses"] >= min_uses, "level"].value_counts()
+            counted.append(pd.DataFrame({"lang": lang, "level": frequent.index, "phrases": frequent.to_numpy()}))
+        return pd.concat(counted)
+
+    counted = (blocks.select("lang", "words", "ids").mapInArrow(tally, LEVEL_TALLIES)
+               .groupBy("part").applyInPandas(count, "lang string, level int, phrases long"))
+    return counted.groupBy("lang", "level").agg(F.sum("phrases").alias("phrases")).withColumn(
+        "phrases", F.sum("phrases").over(Window.partitionBy("lang").orderBy("level")))
 
 
 def frequent_phrases(blocks: DataFrame, tables: list[np.ndarray], ends: np.ndarray, min_uses: int) -> DataFrame:
@@ -343,20 +394,23 @@ def collocations(docs: DataFrame, longest: int = 5, min_uses: int = 100, top: in
     tables = [word_table(words)]
     for _ in range(1, longest):
         tables.append(frequent_table(blocks, tables, min_uses))
-    ends = written(words_of_phrases(blocks, words, tables), "words-of-phrases")
+    levels = written(phrases_by_level(blocks, words, tables, min_uses), "phrases-by-level")
 
-    found, places = [], top
+    found, wanted = [], top + top // 2  # some give way to longer ones
     while True:
-        phrases = written(frequent_phrases(blocks, tables, word_table(ends.filter(F.col("place") <= places)), min_uses),
+        # Up to the level that has as many phrases as wanted; all words of a language that has fewer.
+        last = levels.filter(F.col("phrases") >= wanted).groupBy("lang").agg(F.min("level").alias("last"))
+        ends = words.join(last, "lang", "left").withColumn("taken", F.expr("last is null or level <= last"))
+        phrases = written(frequent_phrases(blocks, tables, word_table(ends.filter("taken")), min_uses),
                           "frequent-phrases")
         best = written(strongest(phrases, words, totals, top, contained_percent), "collocations")
         # A phrase with another first or last word scores at most 1000 n / uses of that word.
-        others = ends.filter(F.col("place") > places).groupBy("lang").agg(F.min("uses").alias("uses"))
+        others = ends.filter("not taken").groupBy("lang").agg(F.min("uses").alias("uses"))
         weakest = best.filter(F.col("rank") == top).select("lang", F.col("score").alias("weakest"))
         unsure = [row.lang for row in others.join(totals, "lang").join(weakest, "lang", "left")
                   .filter("weakest is null or weakest <= 1000 * n div uses").select("lang").collect()]
         found.append(best.filter(~F.col("lang").isin(unsure)))
         if not unsure:
             return reduce(DataFrame.union, found)
-        blocks, ends = (df.filter(F.col("lang").isin(unsure)) for df in (blocks, ends))
-        places *= 4
+        blocks, words = (df.filter(F.col("lang").isin(unsure)) for df in (blocks, words))
+        wanted *= 4

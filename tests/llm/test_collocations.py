@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from reelytics.llm import collocations as module
 from reelytics.llm.collocations import (collocations, frequent_phrases, frequent_table, word_blocks,
                                           word_table)
 
@@ -99,3 +100,20 @@ def test_only_phrases_that_begin_or_end_with_a_seldom_used_word_are_sent_as_text
     ends = word_table(spark.createDataFrame([("en", b"red"), ("en", b"bus"), ("de", b"of")], "lang string, word binary"))
     sent = {(r.phrase, r.uses, r.closed) for r in frequent_phrases(blocks, tables, ends, 5).collect()}
     assert sent == {("big red", 9, False), ("red bus", 9, True), ("the bus", 9, False)}
+
+
+def test_phrases_sent_as_text_depend_on_how_many_are_asked_for(spark, documents, monkeypatch):
+    rare = [f"a{i} b{i}. " * (10 + i) for i in range(30)]
+    common = [f"c{i} d{k}. " * 20 for i in range(12) for k in range(12)]
+    sent = []
+
+    def counted(*args):
+        phrases = frequent_phrases(*args)
+        sent.append(phrases.count())
+        return phrases
+
+    monkeypatch.setattr(module, "frequent_phrases", counted)
+    text = "".join(rare + common)
+    assert rows_of(collocations(documents([(1, text, "en")]), min_uses=10, top=20)) == brute_force(
+        [("en", text)], 5, 10, 20)
+    assert sent == [30]  # of 174 frequent ones
